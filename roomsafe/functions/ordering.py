@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 BUCKET_WIDTH = 1 << 16
 
 
-def running_total(df: DataFrame, order_col: str, value: Column, name: str) -> DataFrame:
-    """Add the inclusive running sum of ``value`` in ascending ``order_col`` (unique values).
+def running_total(df: DataFrame, order_col: str, value: Column, name: str, by: list[str] | None = None) -> DataFrame:
+    """Add the inclusive running sum of ``value`` in ascending ``order_col`` within groups ``by``.
+
+    ``order_col`` values are unique within a group.
 
     Rows are summed within ranges of ``order_col`` (a window partitioned by
     range, each holding at most ``BUCKET_WIDTH`` distinct values), and each
     range is offset by the total of all earlier ranges, taken from a small
     per-range table.
     """
+    by = by or []
     b = df.withColumn("_bucket", F.floor(F.col(order_col) / BUCKET_WIDTH)).withColumn("_v", value.cast("bigint"))
-    sums = b.groupBy("_bucket").agg(F.sum("_v").alias("_n"))
-    offsets = sums.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    local = F.sum("_v").over(Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0))
+    sums = b.groupBy(*by, "_bucket").agg(F.sum("_v").alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*by, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.sum("_v").over(Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0))
     return (
         b.withColumn("_local", local)
-        .join(offsets, "_bucket")
+        .join(offsets, [*by, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_bucket", "_local", "_offset", "_v")
     )
