@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 BUCKET_WIDTH = 1 << 16
 
 
-def running_total(df: DataFrame, order_col: str, value: Column, name: str, by: list[str] | None = None) -> DataFrame:
+def running_total(
+    df: DataFrame, order_col: str, value: Column, name: str, by: list[str] | None = None, width: int = BUCKET_WIDTH
+) -> DataFrame:
     """Add the inclusive running sum of ``value`` in ascending ``order_col`` within groups ``by``.
 
     ``order_col`` values are unique within a group.
 
     Rows are summed within ranges of ``order_col`` (a window partitioned by
-    range, each holding at most ``BUCKET_WIDTH`` distinct values), and each
-    range is offset by the total of all earlier ranges, taken from a small
-    per-range table.
+    range, each holding at most ``width`` distinct values), and each range
+    is offset by the total of all earlier ranges, taken from a small
+    per-range table.  Sparse orderings such as microsecond timestamps take a
+    wider ``width`` so that the per-range table stays small.
     """
     by = by or []
-    b = df.withColumn("_bucket", F.floor(F.col(order_col) / BUCKET_WIDTH)).withColumn("_v", value.cast("bigint"))
+    b = df.withColumn("_bucket", F.floor(F.col(order_col) / width)).withColumn("_v", value.cast("bigint"))
     sums = b.groupBy(*by, "_bucket").agg(F.sum("_v").alias("_n"))
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*by, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsafe.functions.capacity import capacity_on_days
+from roomsafe.functions.dominance import count_earlier_greater
 from roomsafe.functions.health import health_rows, is_fever, temp_in_range
 from roomsafe.functions.roles import kind_of, role_flags
 from roomsafe.functions.timecols import clock_seconds, covered_hours, month_start, utc_date
@@ -277,6 +278,30 @@ def late_declarations(tables: Tables) -> DataFrame:
     )
 
 
+# A room request counts as late when it arrives at least this long after it was made.
+LATE_REQUEST_SECONDS = 3600
+
+
+def late_room_requests(tables: Tables, min_delay_seconds: int = LATE_REQUEST_SECONDS, width: int | None = None) -> DataFrame:
+    """Room requests that arrived late, with their delay and how many were overtaken.
+
+    ``delay_seconds`` is the whole seconds from ``requested_at`` to
+    ``received_at``, rounded down.  ``overtaken`` counts the requests with a
+    lower id (received first) that were made later than this one: the
+    reordering a consumer of the request stream must absorb.  The count is
+    exact over the whole table (see :mod:`roomsafe.functions.dominance`).
+    """
+    micros = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("requested_at"))
+    req = tables.room_requests.select(
+        "request_id",
+        "action",
+        F.unix_micros(F.col("requested_at")).alias("made"),
+        F.floor(micros.cast("decimal(20,0)") / F.lit(1000000)).cast("bigint").alias("delay_seconds"),
+    ).withColumn("late", F.col("delay_seconds") >= F.lit(min_delay_seconds))
+    overtaken = count_earlier_greater(req, "request_id", "made", "late", "overtaken", width=width)
+    return req.filter("late").select("request_id", "action", "delay_seconds").join(overtaken, "request_id")
+
+
 def temperature_corrections(tables: Tables) -> DataFrame:
     """Person-days declared more than once, with first and final temperature."""
     valid = tables.health_declarations.filter(temp_in_range(F.col("temp"))).join(

@@ -195,6 +195,21 @@ FROM health_declarations WHERE CAST(timezone('UTC', declared_at) AS DATE) > date
 """
 
 
+def late_room_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.late_room_requests(load_tables(spark, folder))
+
+
+LATE_ROOM_REQUESTS_SQL = """
+WITH r AS (SELECT request_id, action, requested_at,
+                  CAST(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000000) AS BIGINT) AS delay_seconds
+           FROM room_requests)
+SELECT r.request_id, r.action, r.delay_seconds,
+       (SELECT count(*) FROM room_requests q WHERE q.request_id < r.request_id AND q.requested_at > r.requested_at)
+         AS overtaken
+FROM r WHERE r.delay_seconds >= 3600
+"""
+
+
 def temperature_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.temperature_corrections(load_tables(spark, folder))
 
