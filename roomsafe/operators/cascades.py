@@ -83,8 +83,9 @@ def cascade_delete(tables: Tables, rooms: DataFrame, people: DataFrame) -> tuple
     A room is blocked while the capacity log refers to it; otherwise its
     bookings and their attendance go.  An employee is blocked while holding a
     role (HAS_ROLE) or while attendance, approvals or the capacity log refer
-    to them; otherwise their declarations go.  The report has one row per
-    requested key with the rows removed.
+    to them; otherwise their declarations and the bookings they made go, and
+    with a booking the attendance of its slot once no booking of the slot is
+    left.  The report has one row per requested key with the rows removed.
     """
     room_keys = rooms.select("floor", "room").distinct().join(tables.meeting_rooms.select("floor", "room"), ["floor", "room"], "left_semi")
     logged = tables.capacity_updates.select("floor", "room").distinct().withColumn("logged", F.lit(True))
@@ -119,19 +120,37 @@ def cascade_delete(tables: Tables, rooms: DataFrame, people: DataFrame) -> tuple
     )
     gone_people = person_verdict.filter(F.col("reason").isNull()).select("eid")
     decl_counts = tables.health_declarations.join(gone_people, "eid", "left_semi").groupBy("eid").agg(F.count("*").alias("decl"))
-    person_report = person_verdict.join(decl_counts, "eid", "left").select(
+    # Bookings made by deleted people, and the slots that no booking holds afterwards.
+    room_kept = tables.room_bookings.join(gone_rooms, ["floor", "room"], "left_anti")
+    their = room_kept.join(gone_people.withColumnRenamed("eid", "booker_eid"), "booker_eid", "left_semi")
+    bookings = room_kept.join(their.select("booker_eid").distinct(), "booker_eid", "left_anti")
+    their_slots = their.select("booker_eid", *SLOT).distinct()
+    session_counts = their_slots.groupBy("booker_eid").agg(F.count("*").alias("sess"))
+    # An emptied slot's attendance is reported once, under its lowest deleted booker.
+    emptied = (
+        their_slots.groupBy(*SLOT)
+        .agg(F.min("booker_eid").alias("booker_eid"))
+        .join(bookings.select(*SLOT).distinct(), SLOT, "left_anti")
+    )
+    attendance = tables.attendance.join(gone_rooms, ["floor", "room"], "left_anti")
+    emptied_att = attendance.join(emptied, SLOT).groupBy("booker_eid").agg(F.count("*").alias("att"))
+    person_report = (
+        person_verdict.join(decl_counts, "eid", "left")
+        .join(session_counts.withColumnRenamed("booker_eid", "eid"), "eid", "left")
+        .join(emptied_att.withColumnRenamed("booker_eid", "eid"), "eid", "left")
+    ).select(
         F.lit("employee").alias("kind"),
         key_text(["eid"]).alias("key_text"),
         F.when(F.col("reason").isNull(), F.lit("deleted")).otherwise(F.lit("blocked")).alias("status"),
         "reason",
-        F.lit(0).cast("bigint").alias("removed_sessions"),
-        F.lit(0).cast("bigint").alias("removed_attendance"),
+        F.coalesce(F.col("sess"), F.lit(0)).cast("bigint").alias("removed_sessions"),
+        F.coalesce(F.col("att"), F.lit(0)).cast("bigint").alias("removed_attendance"),
         F.coalesce(F.col("decl"), F.lit(0)).cast("bigint").alias("removed_declarations"),
     )
     new = tables.replace(
         meeting_rooms=tables.meeting_rooms.join(gone_rooms, ["floor", "room"], "left_anti").select(*tables.meeting_rooms.columns),
-        room_bookings=tables.room_bookings.join(gone_rooms, ["floor", "room"], "left_anti").select(*tables.room_bookings.columns),
-        attendance=tables.attendance.join(gone_rooms, ["floor", "room"], "left_anti").select(*tables.attendance.columns),
+        room_bookings=bookings.select(*tables.room_bookings.columns),
+        attendance=attendance.join(emptied.select(*SLOT).distinct(), SLOT, "left_anti").select(*tables.attendance.columns),
         employees=tables.employees.join(gone_people, "eid", "left_anti").select(*tables.employees.columns),
         health_declarations=tables.health_declarations.join(gone_people, "eid", "left_anti").select(
             *tables.health_declarations.columns
