@@ -324,7 +324,7 @@ def unbook_room(tables: Tables) -> tuple[DataFrame, Tables]:
     )
     gone = first.select(F.col("eid").alias("booker_eid"), *SLOT)
     rb = tables.room_bookings.join(gone, ["booker_eid", *SLOT], "left_anti")
-    emptied = gone.select(*SLOT).distinct().join(rb.select(*SLOT), SLOT, "left_anti")
+    emptied = cut_lineage(gone.select(*SLOT).distinct().join(rb.select(*SLOT), SLOT, "left_anti"))
     att = tables.attendance.join(emptied, SLOT, "left_anti")
     return verdicts, tables.replace(
         room_bookings=rb.select(*tables.room_bookings.columns), attendance=att.select(*tables.attendance.columns)
@@ -401,12 +401,18 @@ def leave_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
 ACTION_ORDER = ("book", "join", "leave", "approve", "unbook")
 
 
+VERDICT_SCHEMA = "request_id BIGINT, action STRING, status STRING, reason STRING"
+
+
 def process_room_requests(tables: Tables) -> tuple[DataFrame, Tables]:
     """Decide all room requests, one kind after another, each on the tables the previous left.
 
     Within a kind, requests are decided first come first served by id.
     Across kinds the chain follows a meeting's life: book, join, leave,
-    approve, unbook; each stage's tables are checkpointed.
+    approve, unbook.  A kind with no requests is skipped.  No step rewrites
+    the fact tables: each operator checkpoints the rows it adds and the keys
+    it removes, so the next step reads the original files plus those small
+    deltas.
     """
     steps = {
         "book": book_room,
@@ -415,12 +421,16 @@ def process_room_requests(tables: Tables) -> tuple[DataFrame, Tables]:
         "approve": approve_meeting,
         "unbook": unbook_room,
     }
-    verdicts = []
+    spark = tables.room_requests.sparkSession
+    # At most one row per known kind reaches the driver.
+    present = tables.room_requests.filter(F.col("action").isin(*ACTION_ORDER)).select("action").distinct()
+    kinds = {r.action for r in present.collect()}
+    verdicts = [spark.createDataFrame([], VERDICT_SCHEMA)]
     for action in ACTION_ORDER:
-        v, tables = steps[action](tables)
-        tables = tables.replace(
-            room_bookings=cut_lineage(tables.room_bookings), attendance=cut_lineage(tables.attendance)
-        )
+        if action not in kinds:
+            continue
+        v, after = steps[action](tables)
+        tables = after
         verdicts.append(cut_lineage(v.select("request_id", F.lit(action).alias("action"), "status", "reason")))
     return reduce(DataFrame.unionByName, verdicts), tables
 
