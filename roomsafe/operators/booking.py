@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roomsafe.functions.allocation import allocate
 from roomsafe.functions.capacity import latest_capacity
-from roomsafe.functions.health import health_rows
+from roomsafe.functions.health import health_rows, temp_in_range
 from roomsafe.functions.ordering import running_total
 from roomsafe.functions.roles import holders
 from roomsafe.functions.timecols import utc_date
@@ -47,8 +47,25 @@ def _person_status(tables: Tables) -> DataFrame:
     )
 
 
-def _fever_today(tables: Tables) -> DataFrame:
-    return health_rows(tables.health_declarations, tables.employees).select("eid", F.col("date").alias("today"), "fever")
+def _fever_today(tables: Tables, hours: DataFrame) -> DataFrame:
+    """(eid, today, fever) for the callers' request days only.
+
+    Declarations are cut to the (eid, day) pairs the requests ask about
+    before the per-day upsert, so only those person-days are aggregated.
+    """
+    asked = hours.select("eid", F.col("today").alias("date")).distinct()
+    decl = tables.health_declarations.join(asked, ["eid", "date"], "left_semi")
+    return health_rows(decl, tables.employees).select("eid", F.col("date").alias("today"), "fever")
+
+
+def _touching(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of a fact table whose ``cols`` match some request key.
+
+    With few requests the key side is broadcast and the fact is filtered
+    where it is read, without a shuffle; with many it is an ordinary
+    shuffled semi-join on the same key the following aggregate uses.
+    """
+    return df.join(keys.select(*cols).distinct(), cols, "left_semi")
 
 
 def _quarantined(today: Column) -> Column:
@@ -107,15 +124,15 @@ def _verdicts(req: DataFrame, accepted: DataFrame, reasons: DataFrame, hours: Da
 def join_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     """Seat callers in every hour of their range, first come first served."""
     req = cut_lineage(_requests(tables, "join"))
-    hours = _hours(req)
+    hours = cut_lineage(_hours(req))
     cap = latest_capacity(tables.capacity_updates).withColumnRenamed("capacity", "cap")
-    busy = tables.attendance.select(*PERSON_HOUR).distinct().withColumn("busy_given", F.lit(True))
+    busy = _touching(tables.attendance, hours, PERSON_HOUR).select(*PERSON_HOUR).distinct().withColumn("busy_given", F.lit(True))
     rh = cut_lineage(
         hours.join(_person_status(tables), "eid", "left")
-        .join(_fever_today(tables), ["eid", "today"], "left")
-        .join(booked_slots(tables.room_bookings).withColumn("booked", F.lit(True)), SLOT, "left")
+        .join(_fever_today(tables, hours), ["eid", "today"], "left")
+        .join(booked_slots(_touching(tables.room_bookings, hours, SLOT)).withColumn("booked", F.lit(True)), SLOT, "left")
         .join(cap, ["floor", "room"], "left")
-        .join(slot_attendees(tables.attendance), SLOT, "left")
+        .join(slot_attendees(_touching(tables.attendance, hours, SLOT)), SLOT, "left")
         .join(busy, PERSON_HOUR, "left")
         .withColumn("attendees", F.coalesce(F.col("attendees"), F.lit(0)))
     )
@@ -163,26 +180,39 @@ def join_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
 def book_room(tables: Tables) -> tuple[DataFrame, Tables]:
     """Book every hour of each request as pending and seat its booker, first come first served."""
     req = cut_lineage(_requests(tables, "book"))
-    hours = _hours(req)
+    hours = cut_lineage(_hours(req))
     cap = latest_capacity(tables.capacity_updates).withColumnRenamed("capacity", "cap")
     rooms = tables.meeting_rooms.select("floor", "room").distinct().withColumn("room_known", F.lit(True))
-    own_books = tables.room_bookings.select(F.col("booker_eid").alias("eid"), *SLOT).distinct()
-    books_n = own_books.groupBy(*PERSON_HOUR).agg(F.count("*").alias("n_books"))
-    own_att = tables.attendance.select("eid", *SLOT).distinct()
-    att_n = own_att.groupBy(*PERSON_HOUR).agg(F.count("*").alias("n_att"))
+    # Per caller-hour, the rooms the caller already books and attends, from one pass over both facts.
+    room = F.struct("floor", "room")
+    held = (
+        tables.room_bookings.select(F.col("booker_eid").alias("eid"), *SLOT, F.lit(True).alias("_book"))
+        .unionByName(tables.attendance.select("eid", *SLOT, F.lit(False).alias("_book")))
+    )
+    held = (
+        _touching(held, hours, PERSON_HOUR)
+        .groupBy(*PERSON_HOUR)
+        .agg(
+            F.collect_set(F.when(F.col("_book"), room)).alias("booked_rooms"),
+            F.collect_set(F.when(~F.col("_book"), room)).alias("attended_rooms"),
+        )
+    )
+    taken = _touching(tables.room_bookings, hours, SLOT).select(*SLOT).distinct().withColumn("slot_booked", F.lit(True))
     rh = cut_lineage(
         hours.join(_person_status(tables), "eid", "left")
-        .join(_fever_today(tables), ["eid", "today"], "left")
-        .join(tables.room_bookings.select(*SLOT).distinct().withColumn("slot_booked", F.lit(True)), SLOT, "left")
-        .join(own_books.withColumn("self_book", F.lit(1)), ["eid", *SLOT], "left")
-        .join(books_n, PERSON_HOUR, "left")
-        .join(own_att.withColumn("self_att", F.lit(1)), ["eid", *SLOT], "left")
-        .join(att_n, PERSON_HOUR, "left")
+        .join(_fever_today(tables, hours), ["eid", "today"], "left")
+        .join(taken, SLOT, "left")
+        .join(held, PERSON_HOUR, "left")
         .join(rooms, ["floor", "room"], "left")
         .join(cap, ["floor", "room"], "left")
     )
-    other_book = F.coalesce(F.col("n_books"), F.lit(0)) - F.coalesce(F.col("self_book"), F.lit(0)) > 0
-    other_att = F.coalesce(F.col("n_att"), F.lit(0)) - F.coalesce(F.col("self_att"), F.lit(0)) > 0
+
+    def elsewhere(rooms_col: str) -> Column:
+        other = F.exists(rooms_col, lambda r: (r["floor"] != F.col("floor")) | (r["room"] != F.col("room")))
+        return F.coalesce(other, F.lit(False))
+
+    other_book = elsewhere("booked_rooms")
+    other_att = elsewhere("attended_rooms")
     static = {
         "FEVER": F.coalesce(F.col("fever"), F.lit(False)),
         "NOT_BOOKER": F.col("is_booker").isNull() | F.col("known").isNull(),
@@ -231,10 +261,10 @@ def book_room(tables: Tables) -> tuple[DataFrame, Tables]:
 def approve_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     """Approve every booked hour of each request's range, first valid request per slot winning."""
     req = cut_lineage(_requests(tables, "approve"))
-    hours = _hours(req)
+    hours = cut_lineage(_hours(req))
     room_did = tables.meeting_rooms.select("floor", "room", F.col("did").alias("room_did")).dropDuplicates(["floor", "room"])
     rh = cut_lineage(
-        hours.join(booked_slots(tables.room_bookings), SLOT)
+        hours.join(booked_slots(_touching(tables.room_bookings, hours, SLOT)), SLOT)
         .join(_person_status(tables), "eid", "left")
         .join(room_did, ["floor", "room"], "left")
     )
@@ -282,8 +312,8 @@ def unbook_room(tables: Tables) -> tuple[DataFrame, Tables]:
     its day.
     """
     req = cut_lineage(_requests(tables, "unbook"))
-    hours = _hours(req)
-    own = tables.room_bookings.select(F.col("booker_eid").alias("eid"), *SLOT).distinct()
+    hours = cut_lineage(_hours(req))
+    own = _touching(tables.room_bookings.withColumnRenamed("booker_eid", "eid"), hours, ["eid", *SLOT]).select("eid", *SLOT).distinct()
     cover = cut_lineage(hours.join(own, ["eid", *SLOT]).withColumn("threat", F.col("date") <= F.col("today")))
     key = ["eid", *SLOT]
     spark = req.sparkSession
@@ -346,15 +376,20 @@ def leave_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     given tables, so two requests removing the same row both succeed.
     """
     req = cut_lineage(_requests(tables, "leave"))
-    hours = _hours(req)
-    att = tables.attendance.select("eid", *SLOT).distinct()
-    declared = tables.health_declarations.join(tables.employees.select("eid"), "eid", "left_semi").filter(
-        F.col("temp").between(34, 43)
+    hours = cut_lineage(_hours(req))
+    att = _touching(tables.attendance, hours, ["eid", *SLOT]).select("eid", *SLOT).distinct()
+    declared = _touching(tables.health_declarations, hours, ["eid"]).join(tables.employees.select("eid"), "eid", "left_semi").filter(
+        temp_in_range(F.col("temp"))
     ).select("eid").distinct().withColumn("declared", F.lit(True))
-    own = tables.room_bookings.select(F.col("booker_eid").alias("eid"), *SLOT).distinct().withColumn("is_booker", F.lit(True))
+    own = (
+        _touching(tables.room_bookings.withColumnRenamed("booker_eid", "eid"), hours, ["eid", *SLOT])
+        .select("eid", *SLOT)
+        .distinct()
+        .withColumn("is_booker", F.lit(True))
+    )
     matched = cut_lineage(
         hours.join(att, ["eid", *SLOT])
-        .join(booked_slots(tables.room_bookings), SLOT, "left")
+        .join(booked_slots(_touching(tables.room_bookings, hours, SLOT)), SLOT, "left")
         .join(declared, "eid", "left")
         .join(tables.employees.select("eid", "cc_end_date"), "eid", "left")
         .join(own, ["eid", *SLOT], "left")
