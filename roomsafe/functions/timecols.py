@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted clock text after trimming spaces: H:MM:SS or H:MM (hour 1-2 digits).
@@ -14,13 +14,18 @@ SECONDS_PER_DAY = 86400
 
 
 def clock_seconds(text: Column) -> Column:
-    """Seconds of day of ``H:MM:SS`` / ``H:MM`` text, NULL when unreadable."""
+    """Seconds of day of ``H:MM:SS`` / ``H:MM`` text, NULL when unreadable.
+
+    One pattern test validates the shape; the fields then come from a split
+    on ':'.  Parse a column once (``with_hour_bounds``) and reuse the result:
+    the text is not re-parsed for every use.
+    """
     t = F.trim(text)
-    ok = t.rlike(CLOCK_PATTERN)
-    h = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(t, CLOCK_PATTERN, 2).try_cast("int")
-    s = F.coalesce(F.nullif(F.regexp_extract(t, CLOCK_PATTERN, 4), F.lit("")).try_cast("int"), F.lit(0))
-    valid = ok & (h <= 23) & (m <= 59) & (s <= 59)
+    parts = F.split(t, ":")
+    h = F.get(parts, 0).try_cast("int")
+    m = F.get(parts, 1).try_cast("int")
+    s = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
+    valid = t.rlike(CLOCK_PATTERN) & (h <= 23) & (m <= 59) & (s <= 59)
     return F.when(valid, h * 3600 + m * 60 + s)
 
 
@@ -34,19 +39,28 @@ def end_hour(end_seconds: Column) -> Column:
     return F.floor(((end_seconds + END_ROUNDING_SECONDS) % SECONDS_PER_DAY) / 3600).cast("int")
 
 
-def covered_hours(start_text: Column, end_text: Column) -> Column:
-    """Array of whole hours a ``[start, end)`` clock range covers.
+def hour_range(lo: Column, hi: Column) -> Column:
+    """Array of the hours in ``[lo, hi)``; empty when either is NULL or the range is empty.
 
-    Empty when either side is unreadable or the rounded range is empty; the
-    guard matters because ``sequence(lo, hi)`` counts down when ``lo > hi``.
+    The guard matters because ``sequence(lo, hi)`` counts down when ``lo > hi``.
+    Pass plain columns: each argument appears several times in the result.
     """
-    lo = first_hour(clock_seconds(start_text))
-    hi = end_hour(clock_seconds(end_text))
     return F.when(lo.isNotNull() & hi.isNotNull() & (lo < hi), F.sequence(lo, hi - 1)).otherwise(
         F.array().cast("array<int>")
     )
 
 
+def with_hour_bounds(df: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
+    """Add ``lo_hour`` (first covered hour) and ``hi_hour`` (exclusive end hour).
+
+    Each clock text is parsed once into its own column; Catalyst keeps the
+    parse in that projection instead of inlining it into every later use.
+    """
+    return df.withColumn("lo_hour", first_hour(clock_seconds(F.col(start)))).withColumn(
+        "hi_hour", end_hour(clock_seconds(F.col(end)))
+    )
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))

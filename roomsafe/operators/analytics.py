@@ -11,7 +11,7 @@ from roomsafe.functions.capacity import capacity_on_days
 from roomsafe.functions.dominance import count_earlier_greater
 from roomsafe.functions.health import health_rows, is_fever, temp_in_range
 from roomsafe.functions.roles import kind_of, role_flags
-from roomsafe.functions.timecols import clock_seconds, covered_hours, month_start, utc_date
+from roomsafe.functions.timecols import hour_range, month_start, utc_date, with_hour_bounds
 from roomsafe.operators.slots import SLOT, attendee_hours, booked_slots, slot_attendees
 from roomsafe.sources import Tables
 
@@ -321,13 +321,12 @@ def temperature_corrections(tables: Tables) -> DataFrame:
 
 def validate_room_requests(tables: Tables) -> DataFrame:
     """Room requests that cannot be decided, with the first problem found."""
-    r = tables.room_requests
-    start, end = clock_seconds(F.col("start_time")), clock_seconds(F.col("end_time"))
+    r = with_hour_bounds(tables.room_requests)
     room_known = tables.meeting_rooms.select("floor", "room").distinct().withColumn("room_ok", F.lit(True))
     emp_known = tables.employees.select("eid").distinct().withColumn("eid_ok", F.lit(True))
     problem = (
-        F.when(start.isNull() | end.isNull(), F.lit("BAD_TIME"))
-        .when(F.size(covered_hours(F.col("start_time"), F.col("end_time"))) == 0, F.lit("EMPTY_RANGE"))
+        F.when(F.col("lo_hour").isNull() | F.col("hi_hour").isNull(), F.lit("BAD_TIME"))
+        .when(F.size(hour_range(F.col("lo_hour"), F.col("hi_hour"))) == 0, F.lit("EMPTY_RANGE"))
         .when(F.col("room_ok").isNull(), F.lit("UNKNOWN_ROOM"))
         .when(F.col("eid_ok").isNull(), F.lit("UNKNOWN_EMPLOYEE"))
         .when(F.col("date") < utc_date(F.col("requested_at")), F.lit("PAST_DATE"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsafe.functions.capacity import capacity_on_days
-from roomsafe.functions.timecols import covered_hours
+from roomsafe.functions.timecols import hour_range, with_hour_bounds
 
 ROOM = ["floor", "room"]
 SLOT = ["floor", "room", "date", "hour"]
@@ -17,14 +17,14 @@ def expand_slots(requests: DataFrame) -> DataFrame:
 
     ``explode`` of a per-row array is a narrow, map-side step: no shuffle.
     """
-    return requests.select(
+    return with_hour_bounds(requests).select(
         "request_id",
         "action",
         "eid",
         "floor",
         "room",
         "date",
-        F.explode(covered_hours(F.col("start_time"), F.col("end_time"))).alias("hour"),
+        F.explode(hour_range(F.col("lo_hour"), F.col("hi_hour"))).alias("hour"),
     )
 
 
