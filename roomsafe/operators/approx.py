@@ -1,9 +1,13 @@
 """Sketch-based aggregates for the large facts.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), which merges
-map-side so a group's shuffle is one sketch per partition whatever its size.
-Small groups, where a relative error would be a visible miscount, are
-recounted exactly; only their rows are shuffled a second time.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, the Apache
+DataSketches HLL).  A sketch stays a short exact list while its group is
+small and becomes a fixed array of 2^lg_k four-bit registers only when the
+group grows, so many small groups stay cheap; sketches merge map-side, so a
+group's shuffle is one sketch per partition whatever its size.  The relative
+standard error is about 1.04 / sqrt(2^lg_k).  Small groups, where any
+relative error would be a visible miscount, are recounted exactly; only
+their rows are shuffled a second time.
 """
 
 from __future__ import annotations
@@ -15,15 +19,17 @@ from roomsafe.functions.health import health_rows, valid_declarations
 from roomsafe.functions.timecols import month_start
 from roomsafe.sources import Tables
 
-# Relative standard deviation of the distinct-count sketches.
-SKETCH_RSD = 0.01
+# Sketch size (log2 of the register count) for per-room monthly attendees: ~0.8 % standard error.
+ATTENDEE_LG_K = 14
+# Sketch size for daily declarers, a few hundred groups a year: ~0.4 % standard error.
+DECLARER_LG_K = 16
 # Groups whose estimate falls below this are counted exactly.
 EXACT_BELOW = 200
 
 
-def distinct_count(df: DataFrame, keys: list[str], col: str, name: str, rsd: float = SKETCH_RSD) -> DataFrame:
+def distinct_count(df: DataFrame, keys: list[str], col: str, name: str, lg_k: int = ATTENDEE_LG_K) -> DataFrame:
     """Estimated distinct ``col`` per ``keys``; exact for groups estimated below ``EXACT_BELOW``."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    est = df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias("_est"))
     small = est.filter(F.col("_est") < EXACT_BELOW).select(*keys)
     exact = (
         df.join(small, keys, "left_semi")
@@ -51,7 +57,7 @@ def approx_daily_declarers(tables: Tables) -> DataFrame:
     declaration wins.
     """
     decl = valid_declarations(tables.health_declarations, tables.employees).select("eid", "date")
-    return distinct_count(decl, ["date"], "eid", "people")
+    return distinct_count(decl, ["date"], "eid", "people", lg_k=DECLARER_LG_K)
 
 
 def approx_temperature_quantiles(tables: Tables, accuracy: int = 10000) -> DataFrame:
