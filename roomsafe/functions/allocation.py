@@ -7,19 +7,24 @@ is sequential, so the decision runs in rounds over the undecided requests:
 
 * a request needing a resource whose remaining supply is already used up by
   accepted requests is rejected;
-* a request whose rank among undecided requests on every resource fits the
-  remaining supply is accepted, because even if every earlier undecided
-  competitor is accepted it still fits.
+* among the rest, a request whose rank on every resource fits the remaining
+  supply is accepted, because even if every earlier surviving competitor is
+  accepted it still fits.
 
-The earliest undecided request is always settled, so the rounds end; in
-practice a round settles nearly everything and the rounds follow the depth
-of conflict chains.  Ranks are running counts bucketed by request id, so a
-hot resource (a full training-day slot) is spread over many tasks.  Each
-round is checkpointed to keep lineage short and survive lost executors.
+Rejections are applied before ranking within the same round, so a request
+is never held back by a competitor that is already lost.  The earliest
+undecided request is always settled, so the rounds end; in practice a round
+settles nearly everything and the rounds follow the depth of conflict
+chains.  Ranks are running counts bucketed by request id, so a hot resource
+(a full training-day slot) is spread over many tasks.  Each round's verdicts,
+usage and remaining requests are checkpointed to keep lineage short and
+survive lost executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,35 +48,32 @@ def allocate(needs: DataFrame, supply: DataFrame) -> DataFrame:
     free = all_ids.join(limited.select("request_id").distinct(), "request_id", "left_anti").select(
         "request_id", F.lit(True).alias("accepted")
     )
-    decided = spark.createDataFrame([], "request_id BIGINT, accepted BOOLEAN")
-    used = spark.createDataFrame([], "resource STRING, used BIGINT")
+    verdicts = [spark.createDataFrame([], "request_id BIGINT, accepted BOOLEAN")]
+    used_parts = [spark.createDataFrame([], "resource STRING, used BIGINT")]
     pending = limited
-    while not pending.isEmpty():
-        ranked = running_total(pending, "request_id", F.lit(1), "rank", by=["resource"])
-        ranked = ranked.join(used, "resource", "left").withColumn(
+    undecided = pending.select("request_id").distinct().count()
+    while undecided > 0:
+        used = reduce(DataFrame.unionByName, used_parts).groupBy("resource").agg(F.sum("used").alias("used"))
+        left = pending.join(used, "resource", "left").withColumn(
             "remaining", F.col("supply") - F.coalesce(F.col("used"), F.lit(0))
         )
-        verdict = (
+        lost = left.filter(F.col("remaining") <= 0).select("request_id").distinct()
+        ranked = running_total(left.join(lost, "request_id", "left_anti"), "request_id", F.lit(1), "rank", by=["resource"])
+        won = (
             ranked.groupBy("request_id")
-            .agg(
-                F.max((F.col("remaining") <= 0).cast("int")).alias("exhausted"),
-                F.min((F.col("rank") <= F.col("remaining")).cast("int")).alias("fits"),
-            )
-            .select(
-                "request_id",
-                F.when(F.col("exhausted") == 1, F.lit(False)).when(F.col("fits") == 1, F.lit(True)).alias("accepted"),
-            )
-            .filter(F.col("accepted").isNotNull())
+            .agg(F.min((F.col("rank") <= F.col("remaining")).cast("int")).alias("fits"))
+            .filter(F.col("fits") == 1)
+            .select("request_id", F.lit(True).alias("accepted"))
         )
-        verdict = cut_lineage(verdict)
-        if verdict.isEmpty():
+        verdict = cut_lineage(lost.select("request_id", F.lit(False).alias("accepted")).unionByName(won))
+        settled = verdict.count()
+        if settled == 0:
             raise RuntimeError("allocation made no progress; request ids must be unique per resource")
-        decided = cut_lineage(decided.unionByName(verdict))
+        verdicts.append(verdict)
+        undecided -= settled
+        if undecided == 0:
+            break
         newly = pending.join(verdict.filter("accepted").select("request_id"), "request_id", "left_semi")
-        used = cut_lineage(
-            used.unionByName(newly.groupBy("resource").agg(F.count("*").alias("used")))
-            .groupBy("resource")
-            .agg(F.sum("used").alias("used"))
-        )
+        used_parts.append(cut_lineage(newly.groupBy("resource").agg(F.count("*").alias("used"))))
         pending = cut_lineage(pending.join(verdict.select("request_id"), "request_id", "left_anti"))
-    return free.unionByName(decided)
+    return free.unionByName(reduce(DataFrame.unionByName, verdicts))

@@ -110,6 +110,11 @@ def count_earlier_greater(
     n = base.count()
     w = width or default_width(n)
     blocks = max(1, -(-n // w))
+    schema = "_k BIGINT, _n BIGINT"
+    if blocks == 1:
+        # Every row fits one group of at most ``w`` rows: the within-bucket count is the whole count.
+        one = base.groupBy(F.lit(0).alias("_i")).applyInPandas(_within("_k"), schema)
+        return one.select(F.col("_k").alias(order_col), F.col("_n").alias(name))
 
     by_order = consecutive_positions(base, "_k", "_pos_k")
     # Position in (value, order) order: rows with a smaller value, plus equal values earlier in order.
@@ -130,7 +135,6 @@ def count_earlier_greater(
             ((F.col("_smaller") + F.col("_tie") - 1) / F.lit(w)).cast("bigint").alias("_j"),
         )
     )
-    schema = "_k BIGINT, _n BIGINT"
     row_part = placed.groupBy("_i").applyInPandas(_within("_k"), schema).withColumnRenamed("_n", "_row")
     col_part = placed.groupBy("_j").applyInPandas(_within("_i", "_val"), schema).withColumnRenamed("_n", "_col")
 

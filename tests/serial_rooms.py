@@ -1,4 +1,4 @@
-"""One-request-at-a-time reference implementations of the room request rules, for tests."""
+"""One-request-at-a-time brute-force versions of the room request rules, for tests."""
 
 from __future__ import annotations
 
@@ -215,3 +215,54 @@ def serial_unbook(w: World) -> dict:
         own -= matched
         out[q.request_id] = ("accepted", None, len(matched))
     return out
+
+
+def serial_leave(w: World):
+    """Leave requests, each judged against the given tables.
+
+    Returns the verdicts and the attendance and booking rows left afterwards.
+    """
+    approved = {}
+    own = set()
+    for b in w.bookings:
+        k = (b.floor, b.room, b.date, b.hour)
+        approved[k] = approved.get(k, False) or b.approver_eid is not None
+        own.add((b.booker_eid, *k))
+    declared = {eid for (eid, _d) in w.fever}
+    out = {}
+    removed, cancelled = set(), set()
+    for q in w.requests:
+        if q.action != "leave":
+            continue
+        today = q.requested_at.date()
+        hours = hours_of(q.start_time, q.end_time)
+        if not hours:
+            out[q.request_id] = ("rejected", "INVALID_VALUE", 0, 0)
+            continue
+        matched = [h for h in sorted(hours) if (q.eid, q.floor, q.room, q.date, h) in w.attendance]
+        if not matched:
+            out[q.request_id] = ("noop", None, 0, 0)
+            continue
+        e = w.emp.get(q.eid)
+        exempt = q.eid in declared or (e is not None and e.cc_end_date is not None and e.cc_end_date >= q.date)
+        slot = lambda h: (q.floor, q.room, q.date, h)
+        checks = [
+            ("PAST_DATE", lambda h: q.date < today),
+            ("ALREADY_APPROVED", lambda h: approved.get(slot(h), False) and not exempt),
+            ("NOT_FUTURE", lambda h: (q.eid, *slot(h)) in own and q.date <= today),
+        ]
+        reason = _decide(matched, checks)
+        if reason:
+            out[q.request_id] = ("rejected", reason, 0, 0)
+            continue
+        for h in matched:
+            removed.add((q.eid, *slot(h)))
+        first = matched[0]
+        books_first = (q.eid, *slot(first)) in own
+        if books_first:
+            cancelled.add(slot(first))
+        out[q.request_id] = ("accepted", None, len(matched), 1 if books_first else 0)
+    attendance = {a for a in w.attendance if a not in removed and a[1:] not in cancelled}
+    bookings = sorted((b.floor, b.room, b.date, b.hour, b.booker_eid, b.approver_eid) for b in w.bookings
+                      if (b.floor, b.room, b.date, b.hour) not in cancelled)
+    return out, attendance, bookings

@@ -2,7 +2,7 @@ import pytest
 
 from roomsafe.operators import booking
 from roomsafe.sources import load_tables
-from tests.serial_rooms import World, serial_approve, serial_book, serial_join, serial_unbook
+from tests.serial_rooms import World, serial_approve, serial_book, serial_join, serial_leave, serial_unbook
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
@@ -35,6 +35,16 @@ def test_unbook_room_equals_serial(world):
     assert got == serial_unbook(w)
 
 
+def test_leave_meeting_equals_serial(world):
+    t, w = world
+    verdicts, new = booking.leave_meeting(t)
+    got = {r.request_id: (r.status, r.reason, r.removed_attendance, r.cancelled_slots) for r in verdicts.collect()}
+    want, attendance, bookings = serial_leave(w)
+    assert got == want
+    assert {(r.eid, r.floor, r.room, r.date, r.hour) for r in new.attendance.collect()} == attendance
+    assert sorted((r.floor, r.room, r.date, r.hour, r.booker_eid, r.approver_eid) for r in new.room_bookings.collect()) == bookings
+
+
 def test_leave_meeting_removes_only_accepted_rows(world):
     t, _ = world
     verdicts, new = booking.leave_meeting(t)
