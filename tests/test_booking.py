@@ -64,3 +64,18 @@ def test_processing_covers_every_request_once(world):
     # Accepted bookings never create double bookings of a slot that was free.
     fresh = new.room_bookings.subtract(t.room_bookings)
     assert fresh.groupBy("floor", "room", "date", "hour").count().filter("count > 1").count() == 0
+
+
+def test_outcome_summary_adds_up_to_the_verdicts(world):
+    t, _ = world
+    verdicts, _ = booking.process_room_requests(t)
+    summary = booking.request_outcome_summary(verdicts, t.room_requests)
+    per_kind = {}
+    for r in summary.collect():
+        per_kind[(r.action, r.status)] = per_kind.get((r.action, r.status), 0) + r.requests
+    want = {}
+    for r in verdicts.collect():
+        want[(r.action, r.status)] = want.get((r.action, r.status), 0) + 1
+    assert per_kind == want
+    known = t.room_requests.filter(t.room_requests.action.isin(*booking.ACTION_ORDER)).count()
+    assert sum(per_kind.values()) == known
