@@ -337,3 +337,15 @@ def validate_room_requests(tables: Tables) -> DataFrame:
         .select("request_id", "action", problem.alias("problem"))
         .filter(F.col("problem").isNotNull())
     )
+
+
+def split_room_requests(tables: Tables) -> tuple[DataFrame, Tables]:
+    """Quarantine room requests that cannot be decided; pass the rest on.
+
+    Returns the failing requests with their first problem (to be written to
+    a quarantine table) and the tables whose ``room_requests`` keeps only the
+    requests that passed every check.
+    """
+    problems = validate_room_requests(tables)
+    passing = tables.room_requests.join(problems.select("request_id"), "request_id", "left_anti")
+    return problems, tables.replace(room_requests=passing)

@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roomsafe.operators import forecast, pipelines, purges, tracing
+from roomsafe.operators import analytics, forecast, pipelines, purges, tracing
+from roomsafe.operators.slots import expand_slots
 from roomsafe.sources import load_tables
 
 
@@ -55,3 +56,14 @@ def test_forecast_beats_zero_on_held_out_weeks(tables):
     ).collect()[0]
     assert fc.count() == tables.meeting_rooms.count() * 28
     assert row.mse < row.zero
+
+
+def test_split_room_requests_partitions_the_requests(tables):
+    problems, passed = analytics.split_room_requests(tables)
+    bad = {r.request_id for r in problems.select("request_id").collect()}
+    good = {r.request_id for r in passed.room_requests.select("request_id").collect()}
+    every = {r.request_id for r in tables.room_requests.select("request_id").collect()}
+    assert bad and good
+    assert bad.isdisjoint(good) and bad | good == every
+    # Every passed request covers at least one hour.
+    assert expand_slots(passed.room_requests).select("request_id").distinct().count() == len(good)
