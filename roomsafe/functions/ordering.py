@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Width of the id ranges totalled independently before offsets are added.
 BUCKET_WIDTH = 1 << 16
+# Most ranges whose offsets one ungrouped window may order.
+SINGLE_WINDOW_ROWS = 1 << 20
 
 
 def running_total(
@@ -18,15 +20,24 @@ def running_total(
 
     Rows are summed within ranges of ``order_col`` (a window partitioned by
     range, each holding at most ``width`` distinct values), and each range
-    is offset by the total of all earlier ranges, taken from a small
-    per-range table.  Sparse orderings such as microsecond timestamps take a
-    wider ``width`` so that the per-range table stays small.
+    is offset by the total of all earlier ranges, taken from a per-range
+    table.  Sparse orderings such as microsecond timestamps take a wider
+    ``width`` so that the per-range table stays small.  Without ``by`` the
+    per-range table is ordered as a whole; when it is too large for one
+    window (very sparse ids) its offsets are themselves a running total over
+    wider ranges.
     """
     by = by or []
     b = df.withColumn("_bucket", F.floor(F.col(order_col) / width)).withColumn("_v", value.cast("bigint"))
     sums = b.groupBy(*by, "_bucket").agg(F.sum("_v").alias("_n"))
-    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*by, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    if not by and sums.count() > SINGLE_WINDOW_ROWS:
+        ranges = sums.select(F.col("_bucket").alias("_b0"), F.col("_n").alias("_n0"))
+        offsets = running_total(ranges, "_b0", F.col("_n0"), "_c0", width=width).select(
+            F.col("_b0").alias("_bucket"), (F.col("_c0") - F.col("_n0")).alias("_offset")
+        )
+    else:
+        earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sums.select(*by, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     local = F.sum("_v").over(Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0))
     return (
         b.withColumn("_local", local)
