@@ -160,6 +160,36 @@ def quarantine_roster(tables: Tables, as_of: dt.date) -> DataFrame:
     )
 
 
+def quarantine_impact_by_department(tables: Tables) -> DataFrame:
+    """Per department and week: people in quarantine and the meeting hours inside their windows.
+
+    A stored ``cc_end_date`` closes an 8-day quarantine ``[cc_end_date - 7,
+    cc_end_date]``.  Each quarantined person becomes one row per quarantine
+    day (8 at most), which is joined to their bookings and attendance on
+    (eid, date); the weekly counts size how many meeting hours quarantines
+    take out of the schedule.  Weeks start on Monday.
+    """
+    days = tables.employees.filter(F.col("cc_end_date").isNotNull()).select(
+        "eid", "did", F.explode(F.sequence(F.date_sub("cc_end_date", 7), F.col("cc_end_date"))).alias("date")
+    ).withColumn("week", F.date_trunc("week", F.col("date")).cast("date"))
+    booked = tables.room_bookings.select(F.col("booker_eid").alias("eid"), *SLOT).distinct()
+    attended = tables.attendance.select("eid", *SLOT).distinct()
+    people = days.groupBy("did", "week").agg(F.countDistinct("eid").alias("people_in_quarantine"))
+    booked_hours = days.join(booked, ["eid", "date"]).groupBy("did", "week").agg(F.count("*").alias("booked_hours"))
+    attended_hours = days.join(attended, ["eid", "date"]).groupBy("did", "week").agg(F.count("*").alias("attended_hours"))
+    return (
+        people.join(booked_hours, ["did", "week"], "left")
+        .join(attended_hours, ["did", "week"], "left")
+        .select(
+            "did",
+            "week",
+            "people_in_quarantine",
+            F.coalesce(F.col("booked_hours"), F.lit(0)).alias("booked_hours"),
+            F.coalesce(F.col("attended_hours"), F.lit(0)).alias("attended_hours"),
+        )
+    )
+
+
 def department_headcount(tables: Tables, as_of: dt.date) -> DataFrame:
     """Per department id seen anywhere: active and resigned staff, kinds, rooms, known."""
     day = F.lit(as_of).cast("date")

@@ -126,6 +126,25 @@ FROM employees WHERE DATE '2024-03-20' BETWEEN cc_end_date - 7 AND cc_end_date
 """
 
 
+def quarantine_impact_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.quarantine_impact_by_department(load_tables(spark, folder))
+
+
+QUARANTINE_IMPACT_BY_DEPARTMENT_SQL = """
+WITH q AS (SELECT eid, did, CAST(cc_end_date - 7 + CAST(k AS INTEGER) AS DATE) AS date
+           FROM employees, range(0, 8) t(k) WHERE cc_end_date IS NOT NULL),
+w AS (SELECT eid, did, date, CAST(date_trunc('week', date) AS DATE) AS week FROM q),
+b AS (SELECT DISTINCT booker_eid AS eid, floor, room, date, hour FROM room_bookings),
+a AS (SELECT DISTINCT eid, floor, room, date, hour FROM attendance),
+p AS (SELECT did, week, count(DISTINCT eid) AS people_in_quarantine FROM w GROUP BY ALL),
+bh AS (SELECT did, week, count(*) AS booked_hours FROM w JOIN b USING (eid, date) GROUP BY ALL),
+ah AS (SELECT did, week, count(*) AS attended_hours FROM w JOIN a USING (eid, date) GROUP BY ALL)
+SELECT p.did, p.week, p.people_in_quarantine, coalesce(bh.booked_hours, 0) AS booked_hours,
+       coalesce(ah.attended_hours, 0) AS attended_hours
+FROM p LEFT JOIN bh USING (did, week) LEFT JOIN ah USING (did, week)
+"""
+
+
 def department_headcount(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.department_headcount(load_tables(spark, folder), dt.date(2024, 12, 31))
 

@@ -11,6 +11,7 @@ CASES = [
     (plans.top_rooms_by_attendance, plans.TOP_ROOMS_BY_ATTENDANCE_SQL, True),
     (plans.busiest_employees, plans.BUSIEST_EMPLOYEES_SQL, True),
     (plans.quarantine_roster, plans.QUARANTINE_ROSTER_SQL, False),
+    (plans.quarantine_impact_by_department, plans.QUARANTINE_IMPACT_BY_DEPARTMENT_SQL, False),
     (plans.department_headcount, plans.DEPARTMENT_HEADCOUNT_SQL, False),
     (plans.fever_daily_summary, plans.FEVER_DAILY_SUMMARY_SQL, False),
     (plans.declaration_coverage_by_department, plans.DECLARATION_COVERAGE_BY_DEPARTMENT_SQL, False),
