@@ -123,7 +123,7 @@ def _verdicts(req: DataFrame, accepted: DataFrame, reasons: DataFrame, hours: Da
 
 def join_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     """Seat callers in every hour of their range, first come first served."""
-    req = cut_lineage(_requests(tables, "join"))
+    req = _requests(tables, "join")
     hours = cut_lineage(_hours(req))
     cap = latest_capacity(tables.capacity_updates).withColumnRenamed("capacity", "cap")
     busy = _touching(tables.attendance, hours, PERSON_HOUR).select(*PERSON_HOUR).distinct().withColumn("busy_given", F.lit(True))
@@ -179,7 +179,7 @@ def join_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
 
 def book_room(tables: Tables) -> tuple[DataFrame, Tables]:
     """Book every hour of each request as pending and seat its booker, first come first served."""
-    req = cut_lineage(_requests(tables, "book"))
+    req = _requests(tables, "book")
     hours = cut_lineage(_hours(req))
     cap = latest_capacity(tables.capacity_updates).withColumnRenamed("capacity", "cap")
     rooms = tables.meeting_rooms.select("floor", "room").distinct().withColumn("room_known", F.lit(True))
@@ -260,7 +260,7 @@ def book_room(tables: Tables) -> tuple[DataFrame, Tables]:
 
 def approve_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     """Approve every booked hour of each request's range, first valid request per slot winning."""
-    req = cut_lineage(_requests(tables, "approve"))
+    req = _requests(tables, "approve")
     hours = cut_lineage(_hours(req))
     room_did = tables.meeting_rooms.select("floor", "room", F.col("did").alias("room_did")).dropDuplicates(["floor", "room"])
     rh = cut_lineage(
@@ -311,7 +311,7 @@ def unbook_room(tables: Tables) -> tuple[DataFrame, Tables]:
     earlier undecided request covers one of its bookings dated on or before
     its day.
     """
-    req = cut_lineage(_requests(tables, "unbook"))
+    req = _requests(tables, "unbook")
     hours = cut_lineage(_hours(req))
     own = _touching(tables.room_bookings.withColumnRenamed("booker_eid", "eid"), hours, ["eid", *SLOT]).select("eid", *SLOT).distinct()
     cover = cut_lineage(hours.join(own, ["eid", *SLOT]).withColumn("threat", F.col("date") <= F.col("today")))
@@ -375,7 +375,7 @@ def leave_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     attendance (later hours stay booked).  Requests are judged against the
     given tables, so two requests removing the same row both succeed.
     """
-    req = cut_lineage(_requests(tables, "leave"))
+    req = _requests(tables, "leave")
     hours = cut_lineage(_hours(req))
     att = _touching(tables.attendance, hours, ["eid", *SLOT]).select("eid", *SLOT).distinct()
     declared = _touching(tables.health_declarations, hours, ["eid"]).join(tables.employees.select("eid"), "eid", "left_semi").filter(
