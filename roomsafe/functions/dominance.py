@@ -25,7 +25,7 @@ A row of an earlier bucket in a later chunk has a strictly greater value: an
 equal value would sort it after r by ``order_col``, which an earlier bucket
 rules out.  Every group holds exactly ``width`` rows however skewed the
 values are, and the grid has ``(n / width)^2`` cells, so ``width`` defaults to
-about ``4 * sqrt(n)``.
+``16 * sqrt(n)`` (at least ``MIN_WIDTH``): a grid of at most n / 256 cells.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from roomsafe.functions.ordering import BUCKET_WIDTH, consecutive_positions, run
 from roomsafe.session import cut_lineage
 
 # Smallest group size used when ``width`` is derived from the row count.
-MIN_WIDTH = 1 << 16
+MIN_WIDTH = 1 << 18
 
 # Width of the microsecond ranges in which distinct values are totalled (about 71 minutes).
 VALUE_RANGE_MICROS = 1 << 32
@@ -93,7 +93,7 @@ def _within(*sort_cols: str):
 
 
 def default_width(n: int) -> int:
-    return max(MIN_WIDTH, int(math.ceil(4 * math.sqrt(max(n, 1)))))
+    return max(MIN_WIDTH, int(math.ceil(16 * math.sqrt(max(n, 1)))))
 
 
 def count_earlier_greater(
