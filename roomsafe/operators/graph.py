@@ -46,11 +46,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes``: column ``node``; ``edges``: columns ``u``, ``v`` between nodes.
     """
     e = cut_lineage(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct())
+    size = e.count()
     while True:
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so equal size and no new edge mean no change.
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.exceptAll(e).limit(1).count() == 0
+        e, size = nxt, nxt_size
+        if unchanged:
             break
     # After convergence every non-root node points straight at its component's minimum.
     label = e.select(F.least("u", "v").alias("c"), F.greatest("u", "v").alias("n")).groupBy("n").agg(F.min("c").alias("component"))
