@@ -19,7 +19,6 @@ from roomsafe.functions.allocation import allocate
 from roomsafe.functions.capacity import latest_capacity
 from roomsafe.functions.health import health_rows, temp_in_range
 from roomsafe.functions.ordering import running_total
-from roomsafe.functions.roles import holders
 from roomsafe.functions.timecols import utc_date
 from roomsafe.operators.slots import SLOT, booked_slots, expand_slots, slot_attendees
 from roomsafe.session import cut_lineage
@@ -38,12 +37,24 @@ def _hours(req: DataFrame) -> DataFrame:
     return h.join(req.select("request_id", "today"), "request_id")
 
 
+def _booker_manager_flags(role_members: DataFrame) -> DataFrame:
+    """(eid, is_booker, is_manager) from one pass over the role lists; a flag is TRUE or NULL."""
+    role = F.col("role")
+    return (
+        role_members.filter(role.isin("booker", "manager"))
+        .groupBy("eid")
+        .agg(
+            F.max(F.when(role == "booker", F.lit(True))).alias("is_booker"),
+            F.max(F.when(role == "manager", F.lit(True))).alias("is_manager"),
+        )
+    )
+
+
 def _person_status(tables: Tables) -> DataFrame:
     """(eid, known, resigned_date, cc_end_date, is_booker, is_manager, emp_did)."""
     return (
         tables.employees.select("eid", F.lit(True).alias("known"), "resigned_date", "cc_end_date", F.col("did").alias("emp_did"))
-        .join(holders(tables.role_members, "booker").withColumn("is_booker", F.lit(True)), "eid", "full")
-        .join(holders(tables.role_members, "manager").withColumn("is_manager", F.lit(True)), "eid", "full")
+        .join(_booker_manager_flags(tables.role_members), "eid", "full")
     )
 
 
