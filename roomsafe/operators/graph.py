@@ -1,67 +1,17 @@
-"""Outbreak graphs over fever cases: clusters and reach by hops.
-
-Connected components use the alternating large-star / small-star rounds of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
-each round is a grouped minimum and a join over the edge list, and the
-number of rounds grows with the logarithm of the component size, not its
-diameter.  Every round is checkpointed.
-"""
+"""Outbreak graphs over fever cases: clusters and reach by hops."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomsafe.functions.components import connected_components
 from roomsafe.operators.slots import SLOT
 from roomsafe.operators.tracing import contact_tracing_by_session, index_cases, window_dates
 from roomsafe.session import cut_lineage
 from roomsafe.sources import Tables
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    e = _both_ways(edges)
-    m = e.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    return e.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    m = e.groupBy("u").agg(F.min("v").alias("m"))
-    members = e.select("u", "v").unionByName(e.select("u", F.col("u").alias("v"))).distinct()
-    return (
-        members.join(m, "u")
-        .filter(F.col("v") != F.col("m"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component) with component = smallest node id in the component.
-
-    ``nodes``: column ``node``; ``edges``: columns ``u``, ``v`` between nodes.
-    """
-    e = cut_lineage(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct())
-    size = e.count()
-    while True:
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        # Both edge sets are distinct, so equal size and no new edge mean no change.
-        nxt_size = nxt.count()
-        unchanged = nxt_size == size and nxt.exceptAll(e).limit(1).count() == 0
-        e, size = nxt, nxt_size
-        if unchanged:
-            break
-    # After convergence every non-root node points straight at its component's minimum.
-    label = e.select(F.least("u", "v").alias("c"), F.greatest("u", "v").alias("n")).groupBy("n").agg(F.min("c").alias("component"))
-    return nodes.join(label.withColumnRenamed("n", "node"), "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    )
-
-
 def contact_clusters(tables: Tables) -> DataFrame:
     """Outbreak clusters: fever cases linked by sitting in the same approved slot within a window."""
     cases = index_cases(tables).select(F.col("index_eid").alias("node")).distinct()
