@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUP_ROWS = 20_000
+GROUP_ROWS = 1_000
 
 
 def word_count(text: Column) -> Column:
@@ -40,23 +40,28 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
                         F.least("__cap", F.coalesce(F.col("__level") * F.col("__weight"), F.col("__cap"))).alias("target"))
 
 
-def mix(documents: DataFrame, quality: Column, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17) -> DataFrame:
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """What ``mix`` needs of each document: doc_id, source, size in words, and text_key, a hash of the text."""
+    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key"))
+
+
+def mix(sizes: DataFrame, quality: Column, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17) -> DataFrame:
     """How often the mix reads each document: doc_id, text_key, size, source_size, target, copies, taken.
 
-    ``documents`` has doc_id, text and source; ``quality`` is a weight of 1 or more, null counting as 1.
-    The draw depends on doc_id, text and ``seed`` alone, so reruns agree.  The document at which the budget
+    ``sizes`` comes from ``document_sizes``; ``quality`` is a weight of 1 or more, null counting as 1.
+    The draw depends on doc_id, text_key and ``seed`` alone, so reruns agree.  The document at which the budget
     ends is taken if that brings the source nearer to its target.  Empty and null texts have size 0, are
     read with the complete epochs and take no words.  Repeated rows are separate documents.
 
     Running sizes are summed in two steps, within ranges of the random order and over the ranges, so
     that no task holds a whole source.
     """
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rows = documents.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key"),
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_key"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    rows = sizes.select(
+        "doc_id", "source", "size", "text_key",
         (-F.log(draw) / F.greatest(F.coalesce(quality, F.lit(1.0)), F.lit(1.0))).alias("__order"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
-    targets = source_targets(sizes, weights, most).withColumns({
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
+    targets = source_targets(sources, weights, most).withColumns({
         "__epochs": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1)),
         "__ranges": F.ceil(F.col("n_rows") / GROUP_ROWS),
     }).withColumn("__rest", F.col("target") - F.col("__epochs") * F.col("source_size"))

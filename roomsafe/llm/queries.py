@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomsafe.llm.decontamination import find_items
 from roomsafe.llm.language_id import identify_language
-from roomsafe.llm.mixing import mix
+from roomsafe.llm.mixing import document_sizes, mix
 from roomsafe.llm.near_dedup import near_duplicates
 from roomsafe.llm.quality import learn_quality, score_quality
 from roomsafe.llm.repeated_text import removal_digests, remove_repeats
@@ -36,10 +36,10 @@ def held_out(result: DataFrame, parts: int, fold: int) -> DataFrame:
 
 
 def quality_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with quality_weight: 3 if labelled good, 1 if labelled bad, 2 without a label."""
+    """The documents' sizes for the mix with quality_weight: 3 if labelled good, 1 if labelled bad, 2 without a label."""
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.max("quality").alias("__quality"))
     weight = F.when(F.col("__quality") == 1, 3.0).when(F.col("__quality") == 0, 1.0).otherwise(2.0)
-    return documents.select("doc_id", "text", "source").join(known, "doc_id", "left").withColumn("quality_weight", weight)
+    return document_sizes(documents).join(known, "doc_id", "left").withColumn("quality_weight", weight)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +59,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from each document, better documents first."""
-    documents = quality_weights(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return mix(documents, F.col("quality_weight")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    weighted = quality_weights(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return mix(weighted, F.col("quality_weight")).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
