@@ -41,7 +41,7 @@ from roomsafe.functions.ordering import BUCKET_WIDTH, consecutive_positions, run
 from roomsafe.session import cut_lineage
 
 # Smallest group size used when ``width`` is derived from the row count.
-MIN_WIDTH = 1 << 18
+MIN_WIDTH = 1 << 14
 
 # Width of the microsecond ranges in which distinct values are totalled (about 71 minutes).
 VALUE_RANGE_MICROS = 1 << 32
@@ -111,10 +111,6 @@ def count_earlier_greater(
     w = width or default_width(n)
     blocks = max(1, -(-n // w))
     schema = "_k BIGINT, _n BIGINT"
-    if blocks == 1:
-        # Every row fits one group of at most ``w`` rows: the within-bucket count is the whole count.
-        one = base.groupBy(F.lit(0).alias("_i")).applyInPandas(_within("_k"), schema)
-        return one.select(F.col("_k").alias(order_col), F.col("_n").alias(name))
 
     by_order = consecutive_positions(base, "_k", "_pos_k")
     # Position in (value, order) order: rows with a smaller value, plus equal values earlier in order.

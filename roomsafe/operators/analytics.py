@@ -172,11 +172,11 @@ def quarantine_impact_by_department(tables: Tables) -> DataFrame:
     days = tables.employees.filter(F.col("cc_end_date").isNotNull()).select(
         "eid", "did", F.explode(F.sequence(F.date_sub("cc_end_date", 7), F.col("cc_end_date"))).alias("date")
     ).withColumn("week", F.date_trunc("week", F.col("date")).cast("date"))
-    booked = tables.room_bookings.select(F.col("booker_eid").alias("eid"), *SLOT).distinct()
-    attended = tables.attendance.select("eid", *SLOT).distinct()
+    booked = tables.room_bookings.select(F.col("booker_eid").alias("eid"), *SLOT)
+    attended = tables.attendance.select("eid", *SLOT)
     people = days.groupBy("did", "week").agg(F.countDistinct("eid").alias("people_in_quarantine"))
-    booked_hours = days.join(booked, ["eid", "date"]).groupBy("did", "week").agg(F.count("*").alias("booked_hours"))
-    attended_hours = days.join(attended, ["eid", "date"]).groupBy("did", "week").agg(F.count("*").alias("attended_hours"))
+    booked_hours = days.join(booked, ["eid", "date"]).distinct().groupBy("did", "week").agg(F.count("*").alias("booked_hours"))
+    attended_hours = days.join(attended, ["eid", "date"]).distinct().groupBy("did", "week").agg(F.count("*").alias("attended_hours"))
     return (
         people.join(booked_hours, ["did", "week"], "left")
         .join(attended_hours, ["did", "week"], "left")

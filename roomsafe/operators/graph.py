@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from roomsafe.functions.components import connected_components
 from roomsafe.operators.slots import SLOT
-from roomsafe.operators.tracing import contact_tracing_by_session, index_cases, window_dates
+from roomsafe.operators.tracing import exposure_sites, index_cases, window_dates
 from roomsafe.session import cut_lineage
 from roomsafe.sources import Tables
 
 
 def contact_clusters(tables: Tables) -> DataFrame:
-    """Outbreak clusters: fever cases linked by sitting in the same approved slot within a window."""
+    """Outbreak clusters: fever cases linked by sitting in the same approved slot within a window.
+
+    Everyone with a fever in an exposed slot is linked to one of them, so links grow with attendance and not
+    with the pairs of a slot.
+    """
     cases = index_cases(tables).select(F.col("index_eid").alias("node")).distinct()
-    pairs = contact_tracing_by_session(tables).select(F.col("index_eid").alias("u"), F.col("cc_eid").alias("v"))
-    edges = pairs.join(cases.withColumnRenamed("node", "v"), "v", "left_semi")
+    sites = exposure_sites(tables).select(*SLOT).distinct()
+    seated = tables.attendance.select(F.col("eid").alias("node"), *SLOT).join(cases, "node", "left_semi").join(sites, SLOT, "left_semi").distinct()
+    first = seated.groupBy(*SLOT).agg(F.min("node").alias("v"))
+    edges = seated.withColumnRenamed("node", "u").join(first, SLOT).select("u", "v")
     comp = connected_components(cases, edges)
     sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return comp.join(sizes, "component").select(
@@ -33,7 +39,7 @@ def exposure_hops(tables: Tables) -> DataFrame:
     """
     cases = index_cases(tables)
     case = ["index_eid", "trace_date"]
-    att = tables.attendance.select("eid", *SLOT).distinct()
+    att = tables.attendance.select("eid", *SLOT)
     window = cases.select(*case, F.explode(window_dates(F.col("trace_date"))).alias("date"))
 
     def slots_of(people: DataFrame) -> DataFrame:

@@ -48,9 +48,8 @@ def sites_of(cases: DataFrame, tables: Tables, case_cols: list[str]) -> DataFram
     ``cases`` carries ``eid`` and ``trace_date`` plus ``case_cols``.
     """
     days = cases.select(*case_cols, "eid", "trace_date", F.explode(window_dates(F.col("trace_date"))).alias("date"))
-    att = tables.attendance.select("eid", *SLOT).distinct()
     return (
-        days.join(att, ["eid", "date"])
+        days.join(tables.attendance.select("eid", *SLOT), ["eid", "date"])
         .join(_approved_known_slots(tables), SLOT, "left_semi")
         .select(*case_cols, "eid", "trace_date", *SLOT)
         .distinct()
@@ -84,10 +83,11 @@ def contact_tracing(tables: Tables) -> DataFrame:
 def contact_tracing_by_session(tables: Tables) -> DataFrame:
     """People who sat in the very same slot as a case, with the number of shared slots."""
     sites = exposure_sites(tables)
-    att = tables.attendance.select(F.col("eid").alias("cc_eid"), *SLOT).distinct()
+    att = tables.attendance.select(F.col("eid").alias("cc_eid"), *SLOT)
     return (
         sites.join(att, SLOT)
         .filter(F.col("cc_eid") != F.col("index_eid"))
+        .distinct()
         .groupBy("index_eid", "trace_date", "cc_eid")
         .agg(F.count("*").alias("shared_slots"))
     )
@@ -127,7 +127,7 @@ def quarantine_contacts(tables: Tables) -> DataFrame:
     )
     w = Window.partitionBy("floor", "room", "date").orderBy(F.col("request_id").desc())
     top2 = per_person.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= 2).drop("rk")
-    att = tables.attendance.select(F.col("eid").alias("cc_eid"), "floor", "room", "date").distinct()
+    att = tables.attendance.select(F.col("eid").alias("cc_eid"), "floor", "room", "date")
     hits = top2.join(att, ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
     return hits.groupBy("cc_eid").agg(
         F.max_by(F.date_add("trace_date", QUARANTINE_DAYS), "request_id").alias("cc_end_date"),

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from roomsafe.functions.timecols import utc_date
 from roomsafe.operators import analytics, forecast, pipelines, purges, tracing
 from roomsafe.operators.slots import expand_slots
 from roomsafe.sources import load_tables
@@ -42,20 +43,32 @@ def test_daily_run_reports_each_step(tables):
     assert "roster" in steps and "quarantine" in steps
 
 
-def test_forecast_beats_zero_on_held_out_weeks(tables):
+def test_forecast_beats_each_rooms_weekday_mean(tables):
     cutoff = dt.date(2024, 6, 1)
     fc = forecast.room_demand_forecast(tables, cutoff)
-    actual = (
-        tables.room_bookings.filter((F.col("date") >= F.lit(cutoff)) & (F.col("date") < F.lit(cutoff + dt.timedelta(days=28))))
-        .select("floor", "room", "date", "hour").distinct().groupBy("floor", "room", "date").agg(F.count("*").alias("y"))
-    )
-    j = fc.join(actual, ["floor", "room", "date"], "left").fillna(0, ["y"])
-    # The forecast is a mean, so it is scored by squared error against the all-zero forecast.
+    counted = tables.room_bookings.select("floor", "room", "date", "hour").distinct().groupBy("floor", "room", "date").agg(F.count("*").alias("y"))
+    past = counted.filter(F.col("date") < F.lit(cutoff))
+    weeks = past.agg(F.datediff(F.lit(cutoff), F.min("date")) / 7).first()[0]
+    mean = past.groupBy("floor", "room", (F.weekday("date") + 1).alias("weekday")).agg((F.sum("y") / weeks).alias("mean"))
+    j = fc.join(counted, ["floor", "room", "date"], "left").join(mean, ["floor", "room", "weekday"], "left").fillna(0, ["y", "mean"])
     row = j.agg(
-        F.avg((F.col("forecast_booked_hours") - F.col("y")) ** 2).alias("mse"), F.avg(F.col("y") ** 2).alias("zero")
-    ).collect()[0]
+        F.avg((F.col("forecast_booked_hours") - F.col("y")) ** 2).alias("mse"), F.avg((F.col("mean") - F.col("y")) ** 2).alias("plain")
+    ).first()
     assert fc.count() == tables.meeting_rooms.count() * 28
-    assert row.mse < row.zero
+    assert row.mse < row.plain
+
+
+def test_forecast_starts_after_the_last_booking(tables):
+    last = tables.room_bookings.agg(F.max("date")).first()[0]
+    assert forecast.room_demand_forecast(tables).agg(F.min("date")).first()[0] == last + dt.timedelta(days=1)
+
+
+def test_daily_run_keeps_earlier_declarations(tables):
+    day = dt.date(2024, 3, 15)
+    _, after = pipelines.daily_run(tables, day)
+    kept = after.health_declarations.select(utc_date(F.col("declared_at")).alias("sent"))
+    assert kept.filter(F.col("sent") < F.lit(day)).count() > 0
+    assert kept.filter(F.col("sent") > F.lit(day)).count() == 0
 
 
 def test_split_room_requests_partitions_the_requests(tables):
