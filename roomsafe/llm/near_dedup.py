@@ -83,52 +83,96 @@ def estimates(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return 1 - differ / MINIMA / 0.75
 
 
-def candidate_pairs(rows: DataFrame, least: float, nearest: bool) -> DataFrame:
-    """Pairs (u, v, estimate) of nodes that share a bucket but no component, with an estimate of ``least`` or more.
+def in_blocks(rows: DataFrame, key: str, size: int, *columns: str) -> DataFrame:
+    """Lists ``x`` of the rows (node, component, sketch, ...) of each ``key`` that hold more than one component.
 
-    ``rows`` has bucket, n (nodes of the bucket), node, component and sketch.  With ``nearest``, each node gets
-    its best partner of a bucket only.  A large bucket is compared in blocks of a few thousand nodes, each two
-    blocks in a group of their own.
+    ``n`` is the number of rows of the key.  Beyond ``size`` rows a key is split into blocks, and each two blocks
+    make a list, so that all its rows still meet.
     """
-    blocks = F.ceil(F.col("n") / BLOCK)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).select("*", other.alias("other")).select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.struct("node", "component", "sketch").alias("x"))
-    groups = dealt.groupBy("bucket", "low", "high").agg(F.collect_list("x").alias("x"), F.min("x.component").alias("least"), F.max("x.component").alias("most"))
-
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = F.ceil(F.col("n") / size)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    groups = dealt.select(key, *pair, F.struct("node", "component", "sketch", *columns).alias("x")).groupBy(key, "low", "high").agg(
+        F.collect_list("x").alias("x"), F.min("x.component").alias("least"), F.max("x.component").alias("most"))
+    return groups.where("least < most").select("x")
+
+
+def compared(batch: pa.RecordBatch, least: float) -> Iterator[tuple[pa.Array, np.ndarray, int, np.ndarray]]:
+    """For blocks of rows of each list: the list, its nodes, the block's first row, and the block's estimates with the whole list.
+
+    Estimates under ``least`` and those within a component are -1.
+    """
+    bounds = batch.column(0).offsets.to_numpy().tolist()
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        rows = batch.column(0).values.slice(a, b - a)
+        node, component = (rows.field(k).to_numpy() for k in (0, 1))
+        sketch = rows.field(2).flatten().to_numpy().view(U64).reshape(-1, SKETCH_WORDS)
+        for first in range(0, b - a, 512):
+            like = estimates(sketch[first : first + 512], sketch)
+            like[(component[first : first + 512, None] == component) | (like < least)] = -1
+            yield rows, node, first, like
+
+
+def nearest_partners(rows: DataFrame, least: float) -> DataFrame:
+    """(u, v): for each node the most similar one, by estimate, of another component in a common bucket."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[np.ndarray] = []
-            bounds, held = batch.column(0).offsets.to_numpy(), batch.column(0).values
-            node, component = (held.field(k).to_numpy() for k in (0, 1))
-            sketch = held.field(2).flatten().to_numpy().view(U64).reshape(-1, SKETCH_WORDS)
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                for first in range(a, b, 512):
-                    part = slice(first, min(first + 512, b))
-                    like = estimates(sketch[part], sketch[a:b])
-                    like[component[part, None] == component[None, a:b]] = -1
-                    if nearest:
-                        at, to = np.arange(len(like)), like.argmax(1)
-                        at, to = at[like[at, to] >= least], to[like[at, to] >= least]
-                    else:
-                        at, to = np.nonzero((like >= least) & (node[part, None] < node[None, a:b]))
-                    found.append(np.stack([node[first + at], node[a + to], (like[at, to] * 1e6).astype(np.int64)]))
-            u, v, like = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v), pa.array(like)], ["u", "v", "estimate"])
-
-    return groups.where("least < most").select("x").mapInArrow(paired, "u long, v long, estimate long")
+            for _, node, first, like in compared(batch, least):
+                to = like.argmax(1)
+                best = like[np.arange(len(like)), to]
+                at = np.flatnonzero(best >= 0)
+                yield pa.RecordBatch.from_arrays([pa.array(node[first + at]), pa.array(node[to[at]]), pa.array(best[at])], ["u", "v", "estimate"])
+
+    pairs = in_blocks(rows, "bucket", BLOCK).mapInArrow(found, "u long, v long, estimate double")
+    return pairs.groupBy("u").agg(F.max_by("v", "estimate").alias("v"))
+
+
+def open_nodes(rows: DataFrame, least: float) -> DataFrame:
+    """(u, v): nodes that may still be linked to another component, each with the first such node of its bucket."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hub = None
+            for _, node, first, like in compared(batch, least):
+                at = first + np.flatnonzero(like.max(1) >= 0)
+                hub = None if first == 0 else hub
+                if len(at):
+                    hub = node[at[0]] if hub is None else hub
+                    yield pa.RecordBatch.from_arrays([pa.array(node[at]), pa.array(np.full(len(at), hub))], ["u", "v"])
+
+    return in_blocks(rows, "bucket", BLOCK).mapInArrow(found, "u long, v long").distinct()
+
+
+def shared_percent(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(two) - both)
+
+
+def remaining_links(rows: DataFrame, least: float, percent: int) -> DataFrame:
+    """(u, v): confirmed links between components, at least one for each node and component that it is linked with.
+
+    ``rows`` has cluster, n, node, component, sketch and shingles; nodes that may be linked share a cluster.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for rows, node, first, like in compared(batch, least):
+                sets, component, joined = [np.frombuffer(x.as_buffer(), U64) for x in rows.field(3)], rows.field(1).to_numpy(), set()
+                for k, to in zip(*(x.tolist() for x in np.nonzero((like >= 0) & (node[first : first + len(like), None] < node)))):
+                    if (k, component[to]) not in joined and shared_percent(sets[first + k], sets[to], percent):
+                        joined.add((k, component[to]))
+                        links.append((node[first + k], node[to]))
+            u, v = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([u, v], ["u", "v"])
+
+    return in_blocks(rows, "cluster", BLOCK // 4, "shingles").mapInArrow(found, "u long, v long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose full sets share at least ``percent`` of their union."""
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                one, two = (np.frombuffer(x.as_buffer(), U64) for x in (a, b))
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
+            keep = [shared_percent(*(np.frombuffer(x.as_buffer(), U64) for x in pair), percent) for pair in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     first, second = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a")), sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
@@ -165,13 +209,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     least = percent / 100 - 5 * sqrt((0.25 + percent / 100 * 0.75) * (1 - percent / 100) * 0.75 / MINIMA) / 0.75
     edges, groups = None, involved.select("node", F.col("node").alias("component"))
-    for nearest in (True, True, False):
-        rows = crowded.join(involved.select("node", "sketch"), "node").join(groups, "node")
-        pairs = candidate_pairs(rows, least, nearest)
-        pairs = pairs.groupBy("u").agg(F.max_by("v", "estimate").alias("v")) if nearest else pairs.select("u", "v").distinct()
-        new = cut_lineage(confirmed(pairs, sets, percent))
+    sketched = crowded.join(involved.select("node", "sketch"), "node")
+    for _ in range(2):  # most links, at one comparison for each node
+        new = cut_lineage(confirmed(nearest_partners(sketched.join(groups, "node"), least), sets, percent))
         edges = new if edges is None else edges.unionByName(new)
         groups = cut_lineage(connected_components(nodes, edges))
+    # What may still link two components is compared in full, each node once with its cluster.
+    doubtful = cut_lineage(open_nodes(sketched.join(groups, "node"), least))
+    clusters = cut_lineage(connected_components(doubtful.select(F.col("u").alias("node")).distinct(), doubtful).withColumnRenamed("component", "cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+    rows = clusters.join(sizes, "cluster").join(groups, "node").join(involved.select("node", "sketch"), "node").join(sets, "node")
+    last = cut_lineage(remaining_links(rows, least, percent))
+    if not last.isEmpty():
+        groups = cut_lineage(connected_components(nodes, edges.unionByName(last)))
 
     classes = texts.select("node", "name", F.col("doc_id").alias("least_id")).join(groups, "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))
