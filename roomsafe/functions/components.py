@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from roomsafe.session import cut_lineage
 
+FILE_ROWS = 50_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
@@ -39,7 +41,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         digest = e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
         if digest == seen or digest[0] == 0:
             break
-        e, seen = cut_lineage(_small_star(_large_star(e))), digest
+        # A round never adds edges, so its result fits into as few files as the rows need.
+        e, seen = cut_lineage(_small_star(_large_star(e)).coalesce(-(-digest[0] // FILE_ROWS))), digest
     # After convergence every other node points straight at its component's minimum.
     label = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(label, "node", "left").select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
