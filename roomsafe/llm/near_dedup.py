@@ -208,12 +208,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = cut_lineage(wanted.select("text").mapInArrow(with_sets, "node long, shingles binary").join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
     least = percent / 100 - 5 * sqrt((0.25 + percent / 100 * 0.75) * (1 - percent / 100) * 0.75 / MINIMA) / 0.75
-    edges, groups = None, involved.select("node", F.col("node").alias("component"))
     sketched = crowded.join(involved.select("node", "sketch"), "node")
-    for _ in range(2):  # most links, at one comparison for each node
-        new = cut_lineage(confirmed(nearest_partners(sketched.join(groups, "node"), least), sets, percent))
-        edges = new if edges is None else edges.unionByName(new)
-        groups = cut_lineage(connected_components(nodes, edges))
+    apart = involved.select("node", F.col("node").alias("component"))
+    edges = cut_lineage(confirmed(nearest_partners(sketched.join(apart, "node"), least), sets, percent))  # most links
+    groups = cut_lineage(connected_components(nodes, edges))
     # What may still link two components is compared in full, each node once with its cluster.
     doubtful = cut_lineage(open_nodes(sketched.join(groups, "node"), least))
     clusters = cut_lineage(connected_components(doubtful.select(F.col("u").alias("node")).distinct(), doubtful).withColumnRenamed("component", "cluster"))
