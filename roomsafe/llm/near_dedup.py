@@ -149,18 +149,27 @@ def shared_percent(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
 
 
 def remaining_links(rows: DataFrame, least: float, percent: int) -> DataFrame:
-    """(u, v): confirmed links between components, at least one for each node and component that it is linked with.
+    """(u, v): confirmed links that join all components with a link between them, and no more than that takes in a list.
 
     ``rows`` has cluster, n, node, component, sketch and shingles; nodes that may be linked share a cluster.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = []
+            links, joined = [], {}
+
+            def root(component: int) -> int:
+                while component in joined:
+                    component = joined[component]
+                return component
+
             for rows, node, first, like in compared(batch, least):
-                sets, component, joined = [np.frombuffer(x.as_buffer(), U64) for x in rows.field(3)], rows.field(1).to_numpy(), set()
+                if first == 0:
+                    joined.clear()
+                    sets, component = [np.frombuffer(x.as_buffer(), U64) for x in rows.field(3)], rows.field(1).to_numpy().tolist()
                 for k, to in zip(*(x.tolist() for x in np.nonzero((like >= 0) & (node[first : first + len(like), None] < node)))):
-                    if (k, component[to]) not in joined and shared_percent(sets[first + k], sets[to], percent):
-                        joined.add((k, component[to]))
+                    one, two = root(component[first + k]), root(component[to])
+                    if one != two and shared_percent(sets[first + k], sets[to], percent):
+                        joined[one] = two
                         links.append((node[first + k], node[to]))
             u, v = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([u, v], ["u", "v"])
