@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roomsafe.functions.allocation import allocate
 from roomsafe.functions.capacity import latest_capacity
-from roomsafe.functions.health import health_rows, temp_in_range
+from roomsafe.functions.health import health_rows
 from roomsafe.functions.ordering import running_total
 from roomsafe.functions.timecols import utc_date
 from roomsafe.operators.slots import SLOT, booked_slots, expand_slots, slot_attendees
@@ -50,7 +50,7 @@ def _booker_manager_flags(role_members: DataFrame) -> DataFrame:
     )
 
 
-def _person_status(tables: Tables) -> DataFrame:
+def person_status(tables: Tables) -> DataFrame:
     """(eid, known, resigned_date, cc_end_date, is_booker, is_manager, emp_did)."""
     return (
         tables.employees.select("eid", F.lit(True).alias("known"), "resigned_date", "cc_end_date", F.col("did").alias("emp_did"))
@@ -58,7 +58,7 @@ def _person_status(tables: Tables) -> DataFrame:
     )
 
 
-def _fever_today(tables: Tables, hours: DataFrame) -> DataFrame:
+def fever_today(tables: Tables, hours: DataFrame) -> DataFrame:
     """(eid, today, fever) for the callers' request days only.
 
     Declarations are cut to the (eid, day) pairs the requests ask about
@@ -79,7 +79,7 @@ def _touching(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
     return df.join(keys.select(*cols).distinct(), cols, "left_semi")
 
 
-def _quarantined(today: Column) -> Column:
+def quarantined(today: Column) -> Column:
     return F.coalesce(today.between(F.date_sub("cc_end_date", 7), F.col("cc_end_date")), F.lit(False))
 
 
@@ -139,8 +139,8 @@ def join_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     cap = latest_capacity(tables.capacity_updates).withColumnRenamed("capacity", "cap")
     busy = _touching(tables.attendance, hours, PERSON_HOUR).select(*PERSON_HOUR).distinct().withColumn("busy_given", F.lit(True))
     rh = cut_lineage(
-        hours.join(_person_status(tables), "eid", "left")
-        .join(_fever_today(tables, hours), ["eid", "today"], "left")
+        hours.join(person_status(tables), "eid", "left")
+        .join(fever_today(tables, hours), ["eid", "today"], "left")
         .join(booked_slots(_touching(tables.room_bookings, hours, SLOT)).withColumn("booked", F.lit(True)), SLOT, "left")
         .join(cap, ["floor", "room"], "left")
         .join(slot_attendees(_touching(tables.attendance, hours, SLOT)), SLOT, "left")
@@ -153,7 +153,7 @@ def join_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
         F.coalesce(F.col("approved"), F.lit(False)),
         F.col("resigned_date").isNotNull() | F.col("known").isNull(),
         F.col("cap").isNotNull() & (F.col("attendees") >= F.col("cap")),
-        _quarantined(F.col("today")),
+        quarantined(F.col("today")),
         F.coalesce(F.col("busy_given"), F.lit(False)),
         F.col("booked").isNull(),
     ]
@@ -210,8 +210,8 @@ def book_room(tables: Tables) -> tuple[DataFrame, Tables]:
     )
     taken = _touching(tables.room_bookings, hours, SLOT).select(*SLOT).distinct().withColumn("slot_booked", F.lit(True))
     rh = cut_lineage(
-        hours.join(_person_status(tables), "eid", "left")
-        .join(_fever_today(tables, hours), ["eid", "today"], "left")
+        hours.join(person_status(tables), "eid", "left")
+        .join(fever_today(tables, hours), ["eid", "today"], "left")
         .join(taken, SLOT, "left")
         .join(held, PERSON_HOUR, "left")
         .join(rooms, ["floor", "room"], "left")
@@ -229,7 +229,7 @@ def book_room(tables: Tables) -> tuple[DataFrame, Tables]:
         "NOT_BOOKER": F.col("is_booker").isNull() | F.col("known").isNull(),
         "PAST_DATE": F.col("date") < F.col("today"),
         "RESIGNED": F.col("resigned_date").isNotNull(),
-        "QUARANTINED": _quarantined(F.col("today")),
+        "QUARANTINED": quarantined(F.col("today")),
         "SLOT_TAKEN": F.coalesce(F.col("slot_booked"), F.lit(False)),
         "BOOKS_OTHER": other_book,
         "UNKNOWN_ROOM": F.col("room_known").isNull(),
@@ -276,7 +276,7 @@ def approve_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     room_did = tables.meeting_rooms.select("floor", "room", F.col("did").alias("room_did")).dropDuplicates(["floor", "room"])
     rh = cut_lineage(
         hours.join(booked_slots(_touching(tables.room_bookings, hours, SLOT)), SLOT)
-        .join(_person_status(tables), "eid", "left")
+        .join(person_status(tables), "eid", "left")
         .join(room_did, ["floor", "room"], "left")
     )
     static = [
@@ -372,115 +372,6 @@ def unbook_room(tables: Tables) -> tuple[DataFrame, Tables]:
     )
 
 
-def leave_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
-    """Remove callers' attendance in range, with approval exemptions and booker cancellation.
-
-    Rules per matched hour, earliest failing hour first: PAST_DATE (dated
-    before the caller's day), ALREADY_APPROVED (the slot is approved and the
-    caller is not exempt; anyone who has ever made a valid declaration, or
-    whose quarantine ends on or after the meeting date, is exempt),
-    NOT_FUTURE (the caller booked the slot and it is dated today: a booking
-    cannot be cancelled on its day).  A request matching no attendance is a
-    ``noop``.  An accepted request removes the caller's rows; when the caller
-    booked the first matched hour, that slot is cancelled with all its
-    attendance (later hours stay booked).  Requests are judged against the
-    given tables, so two requests removing the same row both succeed.
-    """
-    req = _requests(tables, "leave")
-    hours = cut_lineage(_hours(req))
-    att = _touching(tables.attendance, hours, ["eid", *SLOT]).select("eid", *SLOT).distinct()
-    declared = _touching(tables.health_declarations, hours, ["eid"]).join(tables.employees.select("eid"), "eid", "left_semi").filter(
-        temp_in_range(F.col("temp"))
-    ).select("eid").distinct().withColumn("declared", F.lit(True))
-    own = (
-        _touching(tables.room_bookings.withColumnRenamed("booker_eid", "eid"), hours, ["eid", *SLOT])
-        .select("eid", *SLOT)
-        .distinct()
-        .withColumn("is_booker", F.lit(True))
-    )
-    matched = cut_lineage(
-        hours.join(att, ["eid", *SLOT])
-        .join(booked_slots(_touching(tables.room_bookings, hours, SLOT)), SLOT, "left")
-        .join(declared, "eid", "left")
-        .join(tables.employees.select("eid", "cc_end_date"), "eid", "left")
-        .join(own, ["eid", *SLOT], "left")
-    )
-    exempt = F.col("declared").isNotNull() | F.coalesce(F.col("cc_end_date") >= F.col("date"), F.lit(False))
-    rules = [
-        ("PAST_DATE", F.col("date") < F.col("today")),
-        ("ALREADY_APPROVED", F.coalesce(F.col("approved"), F.lit(False)) & ~exempt),
-        ("NOT_FUTURE", F.col("is_booker").isNotNull() & (F.col("date") <= F.col("today"))),
-    ]
-    reasons = _reason_of(matched, rules)
-    has_match = matched.select("request_id").distinct().withColumn("_m", F.lit(True))
-    base = _verdicts(req, req.select("request_id").join(reasons, "request_id", "left_anti"), reasons, hours)
-    verdicts = base.join(has_match, "request_id", "left").select(
-        "request_id",
-        F.when((F.col("status") == "accepted") & F.col("_m").isNull(), F.lit("noop")).otherwise(F.col("status")).alias("status"),
-        "reason",
-    )
-    ok = matched.join(verdicts.filter(F.col("status") == "accepted").select("request_id"), "request_id", "left_semi")
-    first_hour = ok.groupBy("request_id").agg(F.min("hour").alias("hour"))
-    cancelled = ok.join(first_hour, ["request_id", "hour"]).filter(F.col("is_booker").isNotNull()).select(*SLOT).distinct()
-    removed = ok.select("eid", *SLOT).distinct()
-    counts = ok.groupBy("request_id").agg(F.count("*").alias("removed_attendance"))
-    cancel_counts = (
-        ok.join(first_hour, ["request_id", "hour"]).filter(F.col("is_booker").isNotNull()).groupBy("request_id").agg(
-            F.count("*").alias("cancelled_slots")
-        )
-    )
-    verdicts = verdicts.join(counts, "request_id", "left").join(cancel_counts, "request_id", "left").select(
-        "request_id",
-        "status",
-        "reason",
-        F.coalesce(F.col("removed_attendance"), F.lit(0)).cast("bigint").alias("removed_attendance"),
-        F.coalesce(F.col("cancelled_slots"), F.lit(0)).cast("bigint").alias("cancelled_slots"),
-    )
-    rb = tables.room_bookings.join(cancelled, SLOT, "left_anti")
-    att2 = tables.attendance.join(removed, ["eid", *SLOT], "left_anti").join(cancelled, SLOT, "left_anti")
-    return verdicts, tables.replace(
-        room_bookings=rb.select(*tables.room_bookings.columns), attendance=att2.select(*tables.attendance.columns)
-    )
-
-
-# Order in which the request kinds are applied by ``process_room_requests``.
-ACTION_ORDER = ("book", "join", "leave", "approve", "unbook")
-
-
-VERDICT_SCHEMA = "request_id BIGINT, action STRING, status STRING, reason STRING"
-
-
-def process_room_requests(tables: Tables) -> tuple[DataFrame, Tables]:
-    """Decide all room requests, one kind after another, each on the tables the previous left.
-
-    Within a kind, requests are decided first come first served by id.
-    Across kinds the chain follows a meeting's life: book, join, leave,
-    approve, unbook.  A kind with no requests is skipped.  No step rewrites
-    the fact tables: each operator checkpoints the rows it adds and the keys
-    it removes, so the next step reads the original files plus those small
-    deltas.
-    """
-    steps = {
-        "book": book_room,
-        "join": join_meeting,
-        "leave": leave_meeting,
-        "approve": approve_meeting,
-        "unbook": unbook_room,
-    }
-    spark = tables.room_requests.sparkSession
-    # At most one row per known kind reaches the driver.
-    present = tables.room_requests.filter(F.col("action").isin(*ACTION_ORDER)).select("action").distinct()
-    kinds = {r.action for r in present.collect()}
-    verdicts = [spark.createDataFrame([], VERDICT_SCHEMA)]
-    for action in ACTION_ORDER:
-        if action not in kinds:
-            continue
-        v, after = steps[action](tables)
-        tables = after
-        verdicts.append(cut_lineage(v.select("request_id", F.lit(action).alias("action"), "status", "reason")))
-    return reduce(DataFrame.unionByName, verdicts), tables
-
-
 def request_outcome_summary(verdicts: DataFrame, room_requests: DataFrame) -> DataFrame:
     """Per action, request day (UTC) and reason: accepted, rejected and no-op counts."""
     day = room_requests.select("request_id", utc_date(F.col("requested_at")).alias("day"))

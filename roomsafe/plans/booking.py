@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsafe.operators import booking
+from roomsafe.operators import booking, replay
 from roomsafe.sources import load_tables
 
 
@@ -25,15 +25,20 @@ def unbook_room(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leave_meeting(spark: SparkSession, folder: str) -> DataFrame:
-    return booking.leave_meeting(load_tables(spark, folder))[0]
+    return replay.leave_meeting(load_tables(spark, folder))[0]
 
 
 def room_request_processing(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of every room request (the new tables are the operator's second output)."""
-    return booking.process_room_requests(load_tables(spark, folder))[0]
+    return replay.process_room_requests(load_tables(spark, folder))[0]
 
 
 def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    verdicts, _ = booking.process_room_requests(t)
+    verdicts, _ = replay.process_room_requests(t)
     return booking.request_outcome_summary(verdicts, t.room_requests)
+
+
+def room_request_replay_by_receipt(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts in order of receipt, and those that each kind of request would get without the others."""
+    return replay.order_effects(load_tables(spark, folder))

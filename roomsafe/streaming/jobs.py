@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomsafe.functions.capacity import latest_capacity
 from roomsafe.functions.health import is_fever, temp_in_range
-from roomsafe.operators import booking
+from roomsafe.operators import booking, replay
 from roomsafe.operators.slots import SLOT, approved_slots, slot_attendees
 from roomsafe.operators.tracing import window_dates
 from roomsafe.sources import load_tables, read_table
@@ -190,7 +190,7 @@ def stream_room_request_verdicts(spark: SparkSession, folder: str, root: str, ma
             room_bookings=latest_before("room_bookings", bookings_schema, batch_id, base.room_bookings),
             attendance=latest_before("attendance", "eid BIGINT, floor INT, room INT, date DATE, hour INT", batch_id, base.attendance),
         )
-        verdicts, new = booking.process_room_requests(tables)
+        verdicts, new = replay.process_room_requests(tables)
         new.room_bookings.write.mode("overwrite").parquet(f"{snap}/room_bookings/batch_id={batch_id}")
         new.attendance.write.mode("overwrite").parquet(f"{snap}/attendance/batch_id={batch_id}")
         verdicts.write.mode("overwrite").parquet(f"{verdict_sink}/batch_id={batch_id}")

@@ -217,52 +217,104 @@ def serial_unbook(w: World) -> dict:
     return out
 
 
-def serial_leave(w: World):
-    """Leave requests, each judged against the given tables.
+def serial_replay(w: World, kinds=("book", "join", "leave", "approve", "unbook")):
+    """All requests of ``kinds`` one by one, each on what the earlier ones left.
 
-    Returns the verdicts and the attendance and booking rows left afterwards.
+    Returns the verdicts and the attendance and (distinct) booking rows left afterwards.
     """
-    approved = {}
-    own = set()
+    bookings = collections.defaultdict(dict)  # slot -> booker -> approvers
+    seats = collections.defaultdict(set)
+    books, attends = collections.defaultdict(set), collections.defaultdict(set)
     for b in w.bookings:
-        k = (b.floor, b.room, b.date, b.hour)
-        approved[k] = approved.get(k, False) or b.approver_eid is not None
-        own.add((b.booker_eid, *k))
+        slot = (b.floor, b.room, b.date, b.hour)
+        bookings[slot].setdefault(b.booker_eid, set()).add(b.approver_eid)
+        books[(b.booker_eid, b.date, b.hour)].add(slot)
+    for eid, *slot in w.attendance:
+        seats[tuple(slot)].add(eid)
+        attends[(eid, *slot[2:])].add(tuple(slot))
     declared = {eid for (eid, _d) in w.fever}
+
+    def approved(slot):
+        return any(a is not None for row in bookings[slot].values() for a in row)
+
+    def unseat(slot, eid):
+        seats[slot].discard(eid)
+        attends[(eid, *slot[2:])].discard(slot)
+
+    def unbook(slot, eid):
+        del bookings[slot][eid]
+        books[(eid, *slot[2:])].discard(slot)
+        if not bookings[slot]:
+            for other in list(seats[slot]):
+                unseat(slot, other)
+
     out = {}
-    removed, cancelled = set(), set()
     for q in w.requests:
-        if q.action != "leave":
+        if q.action not in kinds:
             continue
-        today = q.requested_at.date()
         hours = hours_of(q.start_time, q.end_time)
         if not hours:
-            out[q.request_id] = ("rejected", "INVALID_VALUE", 0, 0)
-            continue
-        matched = [h for h in sorted(hours) if (q.eid, q.floor, q.room, q.date, h) in w.attendance]
-        if not matched:
-            out[q.request_id] = ("noop", None, 0, 0)
+            out[q.request_id] = ("rejected", "INVALID_VALUE")
             continue
-        e = w.emp.get(q.eid)
-        exempt = q.eid in declared or (e is not None and e.cc_end_date is not None and e.cc_end_date >= q.date)
-        slot = lambda h: (q.floor, q.room, q.date, h)
-        checks = [
-            ("PAST_DATE", lambda h: q.date < today),
-            ("ALREADY_APPROVED", lambda h: approved.get(slot(h), False) and not exempt),
-            ("NOT_FUTURE", lambda h: (q.eid, *slot(h)) in own and q.date <= today),
-        ]
-        reason = _decide(matched, checks)
+        today, e, roles = q.requested_at.date(), w.emp.get(q.eid), w.roles.get(q.eid, ())
+        cap = w.latest_cap.get((q.floor, q.room))
+        slots = [(q.floor, q.room, q.date, h) for h in hours]
+        me = lambda s: (q.eid, *s[2:])
+        fever, quarantined = w.fever.get((q.eid, today), False), w.quarantined(q.eid, today)
+        mine = [s for s in slots if q.eid in seats[s]]
+        if q.action == "book":
+            checks = [
+                ("FEVER", lambda s: fever), ("NOT_BOOKER", lambda s: e is None or "booker" not in roles), ("PAST_DATE", lambda s: q.date < today),
+                ("RESIGNED", lambda s: e.resigned_date is not None), ("QUARANTINED", lambda s: quarantined), ("SLOT_TAKEN", lambda s: bool(bookings[s])),
+                ("PERSON_BUSY", lambda s: bool(books[me(s)] - {s})), ("UNKNOWN_ROOM", lambda s: s[:2] not in w.rooms),
+                ("ROOM_FULL", lambda s: cap is not None and cap <= 0), ("PERSON_BUSY", lambda s: bool(attends[me(s)] - {s})),
+            ]
+        elif q.action == "join":
+            checks = [
+                ("FEVER", lambda s: fever), ("PAST_DATE", lambda s: q.date < today), ("ALREADY_APPROVED", approved),
+                ("RESIGNED", lambda s: e is None or e.resigned_date is not None), ("ROOM_FULL", lambda s: cap is not None and len(seats[s]) >= cap),
+                ("QUARANTINED", lambda s: quarantined), ("PERSON_BUSY", lambda s: bool(attends[me(s)])), ("UNKNOWN_SESSION", lambda s: not bookings[s]),
+            ]
+        elif q.action == "approve":
+            slots = [s for s in slots if bookings[s]]
+            did = w.rooms.get((q.floor, q.room))
+            checks = [
+                ("NOT_MANAGER", lambda s: "manager" not in roles), ("WRONG_DEPARTMENT", lambda s: did is None or e is None or e.did != did),
+                ("NOT_FUTURE", lambda s: q.date <= today), ("RESIGNED", lambda s: e.resigned_date is not None), ("ALREADY_APPROVED", approved),
+            ]
+        elif q.action == "unbook":
+            slots = [s for s in slots if q.eid in bookings[s]]
+            checks = [("NOT_FUTURE", lambda s: q.date <= today)]
+        if q.action == "leave":
+            exempt = q.eid in declared or (e is not None and e.cc_end_date is not None and e.cc_end_date >= q.date)
+            booked_first = q.eid in bookings[slots[0]]
+            reason = (
+                "PAST_DATE" if mine and q.date < today
+                else "ALREADY_APPROVED" if not exempt and any(map(approved, mine))
+                else "NOT_FUTURE" if booked_first and q.date <= today
+                else None
+            )
+        else:
+            reason = next((name for s in slots for name, fails in checks if fails(s)), None)
+        out[q.request_id] = ("rejected" if reason else "accepted", reason)
         if reason:
-            out[q.request_id] = ("rejected", reason, 0, 0)
             continue
-        for h in matched:
-            removed.add((q.eid, *slot(h)))
-        first = matched[0]
-        books_first = (q.eid, *slot(first)) in own
-        if books_first:
-            cancelled.add(slot(first))
-        out[q.request_id] = ("accepted", None, len(matched), 1 if books_first else 0)
-    attendance = {a for a in w.attendance if a not in removed and a[1:] not in cancelled}
-    bookings = sorted((b.floor, b.room, b.date, b.hour, b.booker_eid, b.approver_eid) for b in w.bookings
-                      if (b.floor, b.room, b.date, b.hour) not in cancelled)
-    return out, attendance, bookings
+        for s in slots:
+            if q.action == "book":
+                bookings[s][q.eid] = {None}
+                books[me(s)].add(s)
+            if q.action in ("book", "join"):
+                seats[s].add(q.eid)
+                attends[me(s)].add(s)
+            elif q.action == "approve":
+                bookings[s] = {booker: {q.eid} for booker in bookings[s]}
+            elif q.action == "unbook":
+                unbook(s, q.eid)
+            elif q.action == "leave":
+                unseat(s, q.eid)
+        if q.action == "leave" and booked_first:
+            for booker in list(bookings[slots[0]]):
+                unbook(slots[0], booker)
+    attendance = {(eid, *s) for s, people in seats.items() for eid in people}
+    left = {(*s, booker, approver) for s, rows in bookings.items() for booker, approvers in rows.items() for approver in approvers}
+    return out, attendance, left

@@ -1,8 +1,8 @@
 import pytest
 
-from roomsafe.operators import booking
+from roomsafe.operators import booking, replay
 from roomsafe.sources import load_tables
-from tests.serial_rooms import World, serial_approve, serial_book, serial_join, serial_leave, serial_unbook
+from tests.serial_rooms import World, serial_approve, serial_book, serial_join, serial_replay, serial_unbook
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
@@ -35,40 +35,45 @@ def test_unbook_room_equals_serial(world):
     assert got == serial_unbook(w)
 
 
+def left(new):
+    return (
+        {(r.eid, r.floor, r.room, r.date, r.hour) for r in new.attendance.collect()},
+        {(r.floor, r.room, r.date, r.hour, r.booker_eid, r.approver_eid) for r in new.room_bookings.collect()},
+    )
+
+
 def test_leave_meeting_equals_serial(world):
     t, w = world
-    verdicts, new = booking.leave_meeting(t)
-    got = {r.request_id: (r.status, r.reason, r.removed_attendance, r.cancelled_slots) for r in verdicts.collect()}
-    want, attendance, bookings = serial_leave(w)
-    assert got == want
-    assert {(r.eid, r.floor, r.room, r.date, r.hour) for r in new.attendance.collect()} == attendance
-    assert sorted((r.floor, r.room, r.date, r.hour, r.booker_eid, r.approver_eid) for r in new.room_bookings.collect()) == bookings
+    verdicts, new = replay.leave_meeting(t)
+    rows = verdicts.collect()
+    want, attendance, bookings = serial_replay(w, ("leave",))
+    assert {r.request_id: (r.status, r.reason) for r in rows} == want
+    assert left(new) == (attendance, bookings)
+    # No seat is removed by two requests.
+    assert sum(r.removed_attendance for r in rows) == len(w.attendance) - len(attendance)
 
 
-def test_leave_meeting_removes_only_accepted_rows(world):
-    t, _ = world
-    verdicts, new = booking.leave_meeting(t)
-    v = {r.request_id: r for r in verdicts.collect()}
-    assert {r.status for r in v.values()} <= {"accepted", "rejected", "noop"}
-    assert all((r.status == "rejected") == (r.reason is not None) for r in v.values())
-    assert all(r.removed_attendance == 0 for r in v.values() if r.status != "accepted")
-    assert new.attendance.count() <= t.attendance.count()
-    assert new.attendance.subtract(t.attendance).count() == 0
+def test_processing_equals_serial(world):
+    t, w = world
+    verdicts, new = replay.process_room_requests(t)
+    want, attendance, bookings = serial_replay(w)
+    rows = verdicts.collect()
+    assert len(rows) == len(want)
+    assert {r.request_id: (r.status, r.reason) for r in rows} == want
+    assert left(new) == (attendance, bookings)
 
 
-def test_processing_covers_every_request_once(world):
-    t, _ = world
-    verdicts, new = booking.process_room_requests(t)
-    assert verdicts.count() == t.room_requests.count()
-    assert verdicts.select("request_id").distinct().count() == t.room_requests.count()
-    # Accepted bookings never create double bookings of a slot that was free.
-    fresh = new.room_bookings.subtract(t.room_bookings)
-    assert fresh.groupBy("floor", "room", "date", "hour").count().filter("count > 1").count() == 0
+def test_order_effects_equal_serial(world):
+    t, w = world
+    together = serial_replay(w)[0]
+    alone = {k: v for kind in replay.RULES for k, v in serial_replay(w, (kind,))[0].items()}
+    got = {r.request_id: (r.status, r.reason, r.status_alone) for r in replay.order_effects(t).collect()}
+    assert got == {k: (*v, alone[k][0]) for k, v in together.items()}
 
 
 def test_outcome_summary_adds_up_to_the_verdicts(world):
     t, _ = world
-    verdicts, _ = booking.process_room_requests(t)
+    verdicts, _ = replay.process_room_requests(t)
     summary = booking.request_outcome_summary(verdicts, t.room_requests)
     per_kind = {}
     for r in summary.collect():
@@ -77,5 +82,5 @@ def test_outcome_summary_adds_up_to_the_verdicts(world):
     for r in verdicts.collect():
         want[(r.action, r.status)] = want.get((r.action, r.status), 0) + 1
     assert per_kind == want
-    known = t.room_requests.filter(t.room_requests.action.isin(*booking.ACTION_ORDER)).count()
+    known = t.room_requests.filter(t.room_requests.action.isin(*replay.RULES)).count()
     assert sum(per_kind.values()) == known

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from roomsafe.operators import booking
+from roomsafe.operators import replay
 from roomsafe.plans import streams as plans
 from roomsafe.sources import load_tables, read_table
 from roomsafe.streaming import jobs
@@ -82,7 +82,7 @@ def _verdict_rows(df):
 
 def test_room_request_stream_single_batch_equals_batch_chain(spark, sf0001):
     got = plans.stream_room_request_verdicts(spark, sf0001)
-    want, _ = booking.process_room_requests(load_tables(spark, sf0001))
+    want, _ = replay.process_room_requests(load_tables(spark, sf0001))
     assert _verdict_rows(got) == _verdict_rows(want)
 
 
@@ -108,6 +108,6 @@ def test_room_request_stream_carries_state_across_batches(spark, sf0001):
     tables = load_tables(spark, sf0001)
     want = {}
     for part in parts:
-        verdicts, tables = booking.process_room_requests(tables.replace(room_requests=part))
+        verdicts, tables = replay.process_room_requests(tables.replace(room_requests=part))
         want.update(_verdict_rows(verdicts))
     assert _verdict_rows(got) == want
