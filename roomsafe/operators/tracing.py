@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsafe.functions.health import fever_declarations, health_rows
+from roomsafe.functions.timecols import utc_date
 from roomsafe.operators.slots import SLOT, approved_slots
 from roomsafe.sources import Tables
 
@@ -103,6 +104,72 @@ def exposure_by_room(tables: Tables) -> DataFrame:
     return cases.join(slots, ["floor", "room"]).select("floor", "room", "fever_cases", "exposed_slots")
 
 
+def _exposed_rooms(tables: Tables) -> DataFrame:
+    """(request_id, eid, trace_date, today, floor, room, date): the room-days through which each fever declaration reaches people.
+
+    ``today`` is the UTC day on which the declaration was sent.
+    """
+    decl = fever_declarations(tables.health_declarations, tables.employees).select(
+        "request_id", "eid", F.col("date").alias("trace_date"), utc_date(F.col("declared_at")).alias("today")
+    )
+    return (
+        sites_of(decl, tables, ["request_id", "today"])
+        .select("request_id", "eid", "trace_date", "today", "floor", "room")
+        .distinct()
+        .select("*", F.explode(window_dates(F.col("trace_date"))).alias("date"))
+    )
+
+
+def _attended_rooms(tables: Tables) -> DataFrame:
+    return tables.attendance.select(F.col("eid").alias("cc_eid"), "floor", "room", "date")
+
+
+def reached_people(tables: Tables) -> DataFrame:
+    """(eid, trace_date, today): everyone reached by a fever declaration of each date, with the earliest day one was sent.
+
+    Of the declarations of one date that reach a room-day, the first ones
+    sent by two different people are enough: one of them is always by
+    somebody else than a given attendee, and none was sent earlier.
+    """
+    room_day = ["floor", "room", "date", "trace_date"]
+    senders = _exposed_rooms(tables).groupBy(*room_day, "eid").agg(F.min("today").alias("today"))
+    first = Window.partitionBy(*room_day).orderBy("today", "eid")
+    two = senders.withColumn("rank", F.row_number().over(first)).filter("rank <= 2")
+    hits = two.join(_attended_rooms(tables), ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
+    return hits.groupBy(F.col("cc_eid").alias("eid"), "trace_date").agg(F.min("today").alias("today"))
+
+
+def quarantine_periods(tables: Tables) -> DataFrame:
+    """Every person's quarantines from all fever declarations; periods that overlap or touch are one.
+
+    ``declarations`` counts the declarations behind a period.  A person's
+    periods are told apart by a window over the dates that reach them, of
+    which there is at most one a day.
+    """
+    reached = (
+        _exposed_rooms(tables)
+        .join(_attended_rooms(tables), ["floor", "room", "date"])
+        .filter(F.col("cc_eid") != F.col("eid"))
+        .select(F.col("cc_eid").alias("eid"), "trace_date", "request_id")
+        .distinct()
+        .groupBy("eid", "trace_date")
+        .agg(F.count("*").alias("declarations"))
+    )
+    in_order = Window.partitionBy("eid").orderBy("trace_date")
+    gap = F.date_diff("trace_date", F.lag("trace_date").over(in_order)) > QUARANTINE_DAYS + 1
+    return (
+        reached.withColumn("starts", F.coalesce(gap, F.lit(False)).cast("int"))
+        .withColumn("period", F.sum("starts").over(in_order))
+        .groupBy("eid", "period")
+        .agg(
+            F.min("trace_date").alias("start_date"),
+            F.date_add(F.max("trace_date"), QUARANTINE_DAYS).alias("end_date"),
+            F.sum("declarations").alias("declarations"),
+        )
+        .select("eid", "start_date", "end_date", (F.date_diff("end_date", "start_date") + 1).alias("days"), "declarations")
+    )
+
+
 def quarantine_contacts(tables: Tables) -> DataFrame:
     """New quarantine end dates from every fever declaration, matched on room.
 
@@ -113,22 +180,12 @@ def quarantine_contacts(tables: Tables) -> DataFrame:
     latest declarations from different people: the latest one from somebody
     else than a given attendee is always among them.
     """
-    decl = fever_declarations(tables.health_declarations, tables.employees).select(
-        "request_id", "eid", F.col("date").alias("trace_date")
-    )
-    sites = sites_of(decl, tables, ["request_id"])
-    reach = (
-        sites.select("request_id", "eid", "trace_date", "floor", "room")
-        .distinct()
-        .select("*", F.explode(window_dates(F.col("trace_date"))).alias("date"))
-    )
-    per_person = reach.groupBy("floor", "room", "date", "eid").agg(
+    per_person = _exposed_rooms(tables).groupBy("floor", "room", "date", "eid").agg(
         F.max_by("trace_date", "request_id").alias("trace_date"), F.max("request_id").alias("request_id")
     )
     w = Window.partitionBy("floor", "room", "date").orderBy(F.col("request_id").desc())
     top2 = per_person.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= 2).drop("rk")
-    att = tables.attendance.select(F.col("eid").alias("cc_eid"), "floor", "room", "date")
-    hits = top2.join(att, ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
+    hits = top2.join(_attended_rooms(tables), ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
     return hits.groupBy("cc_eid").agg(
         F.max_by(F.date_add("trace_date", QUARANTINE_DAYS), "request_id").alias("cc_end_date"),
         F.max("request_id").alias("request_id"),

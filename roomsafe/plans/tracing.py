@@ -89,6 +89,30 @@ SELECT cc AS eid, arg_max(t + 7, request_id) AS cc_end_date, max(request_id) AS
 """
 
 
+def quarantine_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.quarantine_periods(load_tables(spark, folder))
+
+
+# Everyone each fever declaration reaches: its date d, and the UTC day it was sent.
+REACHED_PEOPLE_SQL = f"""
+WITH d AS (SELECT request_id, eid, date AS d, CAST(timezone('UTC', declared_at) AS DATE) AS today FROM ({FEVER_DECLARATIONS_SQL})),
+s AS (SELECT DISTINCT d.*, a.floor, a.room FROM d
+      JOIN attendance a ON a.eid = d.eid AND a.date >= d.d - 3 AND a.date < d.d
+      JOIN room_bookings b ON b.floor = a.floor AND b.room = a.room AND b.date = a.date AND b.hour = a.hour AND b.approver_eid IS NOT NULL
+      JOIN meeting_rooms m ON m.floor = a.floor AND m.room = a.room)
+SELECT DISTINCT a.eid, s.d, s.request_id, s.today FROM s
+JOIN attendance a ON a.floor = s.floor AND a.room = s.room AND a.date >= s.d - 3 AND a.date < s.d AND a.eid <> s.eid
+"""
+
+QUARANTINE_PERIODS_SQL = f"""
+WITH c AS (SELECT eid, d, count(DISTINCT request_id) AS n FROM ({REACHED_PEOPLE_SQL}) GROUP BY eid, d),
+f AS (SELECT *, lag(d) OVER (PARTITION BY eid ORDER BY d) AS earlier FROM c),
+p AS (SELECT *, count(CASE WHEN earlier IS NULL OR d > earlier + 8 THEN 1 END) OVER (PARTITION BY eid ORDER BY d) AS period FROM f)
+SELECT eid, min(d) AS start_date, max(d) + 7 AS end_date, CAST(max(d) - min(d) + 8 AS INTEGER) AS days, CAST(sum(n) AS BIGINT) AS declarations
+FROM p GROUP BY eid, period
+"""
+
+
 def quarantine_purge(spark: SparkSession, folder: str) -> DataFrame:
     return purges.quarantine_purge(load_tables(spark, folder), dt.date(2024, 6, 30))
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsafe.functions.capacity import latest_capacity
-from roomsafe.functions.health import is_fever, temp_in_range
-from roomsafe.operators import booking, replay
-from roomsafe.operators.slots import SLOT, approved_slots, slot_attendees
-from roomsafe.operators.tracing import window_dates
+from roomsafe.functions.health import fever_declarations, is_fever, temp_in_range
+from roomsafe.operators import booking, purges, replay
+from roomsafe.operators.slots import SLOT, expand_slots
+from roomsafe.operators.tracing import sites_of, window_dates
+from roomsafe.session import cut_lineage
 from roomsafe.sources import load_tables, read_table
-from roomsafe.streaming.runner import latest_per_key, read_sink, run_available, table_stream
+from roomsafe.streaming.runner import latest_per_key, read_sink, run_available, run_lowest, table_stream
 
 HEALTH_SCHEMA = "eid BIGINT, date DATE, temp DECIMAL(9,6), request_id BIGINT"
 
@@ -50,60 +48,43 @@ def stream_health_upsert(spark: SparkSession, folder: str, root: str, max_files:
 def stream_fever_contacts(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
     """Contact alerts as fever declarations arrive, traced against static attendance and bookings.
 
-    Every step before the final aggregate is a stream-static join; the
-    aggregate keeps, per alert, the lowest request id that raised it, so a
-    repeated or later declaration never emits the alert twice.
+    Each alert is written by the first micro-batch that raises it, and again
+    only if a declaration with a lower request id arrives later.
     """
     t = load_tables(spark, folder)
-    known = t.employees.select("eid").distinct()
-    att = t.attendance.select("eid", *SLOT).distinct()
-    approved = approved_slots(t.room_bookings).join(t.meeting_rooms.select("floor", "room").distinct(), ["floor", "room"], "left_semi")
-    fevers = (
-        table_stream(spark, folder, "health_declarations", max_files)
-        .filter(temp_in_range(F.col("temp")) & is_fever(F.col("temp")))
-        .join(known, "eid", "left_semi")
-        .select("request_id", "eid", F.col("date").alias("trace_date"))
-    )
-    days = fevers.select("*", F.explode(window_dates(F.col("trace_date"))).alias("date"))
-    sites = days.join(att, ["eid", "date"]).join(approved, SLOT, "left_semi")
-    probes = sites.select("request_id", "eid", "trace_date", "floor", "room", "hour", F.explode(window_dates(F.col("trace_date"))).alias("date"))
-    contacts = (
-        probes.join(att.withColumnRenamed("eid", "cc_eid"), SLOT)
-        .filter(F.col("cc_eid") != F.col("eid"))
-        .groupBy(F.col("eid").alias("index_eid"), "trace_date", "cc_eid")
-        .agg(F.min("request_id").alias("first_request_id"))
-    )
-    sink = run_available(contacts, root, "alerts", "update")
-    return latest_per_key(
-        read_sink(spark, sink, "index_eid BIGINT, trace_date DATE, cc_eid BIGINT, first_request_id BIGINT"),
-        ["index_eid", "trace_date", "cc_eid"],
-    )
+    att = t.attendance.select(F.col("eid").alias("cc_eid"), *SLOT)
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        fevers = fever_declarations(batch, t.employees).select("request_id", "eid", F.col("date").alias("trace_date"))
+        rooms = sites_of(fevers, t, ["request_id"]).select("request_id", "eid", "trace_date", "floor", "room", "hour").distinct()
+        return (
+            rooms.select("*", F.explode(window_dates(F.col("trace_date"))).alias("date"))
+            .join(att, SLOT)
+            .filter(F.col("cc_eid") != F.col("eid"))
+            .groupBy(F.col("eid").alias("index_eid"), "trace_date", "cc_eid")
+            .agg(F.min("request_id").alias("first_request_id"))
+        )
+
+    declarations = table_stream(spark, folder, "health_declarations", max_files)
+    return run_lowest(declarations, root, "alerts", "index_eid BIGINT, trace_date DATE, cc_eid BIGINT, first_request_id BIGINT", alerts)
 
 
 def stream_capacity_evictions(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Slots cancelled as capacity changes arrive, against static bookings and attendance."""
+    """Slots cancelled as capacity changes arrive, against static bookings and attendance.
+
+    Each slot is written once, and again only if a change with an earlier
+    date arrives later.  A micro-batch reads the rooms that it changes.
+    """
     t = load_tables(spark, folder)
-    occ = (
-        t.room_bookings.select(*SLOT)
-        .distinct()
-        .join(slot_attendees(t.attendance), SLOT, "left")
-        .withColumn("attendees", F.coalesce(F.col("attendees"), F.lit(0)).cast("bigint"))
-    )
-    changes = (
-        table_stream(spark, folder, "capacity_updates", max_files)
-        .filter(F.col("new_cap").isNotNull())
-        .select("floor", "room", F.col("date").alias("change_date"), "new_cap")
-    )
-    evicted = (
-        changes.join(occ, ["floor", "room"])
-        .filter((F.col("date") >= F.col("change_date")) & (F.col("attendees") > F.col("new_cap")))
-        .groupBy(*SLOT, "attendees")
-        .agg(F.min("change_date").alias("first_change_date"))
-    )
-    sink = run_available(evicted, root, "evictions", "update")
-    return latest_per_key(
-        read_sink(spark, sink, "floor INT, room INT, date DATE, hour INT, attendees BIGINT, first_change_date DATE"), SLOT
-    ).select(*SLOT, "attendees", "first_change_date")
+
+    def evicted(batch: DataFrame) -> DataFrame:
+        rooms = batch.select("floor", "room").distinct()
+        touched = {name: getattr(t, name).join(rooms, ["floor", "room"], "left_semi") for name in ("room_bookings", "attendance")}
+        return purges.capacity_evictions(t.replace(capacity_updates=batch, **touched))
+
+    changes = table_stream(spark, folder, "capacity_updates", max_files)
+    schema = "floor INT, room INT, date DATE, hour INT, attendees BIGINT, first_change_date DATE"
+    return run_lowest(changes, root, "evictions", schema, evicted)
 
 
 def stream_declarations_per_hour(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
@@ -130,6 +111,10 @@ def stream_declarations_per_hour(spark: SparkSession, folder: str, root: str, ma
     )
 
 
+def _accepted_hours(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return expand_slots(requests).join(verdicts.filter("status = 'accepted'"), "request_id", "left_semi")
+
+
 def stream_join_admission(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
     """Admit join requests micro-batch by micro-batch, remembering seats across batches.
 
@@ -150,8 +135,8 @@ def stream_join_admission(spark: SparkSession, folder: str, root: str, max_files
             room_requests=batch,
             attendance=base.attendance.unionByName(earlier.select(*base.attendance.columns)),
         )
-        verdicts, new = booking.join_meeting(tables)
-        granted = new.attendance.subtract(tables.attendance)
+        verdicts = cut_lineage(booking.join_meeting(tables)[0])
+        granted = _accepted_hours(batch, verdicts).select("eid", *SLOT)
         granted.write.mode("overwrite").parquet(f"{seats_sink}/batch_id={batch_id}")
         verdicts.write.mode("overwrite").parquet(f"{verdict_sink}/batch_id={batch_id}")
 
@@ -170,29 +155,31 @@ def stream_join_admission(spark: SparkSession, folder: str, root: str, max_files
 def stream_room_request_verdicts(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
     """Decide all room requests per micro-batch and keep bookings and attendance current.
 
-    After each batch the resulting booking and attendance tables are written
-    as that batch's snapshot; the next batch starts from the latest snapshot
-    of an earlier batch, so replays are idempotent.
+    A batch writes the slots that its accepted requests cover, with all
+    their bookings and attendance afterwards.  The next batch takes each such
+    slot from the latest batch before it, and all others from the given
+    tables, so replays are idempotent.
     """
     base = load_tables(spark, folder)
-    snap = f"{root}/snapshots"
     verdict_sink = f"{root}/verdicts"
-    bookings_schema = "floor INT, room INT, date DATE, hour INT, booker_eid BIGINT, approver_eid BIGINT"
-
-    def latest_before(name: str, schema: str, batch_id: int, fallback: DataFrame) -> DataFrame:
-        rows = read_sink(spark, f"{snap}/{name}", schema).filter(F.col("batch_id") < batch_id)
-        last = rows.agg(F.max("batch_id")).collect()[0][0]
-        return fallback if last is None else rows.filter(F.col("batch_id") == last).drop("batch_id")
+    facts = {
+        "room_bookings": "floor INT, room INT, date DATE, hour INT, booker_eid BIGINT, approver_eid BIGINT",
+        "attendance": "eid BIGINT, floor INT, room INT, date DATE, hour INT",
+    }
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        tables = base.replace(
-            room_requests=batch,
-            room_bookings=latest_before("room_bookings", bookings_schema, batch_id, base.room_bookings),
-            attendance=latest_before("attendance", "eid BIGINT, floor INT, room INT, date DATE, hour INT", batch_id, base.attendance),
-        )
-        verdicts, new = replay.process_room_requests(tables)
-        new.room_bookings.write.mode("overwrite").parquet(f"{snap}/room_bookings/batch_id={batch_id}")
-        new.attendance.write.mode("overwrite").parquet(f"{snap}/attendance/batch_id={batch_id}")
+        changed = read_sink(spark, f"{root}/slots", "floor INT, room INT, date DATE, hour INT").filter(F.col("batch_id") < batch_id)
+        changed = changed.groupBy(*SLOT).agg(F.max("batch_id").alias("batch_id"))
+        current = {}
+        for name, schema in facts.items():
+            given = getattr(base, name)
+            kept = read_sink(spark, f"{root}/{name}", schema).join(changed, [*SLOT, "batch_id"], "left_semi")
+            current[name] = given.join(changed, SLOT, "left_anti").select(*given.columns).unionByName(kept.select(*given.columns))
+        verdicts, new = replay.process_room_requests(base.replace(room_requests=batch, **current))
+        slots = cut_lineage(_accepted_hours(batch, verdicts).select(*SLOT).distinct())
+        for name in facts:
+            getattr(new, name).join(slots, SLOT, "left_semi").write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        slots.write.mode("overwrite").parquet(f"{root}/slots/batch_id={batch_id}")
         verdicts.write.mode("overwrite").parquet(f"{verdict_sink}/batch_id={batch_id}")
 
     query = (

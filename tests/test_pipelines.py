@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsafe.functions.timecols import utc_date
-from roomsafe.operators import analytics, forecast, pipelines, purges, tracing
+from roomsafe.operators import analytics, forecast, masterdata, pipelines, purges, tracing
 from roomsafe.operators.slots import expand_slots
+from roomsafe.plans.tracing import REACHED_PEOPLE_SQL
 from roomsafe.sources import load_tables
+from tests.compare import assert_same, duck
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +29,34 @@ def test_fever_response_leaves_no_orphan_attendance(tables):
     assert got.filter("cc_end_date <> want").count() == 0
 
 
+def test_fever_response_covers_every_declaration(tables, sf0001):
+    effects, _ = pipelines.fever_response(tables)
+    got = effects.filter("cause = 'quarantine'").select("kind", "eid", "floor", "room", "date", "hour", "blocked")
+    assert_same(got, duck(sf0001), f"""
+        WITH c AS ({REACHED_PEOPLE_SQL})
+        SELECT 'booking' AS kind, c.eid, b.floor, b.room, b.date, b.hour, min(b.date <= c.today) AS blocked
+        FROM c JOIN room_bookings b ON b.booker_eid = c.eid AND b.date BETWEEN c.d AND c.d + 7 GROUP BY ALL
+        UNION ALL
+        SELECT 'attendance', c.eid, a.floor, a.room, a.date, a.hour, min(a.date < c.today)
+        FROM c JOIN attendance a ON a.eid = c.eid AND a.date BETWEEN c.d AND c.d + 7 GROUP BY ALL""")
+
+
+def test_only_named_people_lose_rows_when_someone_resigns(tables):
+    _, new = masterdata.remove_employee(tables)
+    named = tables.admin_requests.filter("action = 'remove_employee' AND effective_date IS NOT NULL").select("eid")
+    booked = new.room_bookings.select("floor", "room", "date", "hour")
+    lost = tables.attendance.subtract(new.attendance).join(booked, ["floor", "room", "date", "hour"], "left_semi")
+    assert lost.join(named, "eid", "left_anti").count() == 0
+    assert lost.count() > 0
+
+
 def test_admin_processing_decides_every_request(tables):
     verdicts, new = pipelines.process_admin_requests(tables)
     assert verdicts.count() == tables.admin_requests.count()
     assert verdicts.filter("status NOT IN ('accepted', 'rejected', 'noop')").count() == 0
-    # Resigned people have no bookings after their last day left.
-    left = new.employees.filter("resigned_date IS NOT NULL").select("eid", "resigned_date")
+    # People who were given a last day have no bookings after it left.
+    named = tables.admin_requests.filter("action = 'remove_employee'").select("eid")
+    left = new.employees.filter("resigned_date IS NOT NULL").join(named, "eid", "left_semi").select("eid", "resigned_date")
     late = new.room_bookings.join(left, new.room_bookings.booker_eid == left.eid).filter("date > resigned_date")
     assert late.count() == 0
 

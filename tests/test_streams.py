@@ -4,11 +4,11 @@ import tempfile
 
 import pytest
 
-from roomsafe.operators import replay
+from roomsafe.operators import booking, replay
 from roomsafe.plans import streams as plans
 from roomsafe.sources import load_tables, read_table
 from roomsafe.streaming import jobs
-from roomsafe.streaming.runner import fresh_root
+from roomsafe.streaming.runner import fresh_root, read_sink
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -51,6 +51,25 @@ def test_health_stream_resumes_and_ignores_batch_split(spark, odd):
     del second
 
 
+@pytest.mark.parametrize("job,table,sink,sql", [
+    (jobs.stream_fever_contacts, "health_declarations", "alerts", plans.STREAM_FEVER_CONTACTS_SQL),
+    (jobs.stream_capacity_evictions, "capacity_updates", "evictions", plans.STREAM_CAPACITY_EVICTIONS_SQL),
+], ids=["alerts", "evictions"])
+def test_findings_are_written_once_and_survive_a_stop(spark, sf0001, job, table, sink, sql):
+    folder, root = tempfile.mkdtemp(), fresh_root(spark, "test-once")
+    for name in ("employees", "meeting_rooms", "room_bookings", "attendance", "health_declarations", "capacity_updates",
+                 "departments", "role_members", "room_requests", "admin_requests"):
+        read_table(spark, sf0001, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    job(spark, folder, root)
+    # The same rows arrive again after a stop; the job resumes and has nothing new to report.
+    read_table(spark, sf0001, table).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    result = job(spark, folder, root)
+    written = read_sink(spark, f"{root}/{sink}", "")
+    assert written.select("batch_id").distinct().count() == 1
+    assert written.count() == result.count() > 0
+    assert_same(result, duck(sf0001), sql)
+
+
 def test_declarations_per_hour_many_batches(spark, odd):
     folder = tempfile.mkdtemp()
     _split_copy(spark, odd, folder, "health_declarations", 5)

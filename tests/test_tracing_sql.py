@@ -9,6 +9,7 @@ CASES = [
     (plans.contact_tracing_by_session, plans.CONTACT_TRACING_BY_SESSION_SQL),
     (plans.exposure_by_room, plans.EXPOSURE_BY_ROOM_SQL),
     (plans.quarantine_contacts, plans.QUARANTINE_CONTACTS_SQL),
+    (plans.quarantine_periods, plans.QUARANTINE_PERIODS_SQL),
     (plans.quarantine_purge, plans.QUARANTINE_PURGE_SQL),
     (plans.fever_purge, plans.FEVER_PURGE_SQL),
     (plans.resignation_purge, plans.RESIGNATION_PURGE_SQL),
