@@ -1,4 +1,4 @@
-"""Room requests: book, join, approve, unbook and leave, decided for whole request tables.
+"""Room requests of one kind alone: book, join, approve and unbook, decided for whole request tables.
 
 Each operator keeps its own action from ``room_requests``, expands every
 request to the hours it covers, checks the rules that depend only on the

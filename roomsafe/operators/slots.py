@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsafe.functions.capacity import capacity_on_days
@@ -68,3 +68,29 @@ def session_occupancy(room_bookings: DataFrame, attendance: DataFrame, capacity_
         )
         .withColumn("over_capacity", F.col("capacity").isNotNull() & (F.col("attendees") > F.col("capacity")))
     )
+
+
+def meeting_calendar(room_bookings: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Whole meetings: longest runs of hours that one person holds booked in one room on one day.
+
+    ``approved_hours`` counts the hours whose slot is approved,
+    ``attendees`` the people in at least one hour, ``attendee_hours`` their
+    hours together.
+    """
+    held = [*ROOM, "date", "booker_eid"]
+    # Hours in a row keep the same distance from their position in the day.
+    run = F.col("hour") - F.row_number().over(Window.partitionBy(*held).orderBy("hour"))
+    hours = room_bookings.select(*held, "hour").distinct().withColumn("run", run)
+    return (
+        hours.join(booked_slots(room_bookings), SLOT, "left")
+        .join(attendance.select("eid", *SLOT).distinct(), SLOT, "left")
+        .groupBy(*held, "run")
+        .agg(
+            F.min("hour").alias("start_hour"),
+            (F.max("hour") + 1).alias("end_hour"),
+            F.count_distinct(F.when(F.col("approved"), F.col("hour"))).alias("approved_hours"),
+            F.count_distinct("eid").alias("attendees"),
+            F.count("eid").alias("attendee_hours"),
+        )
+        .drop("run")
+    )

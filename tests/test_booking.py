@@ -1,7 +1,10 @@
 import pytest
 
 from roomsafe.operators import booking, replay
+from roomsafe.operators.slots import meeting_calendar
+from roomsafe.plans.booking import WHOLE_MEETINGS_SQL
 from roomsafe.sources import load_tables
+from tests.compare import assert_same, duck
 from tests.serial_rooms import World, serial_approve, serial_book, serial_join, serial_replay, serial_unbook
 
 
@@ -84,3 +87,10 @@ def test_outcome_summary_adds_up_to_the_verdicts(world):
     assert per_kind == want
     known = t.room_requests.filter(t.room_requests.action.isin(*replay.RULES)).count()
     assert sum(per_kind.values()) == known
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_meetings_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    t = load_tables(spark, folder)
+    assert_same(meeting_calendar(t.room_bookings, t.attendance), duck(folder), WHOLE_MEETINGS_SQL)
