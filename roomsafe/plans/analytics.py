@@ -10,7 +10,8 @@ from roomsafe.functions.capacity import CAPACITY_HISTORY_SQL
 from roomsafe.functions.health import HEALTH_ROWS_SQL
 from roomsafe.operators import analytics
 from roomsafe.plans.reports import EXPAND_SLOTS_SQL, _clock_sql
-from roomsafe.sources import load_tables
+from roomsafe.session import fresh_root
+from roomsafe.sources import load_tables, write_tables
 
 # Booked slots with approval and distinct attendees, in SQL.
 BOOKED_SLOTS_SQL = """
@@ -242,8 +243,11 @@ FROM v GROUP BY eid, date HAVING count(*) >= 2
 """
 
 
-def validate_room_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.validate_room_requests(load_tables(spark, folder))
+def validate_room_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The requests that cannot be decided, saved as a quarantine table."""
+    out = out or fresh_root(spark, "validate_room_requests")
+    write_tables({"rejected_requests": analytics.validate_room_requests(load_tables(spark, folder))}, out)
+    return spark.read.parquet(f"{out}/rejected_requests.parquet")
 
 
 VALIDATE_ROOM_REQUESTS_SQL = f"""

@@ -6,32 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsafe.operators import booking, replay
 from roomsafe.operators.slots import meeting_calendar as whole_meetings
+from roomsafe.plans.saving import run_and_save
 from roomsafe.sources import load_tables
 
 
-def book_room(spark: SparkSession, folder: str) -> DataFrame:
-    return booking.book_room(load_tables(spark, folder))[0]
+def book_room(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "book_room", booking.book_room, out)
 
 
-def join_meeting(spark: SparkSession, folder: str) -> DataFrame:
-    return booking.join_meeting(load_tables(spark, folder))[0]
+def join_meeting(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "join_meeting", booking.join_meeting, out)
 
 
-def approve_meeting(spark: SparkSession, folder: str) -> DataFrame:
-    return booking.approve_meeting(load_tables(spark, folder))[0]
+def approve_meeting(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "approve_meeting", booking.approve_meeting, out)
 
 
-def unbook_room(spark: SparkSession, folder: str) -> DataFrame:
-    return booking.unbook_room(load_tables(spark, folder))[0]
+def unbook_room(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "unbook_room", booking.unbook_room, out)
 
 
-def leave_meeting(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.leave_meeting(load_tables(spark, folder))[0]
+def leave_meeting(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "leave_meeting", replay.leave_meeting, out)
 
 
-def room_request_processing(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts of every room request (the new tables are the operator's second output)."""
-    return replay.process_room_requests(load_tables(spark, folder))[0]
+def room_request_processing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Verdicts of every room request; the changed tables are saved."""
+    return run_and_save(spark, folder, "room_request_processing", replay.process_room_requests, out)
 
 
 def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsafe.operators import masterdata
-from roomsafe.sources import load_tables
+from roomsafe.plans.saving import run_and_save
 
 
-def add_department(spark: SparkSession, folder: str) -> DataFrame:
-    return masterdata.add_department(load_tables(spark, folder))[0]
+def add_department(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "add_department", masterdata.add_department, out)
 
 
 ADD_DEPARTMENT_SQL = """
@@ -24,8 +24,8 @@ SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END
 """
 
 
-def remove_department(spark: SparkSession, folder: str) -> DataFrame:
-    return masterdata.remove_department(load_tables(spark, folder))[0]
+def remove_department(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "remove_department", masterdata.remove_department, out)
 
 
 REMOVE_DEPARTMENT_SQL = """
@@ -44,8 +44,8 @@ FROM b LEFT JOIN f USING (did)
 """
 
 
-def add_room(spark: SparkSession, folder: str) -> DataFrame:
-    return masterdata.add_room(load_tables(spark, folder))[0]
+def add_room(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "add_room", masterdata.add_room, out)
 
 
 ADD_ROOM_SQL = """
@@ -65,12 +65,12 @@ SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END
 """
 
 
-def add_employee(spark: SparkSession, folder: str) -> DataFrame:
-    return masterdata.add_employee(load_tables(spark, folder))[0]
+def add_employee(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "add_employee", masterdata.add_employee, out)
 
 
-def remove_employee(spark: SparkSession, folder: str) -> DataFrame:
-    return masterdata.remove_employee(load_tables(spark, folder))[0]
+def remove_employee(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "remove_employee", masterdata.remove_employee, out)
 
 
 REMOVE_EMPLOYEE_SQL = """
@@ -81,5 +81,5 @@ FROM l JOIN r USING (request_id) JOIN employees e ON e.eid = l.eid
 """
 
 
-def change_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    return masterdata.change_capacity(load_tables(spark, folder))[0]
+def change_capacity(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_and_save(spark, folder, "change_capacity", masterdata.change_capacity, out)

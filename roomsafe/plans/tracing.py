@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsafe.functions.health import HEALTH_ROWS_SQL
 from roomsafe.operators import purges, tracing
-from roomsafe.sources import load_tables
+from roomsafe.plans.saving import run_and_save
+from roomsafe.session import cut_lineage
+from roomsafe.sources import Tables, load_tables
 
 # Approved slots in known rooms, in SQL.
 APPROVED_SLOTS_SQL = """
@@ -73,8 +76,14 @@ FROM s GROUP BY floor, room
 """
 
 
-def quarantine_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    return tracing.quarantine_contacts(load_tables(spark, folder))
+def quarantine_contacts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The new end dates; employees are saved with them."""
+
+    def quarantine(t: Tables) -> tuple[DataFrame, Tables]:
+        contacts = cut_lineage(tracing.quarantine_contacts(t))
+        return contacts, tracing.apply_quarantine(t, contacts)
+
+    return run_and_save(spark, folder, "quarantine_contacts", quarantine, out)
 
 
 QUARANTINE_CONTACTS_SQL = f"""
@@ -113,8 +122,19 @@ FROM p GROUP BY eid, period
 """
 
 
-def quarantine_purge(spark: SparkSession, folder: str) -> DataFrame:
-    return purges.quarantine_purge(load_tables(spark, folder), dt.date(2024, 6, 30))
+def _purge(spark: SparkSession, folder: str, label: str, find: Callable[[Tables], DataFrame], out: str | None) -> DataFrame:
+    """List what ``find`` reaches, and save bookings and attendance without the rows that nothing protects."""
+
+    def remove(t: Tables) -> tuple[DataFrame, Tables]:
+        found = cut_lineage(find(t))
+        gone = found.filter("NOT blocked") if "blocked" in found.columns else found
+        return found, purges.apply_removals(t, bookings=gone.filter("kind = 'booking'"), attendance=gone.filter("kind = 'attendance'"))
+
+    return run_and_save(spark, folder, label, remove, out)
+
+
+def quarantine_purge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _purge(spark, folder, "quarantine_purge", lambda t: purges.quarantine_purge(t, dt.date(2024, 6, 30)), out)
 
 
 QUARANTINE_PURGE_SQL = """
@@ -128,8 +148,8 @@ WHERE a.date BETWEEN e.cc_end_date - 7 AND e.cc_end_date
 """
 
 
-def fever_purge(spark: SparkSession, folder: str) -> DataFrame:
-    return purges.fever_purge(load_tables(spark, folder))
+def fever_purge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _purge(spark, folder, "fever_purge", purges.fever_purge, out)
 
 
 FEVER_PURGE_SQL = f"""
@@ -142,8 +162,8 @@ FROM d JOIN attendance a ON a.eid = d.eid AND a.date >= greatest(d.date, d.today
 """
 
 
-def resignation_purge(spark: SparkSession, folder: str) -> DataFrame:
-    return purges.resignation_purge(load_tables(spark, folder))
+def resignation_purge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _purge(spark, folder, "resignation_purge", purges.resignation_purge, out)
 
 
 RESIGNATION_PURGE_SQL = """
@@ -155,8 +175,14 @@ FROM attendance a JOIN employees e ON e.eid = a.eid WHERE a.date >= e.resigned_d
 """
 
 
-def capacity_evictions(spark: SparkSession, folder: str) -> DataFrame:
-    return purges.capacity_evictions(load_tables(spark, folder))
+def capacity_evictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The slots to cancel; bookings and attendance are saved without them."""
+
+    def evict(t: Tables) -> tuple[DataFrame, Tables]:
+        slots = cut_lineage(purges.capacity_evictions(t))
+        return slots, purges.apply_slot_evictions(t, slots)
+
+    return run_and_save(spark, folder, "capacity_evictions", evict, out)
 
 
 CAPACITY_EVICTIONS_SQL = """

@@ -8,7 +8,8 @@ from roomsafe.operators import booking, replay
 from roomsafe.plans import streams as plans
 from roomsafe.sources import load_tables, read_table
 from roomsafe.streaming import jobs
-from roomsafe.streaming.runner import fresh_root, read_sink
+from roomsafe.session import fresh_root
+from roomsafe.streaming.runner import read_sink
 from tests.compare import assert_same, duck
 
 CASES = [
