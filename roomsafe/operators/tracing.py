@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomsafe.functions.health import fever_declarations, health_rows
 from roomsafe.functions.timecols import utc_date
 from roomsafe.operators.slots import SLOT, approved_slots
+from roomsafe.session import cut_lineage
 from roomsafe.sources import Tables
 
 # Days looked back from the trace date (the trace date itself excluded).
@@ -201,3 +202,62 @@ def apply_quarantine(tables: Tables, contacts: DataFrame) -> Tables:
             *[F.coalesce(F.col("new_cc"), F.col("cc_end_date")).alias(c) if c == "cc_end_date" else F.col(c) for c in emp.columns]
         )
     )
+
+
+def contact_fever_rate(tables: Tables) -> DataFrame:
+    """Per month and way of matching contacts: how many contacts fell ill within the quarantine.
+
+    Levels, each a part of the next: same slot (``session``), same room and
+    hour of day (``room_hour``), same room (``room``), and ``all`` other
+    employees.  A contact is ill with a fever dated from the case's date to
+    the end of the quarantine.  All three kinds of contact come from one
+    join with attendance; ``all`` is counted from daily totals, without
+    pairs.
+    """
+    cases = cut_lineage(index_cases(tables))
+    # Everyone with a fever in [trace_date, trace_date + 7], per trace date.
+    ill = (
+        cases.select(F.col("index_eid").alias("cc_eid"), F.explode(F.sequence(F.date_sub("trace_date", QUARANTINE_DAYS), "trace_date")).alias("trace_date"))
+        .distinct()
+        .withColumn("ill", F.lit(1))
+    )
+    case_room = ["index_eid", "trace_date", "floor", "room"]
+    sites = (
+        sites_of(cases.withColumnRenamed("index_eid", "eid"), tables, [])
+        .withColumnRenamed("eid", "index_eid")
+        .groupBy(*case_room)
+        .agg(F.collect_set(F.struct("date", "hour")).alias("slots"), F.collect_set("hour").alias("hours"))
+        .select("*", F.explode(window_dates(F.col("trace_date"))).alias("date"))
+    )
+    att = tables.attendance.select(F.col("eid").alias("cc_eid"), *SLOT)
+    closeness = (
+        F.when(F.array_contains("slots", F.struct("date", "hour")), 3).when(F.array_contains("hours", F.col("hour")), 2).otherwise(1)
+    )
+    contacts = (
+        sites.join(att, ["floor", "room", "date"])
+        .filter(F.col("cc_eid") != F.col("index_eid"))
+        .groupBy("index_eid", "trace_date", "cc_eid")
+        .agg(F.max(closeness).alias("closeness"))
+        .join(ill, ["cc_eid", "trace_date"], "left")
+    )
+    levels = F.slice(F.array(F.lit("room"), F.lit("room_hour"), F.lit("session")), F.lit(1), F.col("closeness"))
+    month = F.trunc("trace_date", "month").alias("month")
+    traced = (
+        contacts.groupBy(month, "closeness")
+        .agg(F.count("*").alias("contacts"), F.count("ill").alias("ill"))
+        .select("month", F.explode(levels).alias("level"), "contacts", "ill")
+    )
+    # Every case is an employee and ill on its own date, so one is taken off both totals.
+    staff = tables.employees.filter("eid IS NOT NULL").agg((F.count_distinct("eid") - 1).alias("others"))
+    per_day = cases.groupBy("trace_date").agg(F.count("*").alias("cases"))
+    everyone = (
+        per_day.join(ill.groupBy("trace_date").agg((F.count("*") - 1).alias("ill_others")), "trace_date")
+        .join(F.broadcast(staff), F.col("others") > 0)
+        .select(month, F.lit("all").alias("level"), (F.col("cases") * F.col("others")).alias("contacts"), (F.col("cases") * F.col("ill_others")).alias("ill"))
+    )
+    return (
+        traced.unionByName(everyone)
+        .groupBy("month", "level")
+        .agg(F.sum("contacts").alias("contacts"), F.sum("ill").alias("ill"))
+        .withColumn("ill_share", F.col("ill") / F.col("contacts"))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsafe.operators import booking, replay
+from roomsafe.operators import booking, rehoming, replay
 from roomsafe.operators.slots import meeting_calendar as whole_meetings
 from roomsafe.plans.saving import run_and_save
 from roomsafe.sources import load_tables
@@ -52,6 +52,10 @@ def meeting_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return whole_meetings(tables.room_bookings, tables.attendance)
 
 
+def rehome_overfull_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return rehoming.rehome_overfull_slots(load_tables(spark, folder))
+
+
 # The meetings of the bookings and attendance as given.
 WHOLE_MEETINGS_SQL = """
 WITH b AS (SELECT floor, room, date, hour, booker_eid FROM room_bookings GROUP BY ALL),

@@ -193,3 +193,21 @@ SELECT o.floor, o.room, o.date, o.hour, o.attendees, min(c.date) AS first_change
 FROM o JOIN capacity_updates c ON c.floor = o.floor AND c.room = o.room AND c.date <= o.date AND c.new_cap < o.attendees
 GROUP BY ALL
 """
+
+
+def contact_fever_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.contact_fever_rate(load_tables(spark, folder))
+
+
+CONTACT_FEVER_RATE_SQL = f"""
+WITH h AS (SELECT eid, date FROM ({HEALTH_ROWS_SQL}) WHERE fever), s AS ({EXPOSURE_SITES_SQL}),
+c AS (SELECT index_eid, trace_date, cc_eid, 'session' AS level FROM ({CONTACT_TRACING_BY_SESSION_SQL})
+      UNION ALL SELECT *, 'room_hour' FROM ({CONTACT_TRACING_SQL})
+      UNION ALL SELECT DISTINCT s.index_eid, s.trace_date, a.eid, 'room' FROM s
+      JOIN attendance a ON a.floor = s.floor AND a.room = s.room AND a.date >= s.trace_date - 3 AND a.date < s.trace_date AND a.eid <> s.index_eid
+      UNION ALL SELECT DISTINCT h.eid, h.date, e.eid, 'all' FROM h JOIN employees e ON e.eid <> h.eid),
+i AS (SELECT c.*, EXISTS (SELECT 1 FROM h WHERE h.eid = c.cc_eid AND h.date BETWEEN c.trace_date AND c.trace_date + 7) AS ill FROM c)
+SELECT CAST(date_trunc('month', trace_date) AS DATE) AS month, level, count(*) AS contacts, count(*) FILTER (ill) AS ill,
+       count(*) FILTER (ill) / count(*) AS ill_share
+FROM i GROUP BY ALL
+"""
