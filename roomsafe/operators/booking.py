@@ -314,8 +314,8 @@ def approve_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     return verdicts, tables.replace(room_bookings=rb.select(*tables.room_bookings.columns))
 
 
-def unbook_room(tables: Tables) -> tuple[DataFrame, Tables]:
-    """Remove callers' own bookings in range; refuse when a remaining one is today or earlier.
+def decide_unbookings(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Verdicts of the unbook requests, and the bookings (booker_eid, slot) that they remove.
 
     A booking already removed by an earlier accepted request no longer
     counts.  Requests are settled in rounds: a request waits only while an
@@ -363,7 +363,12 @@ def unbook_room(tables: Tables) -> tuple[DataFrame, Tables]:
             "removed_slots", F.when(F.col("status") == "accepted", F.coalesce(F.col("removed_slots"), F.lit(0))).otherwise(0).cast("bigint")
         )
     )
-    gone = first.select(F.col("eid").alias("booker_eid"), *SLOT)
+    return verdicts, first.select(F.col("eid").alias("booker_eid"), *SLOT)
+
+
+def unbook_room(tables: Tables) -> tuple[DataFrame, Tables]:
+    """Remove callers' own bookings in range; refuse when a remaining one is today or earlier."""
+    verdicts, gone = decide_unbookings(tables)
     rb = tables.room_bookings.join(gone, ["booker_eid", *SLOT], "left_anti")
     emptied = cut_lineage(gone.select(*SLOT).distinct().join(rb.select(*SLOT), SLOT, "left_anti"))
     att = tables.attendance.join(emptied, SLOT, "left_anti")

@@ -334,6 +334,21 @@ def leave_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     return verdicts.drop("world", "action"), _changed_tables(tables, lifetimes)
 
 
+def bookers_leaving(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """What leave requests by bookers cancel, each request judged by itself on the given tables.
+
+    Returns the cancelled slots and the seats (eid, slot) that the same
+    requests remove, the booker's other hours included.
+    """
+    leaves = tables.replace(room_requests=tables.room_requests.filter("action = 'leave'"))
+    hours = cut_lineage(_request_hours(leaves, _requests(leaves)).withColumn("world", F.col("request_id").cast("string")))
+    _, lifetimes = _settle(hours, cut_lineage(_given_rows(leaves, hours)))
+    ended = lifetimes.filter("until IS NOT NULL")
+    slots = ended.filter("action = 'booking'").select("world", *SLOT).distinct()
+    seats = ended.filter("action = 'seat'").join(slots.select("world").distinct(), "world", "left_semi")
+    return slots.select(*SLOT).distinct(), seats.select("eid", *SLOT).distinct()
+
+
 def order_effects(tables: Tables) -> DataFrame:
     """Verdicts in order of receipt beside ``status_alone``, the status if only requests of the same kind existed."""
     requests = _requests(tables)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsafe.operators import booking, rehoming, replay
+from roomsafe.operators import booking, cancellations, rehoming, replay
 from roomsafe.operators.slots import meeting_calendar as whole_meetings
 from roomsafe.plans.saving import run_and_save
 from roomsafe.sources import load_tables
@@ -56,6 +58,10 @@ def rehome_overfull_slots(spark: SparkSession, folder: str) -> DataFrame:
     return rehoming.rehome_overfull_slots(load_tables(spark, folder))
 
 
+def meeting_cancellations_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.meeting_cancellations_by_cause(load_tables(spark, folder), dt.date(2024, 6, 30))
+
+
 # The meetings of the bookings and attendance as given.
 WHOLE_MEETINGS_SQL = """
 WITH b AS (SELECT floor, room, date, hour, booker_eid FROM room_bookings GROUP BY ALL),
