@@ -94,6 +94,25 @@ def test_add_employee_renumbers_after_a_long_email(spark):
     assert got[7][2] == 10
 
 
+def test_many_long_emails_take_few_passes(spark, sf0001, monkeypatch):
+    """Made-up names around the longest e-mail that ids of two and of three digits allow."""
+    t = load_tables(spark, sf0001)
+    emp = spark.createDataFrame([(95, 1, "A", "a@gmail.com", None, None, None, None, None)], t.employees.schema)
+    deps = spark.createDataFrame([(1, "D")], t.departments.schema)
+    names = [c * n for c in "abcdefgh" for n in (39, 38, 37, 38, 39, 5)]
+    requests = spark.createDataFrame(
+        [(i, "add_employee", 1, name, "JUNIOR") for i, name in enumerate(names)], "request_id LONG, action STRING, did LONG, ename STRING, kind STRING"
+    )
+    requests = t.admin_requests.limit(0).unionByName(requests, allowMissingColumns=True)
+    passes = []
+    numbered = masterdata.consecutive_positions
+    monkeypatch.setattr(masterdata, "consecutive_positions", lambda *args: passes.append(1) or numbered(*args))
+    verdicts, _ = masterdata.add_employee(t.replace(employees=emp, departments=deps, admin_requests=requests))
+    got = {r.request_id: (r.status, r.reason, r.eid, r.email) for r in verdicts.collect()}
+    assert got == serial_add_employee(_pdf(emp), _pdf(deps), _pdf(requests))
+    assert sum(v[0] == "rejected" for v in got.values()) > 20 and len(passes) <= 4
+
+
 def _folder():
     import os
 
