@@ -52,8 +52,8 @@ def save_changes(before: Tables, after: Tables, folder: str) -> None:
             listed = f"{folder}/{name}_dates.parquet"
             changed_dates(getattr(before, name), df).coalesce(1).write.parquet(listed)
             rows = _on_dates(df, spark.read.schema("changed_date DATE").parquet(listed), "left_semi")
-            # Rebalancing gives a quiet date one file and a crowded one several.
-            rows.hint("rebalance", "date").write.partitionBy("date").parquet(target)
+            # Rows of a date lie together, so that readers of few dates skip most files; a crowded date gets several.
+            rows.hint("rebalance", "date").sortWithinPartitions("date").write.parquet(target)
         else:
             df.write.parquet(target)
 
