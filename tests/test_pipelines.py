@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsafe.functions.timecols import utc_date
-from roomsafe.operators import analytics, forecast, masterdata, pipelines, purges, tracing
+from roomsafe.operators import analytics, forecast, masterdata, pipelines, tracing
 from roomsafe.operators.slots import expand_slots
 from roomsafe.plans.tracing import REACHED_PEOPLE_SQL
 from roomsafe.sources import load_tables
