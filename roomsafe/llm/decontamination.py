@@ -1,62 +1,22 @@
 """Benchmark decontamination: finds benchmark items inside documents within a given edit distance.
 
-Texts are sequences of words.  A random walk reads a window of words and repeats some of them, so that two
-windows at a small edit distance give outputs that differ in few places (the embedding of Chakraborty,
-Goldenberg and Koucky).  Outputs are compared at a few sampled places, in several repetitions with walks and
-samples of their own.  Where one agrees, the item is aligned with the document and their edit distance computed.
+Texts are sequences of words.  An item is cut into one piece more than the edits it may have, so wherever it occurs at
+least one piece stands unedited.  Documents are searched for the pieces, and around each piece found the item is
+aligned with the document and their edit distance computed.  No occurrence is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsafe.llm.text_arrays import text_slices, word_hashes
+from roomsafe.llm.text_arrays import U64, powers_for, range_hashes, text_slices, word_hashes
 
 ITEM_BLOCK = 20_000
-SAMPLED = 8
-
-
-@dataclass(frozen=True)
-class Walk:
-    """One repetition for windows of ``size`` words: a walk of twice as many steps, and the sampled steps."""
-
-    size: int
-    factors: np.ndarray
-    sampled: np.ndarray
-
-    @staticmethod
-    def draw(size: int, repetition: int) -> Walk:
-        random = np.random.default_rng([size, repetition])
-        steps = random.choice(2 * size, min(SAMPLED, 2 * size), replace=False)
-        return Walk(size, random.integers(0, 1 << 31, 2 * size, dtype=np.uint32) * np.uint32(2) + np.uint32(1), np.sort(steps))
-
-    def keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The sampled output of the walk from each start; ``words`` must go on for ``size`` * 2 entries after the last."""
-        at, key, last = starts.astype(np.int32), np.zeros(len(starts), np.uint32), int(self.sampled[-1])
-        for step in range(last + 1):
-            word = words[at]
-            if step in self.sampled:
-                key = (key ^ word) * np.uint32(0x9E3779B1)
-                key ^= key >> np.uint32(15)
-            at += (word * self.factors[step] >> np.uint32(31)).astype(np.int32)
-        return key
-
-
-def window_size(words: int) -> int:
-    """Windows for an item of so many words: a power of two from over a quarter to four sevenths of it, and 4 at least.
-
-    Shorter windows meet at more places and hold fewer edits, longer ones agree less often by chance.
-    """
-    size = 4
-    while 3.5 * size <= words:
-        size *= 2
-    return size
 
 
 def edits_inside(item: np.ndarray, text: np.ndarray) -> int:
@@ -68,41 +28,54 @@ def edits_inside(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
-class ItemIndex:
-    """Keys of every window of the items, by window size and repetition."""
-
-    def __init__(self, ids: list[int], texts: list[np.ndarray], repetitions: int):
-        self.ids, self.texts, self.walks = ids, texts, []
-        sizes = np.array([window_size(len(t)) for t in texts])
-        for size in sorted(set(sizes.tolist())):
-            chosen = np.flatnonzero(sizes == size)
-            gap = np.zeros(2 * size, np.uint32)
-            words = np.concatenate([x for n in chosen for x in (texts[n], gap)])
-            places = [len(texts[n]) - size + 1 for n in chosen]
-            offset = np.concatenate([np.arange(p) for p in places])
-            first = np.cumsum([0, *(len(texts[n]) + 2 * size for n in chosen[:-1])])
-            starts, item = np.repeat(first, places) + offset, np.repeat(chosen, places)
-            for repetition in range(repetitions):
-                walk = Walk.draw(size, repetition)
-                keys = walk.keys(words, starts)
-                order = np.argsort(keys, kind="stable")
-                seen = np.zeros(1 << max(16, int(len(keys) * 32).bit_length()), bool)
-                seen[keys & np.uint32(len(seen) - 1)] = True
-                self.walks.append((walk, keys[order], item[order], offset[order], seen))
-
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (item, place in ``words`` where it would begin) that agree on some key."""
-        found = []
-        for walk, keys, item, offset, seen in self.walks:
-            padded = np.concatenate([words, np.zeros(2 * walk.size, np.uint32)])
-            starts = np.arange(0, len(words), max(1, walk.size // 4))
-            own = walk.keys(padded, starts)
-            hit = np.flatnonzero(seen[own & np.uint32(len(seen) - 1)])
-            low, high = np.searchsorted(keys, own[hit]), np.searchsorted(keys, own[hit], "right")
+def word_prefixes(words: np.ndarray) -> np.ndarray:
+    """Running hash of a sequence of words, one entry longer than it, for ``range_hashes``."""
+    return np.concatenate([np.zeros(1, U64), np.cumsum(words.astype(U64) * powers_for(len(words) + 1)[1][: len(words)], dtype=U64)])
+
+
+class PieceIndex:
+    """The pieces of all items by their number of words; ``allowed`` has the most edits of each item, fewer than its words."""
+
+    def __init__(self, texts: list[np.ndarray], allowed: list[int]):
+        self.lengths, self.allowed, self.pieces = np.array([len(t) for t in texts], np.int64), np.array(allowed, np.int64), []
+        count = self.allowed + 1
+        item = np.repeat(np.arange(len(texts)), count)
+        nth = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        first, last = (k * self.lengths[item] // count[item] for k in (nth, nth + 1))
+        begin = (np.cumsum(self.lengths) - self.lengths)[item]
+        hashes = range_hashes(word_prefixes(np.concatenate([*texts, np.zeros(0, np.uint32)])), begin + first, begin + last)
+        for size in np.unique(last - first).tolist():
+            of = np.flatnonzero(last - first == size)
+            of = of[np.argsort(hashes[of], kind="stable")]
+            bits = max(16, int(len(of) * 32).bit_length())
+            seen = np.zeros(1 << bits, bool)
+            seen[hashes[of] >> U64(64 - bits)] = True
+            self.pieces.append((size, hashes[of], item[of], first[of], seen, U64(64 - bits)))
+
+    def places(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item, first word, last word + 1) of every part of a row that can hold an item, each word once per item.
+
+        A part reaches as far around a piece as the rest of its item with all its edits can.
+        """
+        prefixes, found = word_prefixes(words), [np.zeros((3, 0), np.int64)]
+        for size, hashes, item, first, seen, shift in self.pieces:
+            starts = np.arange(max(0, len(words) - size + 1))
+            own = range_hashes(prefixes, starts, starts + size)
+            hit = np.flatnonzero(seen[own >> shift])
+            low, high = np.searchsorted(hashes, own[hit]), np.searchsorted(hashes, own[hit], "right")
             many = high - low
-            at = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-            found.append(np.stack([item[at], np.repeat(starts[hit], many) - offset[at]]))
-        return np.unique(np.concatenate(found, 1), axis=1) if found else np.zeros((2, 0), np.int64)
+            at, start = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum()), np.repeat(hit, many)
+            row = np.searchsorted(bounds, start, "right") - 1
+            found.append(np.stack([row, item[at], start - first[at]])[:, start + size <= bounds[row + 1]])
+        row, item, begin = np.concatenate(found, 1)
+        order = np.lexsort((begin, item, row))
+        row, item, begin = row[order], item[order], begin[order]
+        low = np.maximum(bounds[row], begin - self.allowed[item])
+        high = np.minimum(bounds[row + 1], begin + self.lengths[item] + self.allowed[item])
+        apart = np.ones(len(row) + 1, bool)
+        apart[1:-1] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+        heads, tails = np.flatnonzero(apart[:-1]), np.flatnonzero(apart[1:])
+        return zip(row[heads].tolist(), item[heads].tolist(), low[heads].tolist(), high[tails].tolist())
 
 
 def item_words(text: str | None) -> np.ndarray:
@@ -121,12 +94,12 @@ def plain_words(text: F.Column) -> F.Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
 
 
-def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_words: int = 8, repetitions: int = 8) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_words: int = 8) -> DataFrame:
     """(doc_id, item_id, edits) for each item that occurs in a document with few edits.
 
     ``documents`` has doc_id and text, ``items`` item_id and text.  Case and punctuation don't count.  An item occurs
-    where at most ``percent`` of its number of words have to be inserted, deleted or replaced; edits is the least
-    number.  With 10 % of the words edited practically all items are found, with 20 % about 97 %.  Items of under ``least_words`` words are too common to prove anything and are left out, as are null item_ids
+    where at most ``percent`` (under 100) of its number of words have to be inserted, deleted or replaced; edits is the
+    least number.  Every such item is found, whatever its length.  Items of under ``least_words`` words are too common to prove anything and are left out, as are null item_ids
     and texts.  Rows with the same doc_id, null included, give one row per item.  Items go to all tasks in blocks of fixed size, each
     block in a pass of its own.
     """
@@ -137,30 +110,23 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_
     found = None
     for block in range(blocks):
         held = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        part = rows.mapInArrow(_matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent, repetitions), "doc_id long, item_id long, edits long")
+        part = rows.mapInArrow(_matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent), "doc_id long, item_id long, edits long")
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def _matcher(ids: list[int], texts: list[np.ndarray], percent: int, repetitions: int):
+def _matcher(ids: list[int], texts: list[np.ndarray], percent: int):
+    allowed = [len(text) * percent // 100 for text in texts]
+
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(ids, texts, repetitions)
+        index = PieceIndex(texts, allowed)
         for batch in batches:
             out = []
             for first, words, bounds in word_arrays(batch.column(1)):
-                item, begin = index.candidates(words)
-                least: dict[tuple[int, int], int] = {}
-                for n, at in zip(item.tolist(), begin.tolist()):
-                    text = texts[n]
-                    allowed = len(text) * percent // 100
-                    middle = min(max(at + len(text) // 2, 0), len(words) - 1)
-                    for row in {int(np.searchsorted(bounds, x, "right")) - 1 for x in (max(at, 0), middle, min(at + len(text) - 1, len(words) - 1))}:
-                        if least.get((row, n), allowed + 1):
-                            part = words[max(bounds[row], at - allowed) : max(0, min(bounds[row + 1], at + len(text) + allowed))]
-                            edits = edits_inside(text, part)
-                            if edits <= allowed:
-                                least[row, n] = min(edits, least.get((row, n), edits))
-                out += [(first + row, ids[n], edits) for (row, n), edits in least.items()]
+                for row, n, low, high in index.places(words, bounds):
+                    edits = edits_inside(texts[n], words[low:high])
+                    if edits <= allowed[n]:
+                        out.append((first + row, ids[n], edits))
             row, item_id, edits = (pa.array([x[k] for x in out], pa.int64()) for k in range(3))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(row), item_id, edits], ["doc_id", "item_id", "edits"])
 

@@ -102,6 +102,26 @@ def test_benchmark_items_are_found_with_edits(spark, monkeypatch):
     assert got == want | {(None, 0)}
 
 
+def test_items_of_every_length_are_found_at_the_edit_limit(spark):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choice("abcdefghijklmno") for _ in range(5))
+    items, rows, want = [], [], {}
+    for length in [8, 9, 10, 14, 19, 27, 28, 55, 56, 59, 112, 250]:
+        items.append([word() for _ in range(length)])
+        for copy in range(20):
+            edited, limit = [[w] for w in items[-1]], length // 5
+            for k in range(limit):  # evenly spread, which leaves the shortest runs of unedited words
+                at = (2 * k + 1) * length // (2 * limit)
+                edited[at] = [[word()], [], [edited[at][0], word()]][copy % 3]
+            text = [*(word() for _ in range(30)), *sum(edited, []), *(word() for _ in range(30))]
+            want[len(rows), len(items) - 1] = limit
+            rows.append((len(rows), " ".join(text)))
+        over = [word() if k % 4 == 0 else w for k, w in enumerate(items[-1])]
+        rows.append((len(rows), " ".join(over)))
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.edits for r in find_items(frame(spark, rows), benchmark).collect()} == want
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_duplicates(none).count() == 0
