@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsafe.llm.decontamination import find_items
@@ -19,6 +19,17 @@ from roomsafe.llm.sharding import place
 from roomsafe.session import ensure_checkpoint_dir
 
 
+def row_key() -> Column:
+    """Tells rows apart that share a doc_id or have none; sorts by doc_id, rows without one last."""
+    number = F.col("doc_id").cast("long")
+    return F.struct(number.isNull().alias("unnamed"), F.coalesce(number, F.lit(0)).alias("number"), F.xxhash64("text").alias("text_key")).alias("doc_id")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is not among ``keys``, a single column doc_id."""
+    return docs.withColumn("__row_key", row_key()).join(keys.select(F.col("doc_id").alias("__row_key")).distinct(), "__row_key", "left_anti").select(*docs.columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, learned from all labels, does not reject."""
     return keep_good(docs, learn_quality(docs, table(spark, folder, "labels"), F.lit(True)))
@@ -26,14 +37,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates (runs of five words, similarity 0.8); repeated rows go too."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    copies = near_duplicates(docs.select(row_key(), "text")).where("NOT kept")
+    return without(docs, copies).dropDuplicates(["doc_id", "text"])
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_items(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, find_items(docs.select(row_key(), "text"), table(spark, folder, "benchmark")))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsafe.llm.text_arrays import U64, powers_for, range_hashes, text_slices, word_hashes
+from roomsafe.llm.text_arrays import U64, document_key, powers_for, range_hashes, text_slices, word_hashes
 
 ITEM_BLOCK = 20_000
 
@@ -100,17 +100,18 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_
     ``documents`` has doc_id and text, ``items`` item_id and text.  Case and punctuation don't count.  An item occurs
     where at most ``percent`` (under 100) of its number of words have to be inserted, deleted or replaced; edits is the
     least number.  Every such item is found, whatever its length.  Items of under ``least_words`` words are too common to prove anything and are left out, as are null item_ids
-    and texts.  Rows with the same doc_id, null included, give one row per item.  Items go to all tasks in blocks of fixed size, each
+    and texts.  Rows with the same doc_id, null included, give one row per item; doc_id may be a struct.  Items go to all tasks in blocks of fixed size, each
     block in a pass of its own.
     """
     usable = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim(plain_words(F.col("text"))).alias("text")).dropna().distinct()
     usable = usable.where(F.size(F.split("text", " ")) >= least_words)
     blocks = max(1, -(-usable.count() // ITEM_BLOCK))
-    rows = documents.select(F.col("doc_id").cast("long"), plain_words(F.col("text")).alias("text")).dropna(subset=["text"])
+    key, kind = document_key(documents)
+    rows = documents.select(key, plain_words(F.col("text")).alias("text")).dropna(subset=["text"])
     found = None
     for block in range(blocks):
         held = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        part = rows.mapInArrow(_matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent), "doc_id long, item_id long, edits long")
+        part = rows.mapInArrow(_matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent), f"doc_id {kind}, item_id long, edits long")
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 

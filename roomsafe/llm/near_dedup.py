@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsafe.functions.components import connected_components
-from roomsafe.llm.text_arrays import U64, mixed, shingle_hashes, text_slices, word_hashes
+from roomsafe.llm.text_arrays import U64, document_key, mixed, shingle_hashes, text_slices, word_hashes
 from roomsafe.session import cut_lineage
 
 BANDS, BAND_ROWS = 32, 5
@@ -54,6 +54,8 @@ def set_names(shingles: np.ndarray) -> tuple[int, int]:
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, the set's names, its bands and its sketch, for every row."""
+    key, kind = document_key(documents)
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, offsets, data in text_slices(batch.column(1)):
@@ -70,8 +72,8 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                     pa.FixedSizeListArray.from_arrays(pa.array(sketch.view(np.int64).ravel()), SKETCH_WORDS).cast(pa.list_(pa.int64())),
                 ], ["doc_id", "n_shingles", "node", "name", "bands", "sketch"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        signed, "doc_id long, n_shingles long, node long, name long, bands array<long>, sketch array<long>")
+    return documents.select(key, "text").mapInArrow(
+        signed, f"doc_id {kind}, n_shingles long, node long, name long, bands array<long>, sketch array<long>")
 
 
 def estimates(one: np.ndarray, many: np.ndarray) -> np.ndarray:
@@ -196,7 +198,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     of the union of their runs.  component_id is the smallest doc_id reachable over links, and kept is true
     for the document that bears it.  A text that is null or has no word is linked with nothing.  A row without
     a doc_id is linked with nothing, has no component_id and is kept.  Two documents at the threshold miss each other in all
-    bands with a chance of about 3 in a million.
+    bands with a chance of about 3 in a million.  doc_id may be a struct without nulls, where one number does not tell rows apart.
     """
     signed = cut_lineage(signatures(documents, words))
     texts = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node", "name").agg(
@@ -213,7 +215,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
                 sets = shingle_sets(data, offsets, words)
                 yield pa.RecordBatch.from_arrays([pa.array([set_names(s)[0] for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    wanted = documents.select(F.col("doc_id").cast("long"), "text").join(involved.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = documents.select(document_key(documents)[0], "text").join(involved.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = cut_lineage(wanted.select("text").mapInArrow(with_sets, "node long, shingles binary").join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
     least = percent / 100 - 5 * sqrt((0.25 + percent / 100 * 0.75) * (1 - percent / 100) * 0.75 / MINIMA) / 0.75

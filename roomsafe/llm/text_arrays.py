@@ -11,6 +11,9 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 U64 = np.uint64
@@ -18,6 +21,13 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+def document_key(documents: DataFrame) -> tuple[Column, str]:
+    """The doc_id and its type: a struct as it is, anything else as a long."""
+    kind = documents.schema["doc_id"].dataType
+    kind = kind.simpleString() if isinstance(kind, StructType) else "long"
+    return F.col("doc_id").cast(kind).alias("doc_id"), kind
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, byte offsets of its rows, bytes) for consecutive rows of about ``limit`` bytes; null reads as empty."""
     column = column.cast(pa.large_string()).fill_null("")

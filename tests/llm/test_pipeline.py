@@ -31,3 +31,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(unseen) == sorted(clean)
     assert set(mixed) <= set(unseen) and sorted(sharded) == sorted(mixed) and docs.where("shard IS NULL").count() == 0
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect() if r.doc_id is not None) == sorted(sharded)
+
+
+def test_rows_that_share_a_doc_id_or_have_none_are_told_apart(spark, tmp_path):
+    draw = random.Random(10)
+    text = lambda n=60: " ".join("".join(draw.choice("abcdefghijkl") for _ in range(5)) for _ in range(n))
+    item, clean, other, copied, unnamed = text(30), text(), text(), text(), text()
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaking = [(1, f"{text()} {item}"), (None, f"{item} {text()}")]
+    copies = [(3, f"{copied} more"), (None, f"{copied} again"), (None, f"{unnamed} again"), (None, unnamed)]
+    keep = [(1, clean), (2, copied), (3, other), (None, text())]
+    docs = spark.createDataFrame([*leaking, *copies, *keep], "doc_id long, text string")
+    distinct = corpus_pipeline.distinct_documents(spark, docs, str(tmp_path)).collect()
+    assert len(distinct) == len(leaking) + len(keep) + 1 and set(leaking) | set(keep) <= {tuple(r) for r in distinct}
+    unseen = corpus_pipeline.unseen_documents(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in unseen} == {*copies, *keep}
