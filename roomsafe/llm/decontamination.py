@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roomsafe.llm.text_arrays import U64, document_key, powers_for, range_hashes, text_slices, word_hashes
 
 ITEM_BLOCK = 20_000
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def edits_inside(item: np.ndarray, text: np.ndarray) -> int:
@@ -90,8 +91,12 @@ def word_arrays(column: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def plain_words(text: F.Column) -> F.Column:
-    """Lower case, with every run of characters that are neither letters nor digits as one space."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    """Lower case, with white space for characters that are neither letters nor digits.
+
+    Scripts that put no spaces between words have each character as a word.
+    """
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    return F.when(text.rlike(r"[\x{E00}-\x{17FF}\x{2E00}-\x{10FFFF}]"), F.regexp_replace(plain, UNSPACED, " $0 ")).otherwise(plain)
 
 
 def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_words: int = 8) -> DataFrame:
@@ -99,35 +104,38 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_
 
     ``documents`` has doc_id and text, ``items`` item_id and text.  Case and punctuation don't count.  An item occurs
     where at most ``percent`` (under 100) of its number of words have to be inserted, deleted or replaced; edits is the
-    least number.  Every such item is found, whatever its length.  Items of under ``least_words`` words are too common to prove anything and are left out, as are null item_ids
-    and texts.  Rows with the same doc_id, null included, give one row per item; doc_id may be a struct.  Items go to all tasks in blocks of fixed size, each
+    least number.  Every such item is found, whatever its length.  Items of under ``least_words`` words are found only
+    where they stand without edits.  Null item_ids and texts, and texts without a word, are left out.  Rows with the same doc_id, null included, give one row per item; doc_id may be a struct.  Items go to all tasks in blocks of fixed size, each
     block in a pass of its own.
     """
-    usable = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim(plain_words(F.col("text"))).alias("text")).dropna().distinct()
-    usable = usable.where(F.size(F.split("text", " ")) >= least_words)
+    usable = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim(plain_words(F.col("text"))).alias("text")).dropna().where("text != ''").distinct()
     blocks = max(1, -(-usable.count() // ITEM_BLOCK))
     key, kind = document_key(documents)
     rows = documents.select(key, plain_words(F.col("text")).alias("text")).dropna(subset=["text"])
     found = None
     for block in range(blocks):
         held = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        part = rows.mapInArrow(_matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent), f"doc_id {kind}, item_id long, edits long")
+        part = rows.mapInArrow(_matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent, least_words), f"doc_id {kind}, item_id long, edits long")
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def _matcher(ids: list[int], texts: list[np.ndarray], percent: int):
-    allowed = [len(text) * percent // 100 for text in texts]
+def _matcher(ids: list[int], texts: list[np.ndarray], percent: int, least_words: int):
+    allowed = [len(text) * percent // 100 if len(text) >= least_words else 0 for text in texts]
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PieceIndex(texts, allowed)
         for batch in batches:
             out = []
             for first, words, bounds in word_arrays(batch.column(1)):
+                whole = None
                 for row, n, low, high in index.places(words, bounds):
+                    if whole == (row, n):
+                        continue
                     edits = edits_inside(texts[n], words[low:high])
                     if edits <= allowed[n]:
                         out.append((first + row, ids[n], edits))
+                        whole = whole if edits else (row, n)
             row, item_id, edits = (pa.array([x[k] for x in out], pa.int64()) for k in range(3))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(row), item_id, edits], ["doc_id", "item_id", "edits"])
 

@@ -122,6 +122,19 @@ def test_items_of_every_length_are_found_at_the_edit_limit(spark):
     assert {(r.doc_id, r.item_id): r.edits for r in find_items(frame(spark, rows), benchmark).collect()} == want
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    draw = random.Random(5)
+    letters = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(n))
+    thai = "".join(chr(draw.randrange(0x0E01, 0x0E2F)) for _ in range(30))
+    chinese = letters(40)
+    edited = chinese[:10] + letters(2) + chinese[12:30] + chinese[31:]
+    items = [(1, "Which colour is it?"), (2, chinese), (3, thai), (4, "Seven"), (5, " ?! ")]
+    rows = [(1, "He asked: which colour -- is it, then?"), (2, "which colours is it"), (3, letters(9) + edited + letters(50)),
+            (4, f"abc{thai}12"), (5, "seventy"), (6, "six seven, seven"), (7, letters(90)), (8, "")]
+    found = find_items(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (3, 2, 3), (4, 3, 0), (6, 4, 0)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_duplicates(none).count() == 0
