@@ -8,6 +8,7 @@ aligned with the document and their edit distance computed.  No occurrence is mi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsafe.llm.text_arrays import U64, document_key, powers_for, range_hashes, text_slices, word_hashes
+from roomsafe.session import cut_lineage
 
-ITEM_BLOCK = 20_000
+ITEM_BLOCK, BLOCK_CHARACTERS = 20_000, 10_000_000
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
@@ -105,18 +107,23 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_
     ``documents`` has doc_id and text, ``items`` item_id and text.  Case and punctuation don't count.  An item occurs
     where at most ``percent`` (under 100) of its number of words have to be inserted, deleted or replaced; edits is the
     least number.  Every such item is found, whatever its length.  Items of under ``least_words`` words are found only
-    where they stand without edits.  Null item_ids and texts, and texts without a word, are left out.  Rows with the same doc_id, null included, give one row per item; doc_id may be a struct.  Items go to all tasks in blocks of fixed size, each
-    block in a pass of its own.
+    where they stand without edits.  Null item_ids and texts, and texts without a word, are left out.  Rows with the
+    same doc_id, null included, give one row per item; doc_id may be a struct.  Items go to all tasks in blocks of
+    limited rows and characters, one after another, so neither the driver nor a task ever holds more than one block.
     """
     usable = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim(plain_words(F.col("text"))).alias("text")).dropna().where("text != ''").distinct()
-    blocks = max(1, -(-usable.count() // ITEM_BLOCK))
+    size = usable.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters")).first()
+    blocks = max(1, -(-size.items // ITEM_BLOCK), -(-size.characters // BLOCK_CHARACTERS))
     key, kind = document_key(documents)
     rows = documents.select(key, plain_words(F.col("text")).alias("text")).dropna(subset=["text"])
-    found = None
-    for block in range(blocks):
+
+    def searched(block: int) -> DataFrame:
         held = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        part = rows.mapInArrow(_matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent, least_words), f"doc_id {kind}, item_id long, edits long")
-        found = part if found is None else found.unionByName(part)
+        matcher = _matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent, least_words)
+        part = rows.mapInArrow(matcher, f"doc_id {kind}, item_id long, edits long")
+        return cut_lineage(part) if blocks > 1 else part  # lets go of this block's items before the next are read
+
+    found = reduce(DataFrame.unionByName, map(searched, range(blocks)))
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 

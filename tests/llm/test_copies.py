@@ -135,6 +135,14 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (3, 2, 3), (4, 3, 0), (6, 4, 0)}
 
 
+def test_blocks_of_items_are_let_go(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK", 2)
+    items = [(n, f"item number {n} of the list") for n in range(6)]
+    found = find_items(frame(spark, items), spark.createDataFrame(items, "item_id long, text string"))
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(6)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_duplicates(none).count() == 0
