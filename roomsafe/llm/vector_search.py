@@ -56,9 +56,9 @@ class BallTree:
         self.points = points[self.order]
 
     def search(self, query: np.ndarray, ids: np.ndarray, own: int, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best points other than ``own`` that score ``least`` or more; ties to smaller ids.
+        """Ids and scores of the k best points other than the one at ``own`` that score ``least`` or more; ties to smaller ids.
 
-        ``ids`` are those of ``points``.  Bounds are rounded up, so a tie with the k-th score is always looked at.
+        ``ids`` are those of ``points``, and ``own`` is a place among them, or -1.  Bounds are rounded up, so a tie with the k-th score is always looked at.
         """
         length = np.linalg.norm(query.astype(np.float64))
         bounds = self.centres @ query + length * self.radii
@@ -71,7 +71,7 @@ class BallTree:
             if not self.children[ball]:
                 part = slice(*self.parts[ball])
                 score = self.points[part] @ query
-                keep = (score >= least) & (ids[part] != own)
+                keep = (score >= least) & (np.arange(*self.parts[ball]) != own)
                 found, scores = np.concatenate([found, ids[part][keep]]), np.concatenate([scores, score[keep]])
                 best = np.lexsort((found, -scores))[:k]
                 found, scores = found[best], scores[best]
@@ -81,37 +81,37 @@ class BallTree:
 
 
 def search_group(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The best of one shard's vectors (id, v) for each query (id, v, least)."""
+    """The best of one shard's vectors (id, v) for each query (row, id, v, least), without the query's own row."""
     found = []
     if vectors.num_rows and queries.num_rows:
         matrix = lambda t: t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
         tree = BallTree(matrix(vectors))
         ids = vectors.column("id").to_numpy()[tree.order]
-        for query, v, least in zip(queries.column("id").to_pylist(), matrix(queries), queries.column("least").to_pylist()):
-            best, scores = tree.search(v, ids, query, k, least)
-            found.append((np.full(len(best), query), best, scores))
-    parts = [np.concatenate([f[n] for f in found]) if found else np.zeros(0, np.int64) for n in range(3)]
-    return pa.table({name: pa.array(p, pa.int64()) for name, p in zip(("query_id", "vec_id", "score"), parts)})
+        for row, query, v, least in zip(*(queries.column(c).to_pylist() for c in ("row", "id")), matrix(queries), queries.column("least").to_pylist()):
+            same = np.flatnonzero(ids == query)
+            same = same[(tree.points[same] == v).all(1)]  # equal rows are alike, so any of them can be the query's own
+            best, scores = tree.search(v, ids, int(same[0]) if len(same) else -1, k, least)
+            found.append((np.full(len(best), row), np.full(len(best), query), best, scores))
+    parts = [np.concatenate([f[n] for f in found]) if found else np.zeros(0, np.int64) for n in range(4)]
+    return pa.table({name: pa.array(p, pa.int64()) for name, p in zip(("row", "query_id", "vec_id", "score"), parts)})
 
 
 def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k highest inner products for each query.
 
     ``vectors`` has vec_id and v, a vector of longs; rows with a null in either take no part.  ``queries``, a condition on id,
-    picks the query rows, which search all rows but those with their own vec_id; a vec_id that occurs in several query rows
-    is one query, with the least of its vectors.  Ties go to smaller vec_ids, repeated rows are found as often as
+    picks the query rows.  Each searches all rows but itself; query rows that share a vec_id have k results each.  Ties go to smaller vec_ids, repeated rows are found as often as
     they occur, and vectors of different length are not compared.  A query finds fewer if there are fewer.
 
     Queries meet shards in blocks, so a group holds a few thousand queries and one shard at most.
     """
     rows = vectors.where("vec_id IS NOT NULL AND v IS NOT NULL").select(F.col("vec_id").cast("long").alias("id"), "v", F.size("v").alias("size"))
-    asked = rows.where(queries).groupBy("id", "size").agg(F.min("v").alias("v"))
-    asked = cut_lineage(asked.groupBy("id").agg(F.min(F.struct("size", "v")).alias("x")).select("id", "x.*"))
+    asked = cut_lineage(rows.where(queries).select(F.monotonically_increasing_id().alias("row"), *(F.col(c).alias(c) for c in ("id", "v", "size"))))
     n_shards, n_blocks = (max(1, -(-frame.count() // n)) for frame, n in ((rows, SHARD_ROWS), (asked, BLOCK_QUERIES)))
-    shard, block = F.pmod(F.xxhash64("id"), F.lit(n_shards)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_blocks))
+    shard, block = F.pmod(F.xxhash64("id"), F.lit(n_shards)), F.pmod(F.xxhash64("row"), F.lit(n_blocks))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     spread = rows.withColumn("shard", shard).withColumn("block", every(n_blocks))
-    keys, out = ["size", "shard", "block"], "query_id long, vec_id long, score long"
+    keys, out = ["size", "shard", "block"], "row long, query_id long, vec_id long, score long"
     search = lambda a, b: search_group(a, b, k)
 
     def searched(left: DataFrame) -> DataFrame:
@@ -119,9 +119,9 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10) -> Data
 
     home = asked.withColumns({"shard": shard, "block": block, "least": F.lit(NO_SCORE)})
     first = cut_lineage(searched(home))
-    kth = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
-    shared = asked.join(kth, F.col("id") == F.col("query_id"), "left").withColumn("least", F.when(F.col("n") >= k, F.col("kth")).otherwise(F.lit(NO_SCORE)))
-    away = shared.select("id", "v", "size", "least", shard.alias("home"), block.alias("block")).withColumn("shard", every(n_shards)).where("shard != home")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    kth = first.groupBy("row").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+    shared = asked.join(kth, "row", "left").withColumn("least", F.when(F.col("n") >= k, F.col("kth")).otherwise(F.lit(NO_SCORE)))
+    away = shared.select("row", "id", "v", "size", "least", shard.alias("home"), block.alias("block")).withColumn("shard", every(n_shards)).where("shard != home")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     ranked = first.unionByName(searched(away)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

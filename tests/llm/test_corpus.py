@@ -95,6 +95,13 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_only_the_query_row_itself_is_left_out(spark):
+    rows = [(0, [3, 0]), (0, [0, 2]), (0, [0, 2]), (1, [1, 1])]
+    got = top_inner_products(spark.createDataFrame(rows, "vec_id long, v array<long>"), F.col("id") == 0, 2).collect()
+    from_each = [[(1, 1, 3), (2, 0, 0)], [(1, 0, 4), (2, 1, 2)], [(1, 0, 4), (2, 1, 2)]]
+    assert Counter((r.query_id, r.rank, r.vec_id, r.score) for r in got) == Counter((0, *r) for found in from_each for r in found)
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(6)
     parts = {"xx": ["ka", "lo", "mi", "ru"], "yy": ["sch", "ein", "ung", "ber"], "zz": ["ção", "nha", "que", "des"]}
