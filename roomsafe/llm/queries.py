@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from roomsafe.llm.decontamination import find_items
 from roomsafe.llm.language_id import identify_language
+from roomsafe.llm.lexical_search import best_documents
 from roomsafe.llm.mixing import document_sizes, mix
 from roomsafe.llm.near_dedup import near_duplicates
 from roomsafe.llm.quality import learn_quality, score_quality
 from roomsafe.llm.repeated_text import removal_digests, remove_repeats
 from roomsafe.llm.sharding import place
+from roomsafe.llm.simhash_dedup import hex_digits, simhash_groups
 from roomsafe.llm.token_counts import count_tokens
 from roomsafe.llm.vector_search import scaled_vectors, top_inner_products
+from roomsafe.llm.whitening import fit_whitening, whiten
 
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
 
@@ -88,3 +91,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts under the lower-casing vocabulary in the folder that TOKENIZER_DIR names."""
     return count_tokens(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share the most telling words with each benchmark item."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions in which they vary most, at unit variance."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", scaled_vectors("embedding").alias("v"))
+    return whiten(vectors, fit_whitening(vectors)).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents, grouped within three differing bits."""
+    groups = simhash_groups(table(spark, folder, "documents"))
+    return groups.select("doc_id", hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")

@@ -85,9 +85,9 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data).astype(np.uint8)
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word (a run of bytes other than ASCII white space), and the words' offsets per document."""
-    space = _SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word (a run of bytes not marked in ``between``, ASCII white space), and the words' offsets per document."""
+    space = between[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -96,9 +96,9 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word with A-Z lower-cased, and the words' offsets per document."""
-    starts, ends, per_document = word_bounds(data, offsets)
+    starts, ends, per_document = word_bounds(data, offsets, between)
     return mixed(range_hashes(prefix_hashes(lower_ascii(data)), starts, ends)), per_document
 
 
