@@ -144,7 +144,7 @@ def best_documents(documents: DataFrame, items: DataFrame, k: int = 20) -> DataF
         if not len(held.vocabulary):
             return documents.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
         ranked = search_block(documents, held, k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        found = ranked.select(F.element_at(F.lit(held.ids), F.col("item").cast("int") + 1).alias("item_id"), "rank", "doc_id", "score")
+        found = ranked.select(F.element_at(F.lit(held.ids), F.col("item").cast("int") + 1).cast("long").alias("item_id"), "rank", "doc_id", "score")
         return cut_lineage(found) if blocks > 1 else found  # lets go of this block's items before the next are read
 
     return reduce(DataFrame.unionByName, map(searched, range(blocks)))
