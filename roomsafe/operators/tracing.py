@@ -125,21 +125,6 @@ def _attended_rooms(tables: Tables) -> DataFrame:
     return tables.attendance.select(F.col("eid").alias("cc_eid"), "floor", "room", "date")
 
 
-def reached_people(tables: Tables) -> DataFrame:
-    """(eid, trace_date, today): everyone reached by a fever declaration of each date, with the earliest day one was sent.
-
-    Of the declarations of one date that reach a room-day, the first ones
-    sent by two different people are enough: one of them is always by
-    somebody else than a given attendee, and none was sent earlier.
-    """
-    room_day = ["floor", "room", "date", "trace_date"]
-    senders = _exposed_rooms(tables).groupBy(*room_day, "eid").agg(F.min("today").alias("today"))
-    first = Window.partitionBy(*room_day).orderBy("today", "eid")
-    two = senders.withColumn("rank", F.row_number().over(first)).filter("rank <= 2")
-    hits = two.join(_attended_rooms(tables), ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
-    return hits.groupBy(F.col("cc_eid").alias("eid"), "trace_date").agg(F.min("today").alias("today"))
-
-
 def quarantine_periods(tables: Tables) -> DataFrame:
     """Every person's quarantines from all fever declarations; periods that overlap or touch are one.
 

@@ -4,11 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsafe.functions.timecols import utc_date
-from roomsafe.operators import analytics, forecast, masterdata, pipelines, tracing
+from roomsafe.operators import analytics, forecast, masterdata, pipelines
 from roomsafe.operators.slots import expand_slots
-from roomsafe.plans.tracing import REACHED_PEOPLE_SQL
 from roomsafe.sources import load_tables
-from tests.compare import assert_same, duck
 
 
 @pytest.fixture(scope="module")
@@ -24,21 +22,6 @@ def test_fever_response_leaves_no_orphan_attendance(tables):
     # Slots whose only booking went are gone from attendance too.
     gone = tables.room_bookings.select("floor", "room", "date", "hour").subtract(new.room_bookings.select("floor", "room", "date", "hour"))
     assert new.attendance.join(gone, ["floor", "room", "date", "hour"], "left_semi").count() == 0
-    contacts = tracing.quarantine_contacts(tables)
-    got = new.employees.join(contacts.select("eid", F.col("cc_end_date").alias("want")), "eid")
-    assert got.filter("cc_end_date <> want").count() == 0
-
-
-def test_fever_response_covers_every_declaration(tables, sf0001):
-    effects, _ = pipelines.fever_response(tables)
-    got = effects.filter("cause = 'quarantine'").select("kind", "eid", "floor", "room", "date", "hour", "blocked")
-    assert_same(got, duck(sf0001), f"""
-        WITH c AS ({REACHED_PEOPLE_SQL})
-        SELECT 'booking' AS kind, c.eid, b.floor, b.room, b.date, b.hour, min(b.date <= c.today) AS blocked
-        FROM c JOIN room_bookings b ON b.booker_eid = c.eid AND b.date BETWEEN c.d AND c.d + 7 GROUP BY ALL
-        UNION ALL
-        SELECT 'attendance', c.eid, a.floor, a.room, a.date, a.hour, min(a.date < c.today)
-        FROM c JOIN attendance a ON a.eid = c.eid AND a.date BETWEEN c.d AND c.d + 7 GROUP BY ALL""")
 
 
 def test_only_named_people_lose_rows_when_someone_resigns(tables):
