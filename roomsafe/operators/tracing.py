@@ -38,7 +38,7 @@ def index_cases(tables: Tables) -> DataFrame:
     )
 
 
-def _approved_known_slots(tables: Tables) -> DataFrame:
+def approved_known_slots(tables: Tables) -> DataFrame:
     return approved_slots(tables.room_bookings).join(
         tables.meeting_rooms.select("floor", "room").distinct(), ["floor", "room"], "left_semi"
     )
@@ -52,7 +52,7 @@ def sites_of(cases: DataFrame, tables: Tables, case_cols: list[str]) -> DataFram
     days = cases.select(*case_cols, "eid", "trace_date", F.explode(window_dates(F.col("trace_date"))).alias("date"))
     return (
         days.join(tables.attendance.select("eid", *SLOT), ["eid", "date"])
-        .join(_approved_known_slots(tables), SLOT, "left_semi")
+        .join(approved_known_slots(tables), SLOT, "left_semi")
         .select(*case_cols, "eid", "trace_date", *SLOT)
         .distinct()
     )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsafe.functions.health import fever_declarations, is_fever, temp_in_range
-from roomsafe.operators import booking, purges, replay
-from roomsafe.operators.slots import SLOT, expand_slots
-from roomsafe.operators.tracing import sites_of, window_dates
+from roomsafe.functions.health import is_fever, temp_in_range, valid_declarations
+from roomsafe.operators import booking, replay
+from roomsafe.operators.slots import SLOT, expand_slots, slot_attendees
+from roomsafe.operators.tracing import approved_known_slots, window_dates
 from roomsafe.session import cut_lineage
 from roomsafe.sources import load_tables, read_table
-from roomsafe.streaming.runner import latest_per_key, read_sink, run_available, run_lowest, table_stream
+from roomsafe.streaming.runner import latest_per_key, read_dates, read_sink, run_available, run_lowest, save_by_date, table_stream
 
+SEAT_SCHEMA = "eid BIGINT, floor INT, room INT, date DATE, hour INT"
 HEALTH_SCHEMA = "eid BIGINT, date DATE, temp DECIMAL(9,6), request_id BIGINT"
 
 
@@ -52,39 +53,27 @@ def stream_fever_contacts(spark: SparkSession, folder: str, root: str, max_files
     only if a declaration with a lower request id arrives later.
     """
     t = load_tables(spark, folder)
-    att = t.attendance.select(F.col("eid").alias("cc_eid"), *SLOT)
-
-    def alerts(batch: DataFrame) -> DataFrame:
-        fevers = fever_declarations(batch, t.employees).select("request_id", "eid", F.col("date").alias("trace_date"))
-        rooms = sites_of(fevers, t, ["request_id"]).select("request_id", "eid", "trace_date", "floor", "room", "hour").distinct()
-        return (
-            rooms.select("*", F.explode(window_dates(F.col("trace_date"))).alias("date"))
-            .join(att, SLOT)
-            .filter(F.col("cc_eid") != F.col("eid"))
-            .groupBy(F.col("eid").alias("index_eid"), "trace_date", "cc_eid")
-            .agg(F.min("request_id").alias("first_request_id"))
-        )
-
     declarations = table_stream(spark, folder, "health_declarations", max_files)
-    return run_lowest(declarations, root, "alerts", "index_eid BIGINT, trace_date DATE, cc_eid BIGINT, first_request_id BIGINT", alerts)
+    fevers = valid_declarations(declarations, t.employees).filter(is_fever(F.col("temp"))).select("request_id", "eid", F.col("date").alias("trace_date"))
+    window = F.explode(window_dates(F.col("trace_date"))).alias("date")
+    seats = t.attendance.select("eid", *SLOT).distinct()
+    sites = fevers.select("*", window).join(seats, ["eid", "date"]).join(approved_known_slots(t), SLOT, "left_semi")
+    met = sites.drop("date").select("*", window).join(seats.withColumnRenamed("eid", "cc_eid"), SLOT).filter(F.col("cc_eid") != F.col("eid"))
+    alerts = met.select(F.col("eid").alias("index_eid"), "trace_date", "cc_eid", F.col("request_id").alias("first_request_id"))
+    return run_lowest(alerts, root, "alerts", "index_eid BIGINT, trace_date DATE, cc_eid BIGINT, first_request_id BIGINT")
 
 
 def stream_capacity_evictions(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
     """Slots cancelled as capacity changes arrive, against static bookings and attendance.
 
     Each slot is written once, and again only if a change with an earlier
-    date arrives later.  A micro-batch reads the rooms that it changes.
+    date arrives later.
     """
     t = load_tables(spark, folder)
-
-    def evicted(batch: DataFrame) -> DataFrame:
-        rooms = batch.select("floor", "room").distinct()
-        touched = {name: getattr(t, name).join(rooms, ["floor", "room"], "left_semi") for name in ("room_bookings", "attendance")}
-        return purges.capacity_evictions(t.replace(capacity_updates=batch, **touched))
-
-    changes = table_stream(spark, folder, "capacity_updates", max_files)
-    schema = "floor INT, room INT, date DATE, hour INT, attendees BIGINT, first_change_date DATE"
-    return run_lowest(changes, root, "evictions", schema, evicted)
+    booked = t.room_bookings.select(*SLOT).distinct().join(slot_attendees(t.attendance), SLOT, "left").fillna(0, ["attendees"])
+    changes = table_stream(spark, folder, "capacity_updates", max_files).select("floor", "room", F.col("date").alias("first_change_date"), "new_cap")
+    full = changes.join(booked, ["floor", "room"]).filter((F.col("first_change_date") <= F.col("date")) & (F.col("attendees") > F.col("new_cap")))
+    return run_lowest(full, root, "evictions", "floor INT, room INT, date DATE, hour INT, attendees BIGINT, first_change_date DATE")
 
 
 def stream_declarations_per_hour(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
@@ -119,25 +108,24 @@ def stream_join_admission(spark: SparkSession, folder: str, root: str, max_files
     """Admit join requests micro-batch by micro-batch, remembering seats across batches.
 
     Each batch is decided first come first served against the given
-    attendance plus the seats granted by earlier batches, read back from the
-    seat sink (only batches before the current one, so a replay sees the
-    same state).  Verdicts are written per batch.
+    attendance plus the seats that earlier batches granted.  Those are saved
+    by date and read for the requested dates only, so a batch does not get
+    slower with all that came before.  Only batches before the current one
+    count, so a replay sees the same state.
     """
     base = load_tables(spark, folder)
     seats_sink = f"{root}/seats"
     verdict_sink = f"{root}/verdicts"
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_sink(spark, seats_sink, "eid BIGINT, floor INT, room INT, date DATE, hour INT").filter(
-            F.col("batch_id") < batch_id
-        )
+        earlier = read_dates(batch, seats_sink, SEAT_SCHEMA, batch_id)
         tables = base.replace(
             room_requests=batch,
             attendance=base.attendance.unionByName(earlier.select(*base.attendance.columns)),
         )
         verdicts = cut_lineage(booking.join_meeting(tables)[0])
         granted = _accepted_hours(batch, verdicts).select("eid", *SLOT)
-        granted.write.mode("overwrite").parquet(f"{seats_sink}/batch_id={batch_id}")
+        save_by_date(granted, seats_sink, batch_id)
         verdicts.write.mode("overwrite").parquet(f"{verdict_sink}/batch_id={batch_id}")
 
     query = (
@@ -155,31 +143,31 @@ def stream_join_admission(spark: SparkSession, folder: str, root: str, max_files
 def stream_room_request_verdicts(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
     """Decide all room requests per micro-batch and keep bookings and attendance current.
 
-    A batch writes the slots that its accepted requests cover, with all
-    their bookings and attendance afterwards.  The next batch takes each such
-    slot from the latest batch before it, and all others from the given
-    tables, so replays are idempotent.
+    A batch saves the slots that its accepted requests cover, with all their
+    bookings and attendance afterwards, by date.  A later batch reads the
+    dates it asks for, takes each such slot from the latest batch before it,
+    and all others from the given tables, so replays are idempotent.
     """
     base = load_tables(spark, folder)
     verdict_sink = f"{root}/verdicts"
     facts = {
         "room_bookings": "floor INT, room INT, date DATE, hour INT, booker_eid BIGINT, approver_eid BIGINT",
-        "attendance": "eid BIGINT, floor INT, room INT, date DATE, hour INT",
+        "attendance": SEAT_SCHEMA,
     }
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        changed = read_sink(spark, f"{root}/slots", "floor INT, room INT, date DATE, hour INT").filter(F.col("batch_id") < batch_id)
+        changed = read_dates(batch, f"{root}/slots", "floor INT, room INT, date DATE, hour INT", batch_id)
         changed = changed.groupBy(*SLOT).agg(F.max("batch_id").alias("batch_id"))
         current = {}
         for name, schema in facts.items():
             given = getattr(base, name)
-            kept = read_sink(spark, f"{root}/{name}", schema).join(changed, [*SLOT, "batch_id"], "left_semi")
+            kept = read_dates(batch, f"{root}/{name}", schema, batch_id).join(changed, [*SLOT, "batch_id"], "left_semi")
             current[name] = given.join(changed, SLOT, "left_anti").select(*given.columns).unionByName(kept.select(*given.columns))
         verdicts, new = replay.process_room_requests(base.replace(room_requests=batch, **current))
         slots = cut_lineage(_accepted_hours(batch, verdicts).select(*SLOT).distinct())
         for name in facts:
-            getattr(new, name).join(slots, SLOT, "left_semi").write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
-        slots.write.mode("overwrite").parquet(f"{root}/slots/batch_id={batch_id}")
+            save_by_date(getattr(new, name).join(slots, SLOT, "left_semi"), f"{root}/{name}", batch_id)
+        save_by_date(slots, f"{root}/slots", batch_id)
         verdicts.write.mode("overwrite").parquet(f"{verdict_sink}/batch_id={batch_id}")
 
     query = (

@@ -1,6 +1,7 @@
+import datetime as dt
 import os
-import time
 import tempfile
+import time
 
 import pytest
 
@@ -9,7 +10,7 @@ from roomsafe.plans import streams as plans
 from roomsafe.sources import load_tables, read_table
 from roomsafe.streaming import jobs
 from roomsafe.session import fresh_root
-from roomsafe.streaming.runner import read_sink
+from roomsafe.streaming.runner import read_dates, read_sink, save_by_date
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -131,3 +132,16 @@ def test_room_request_stream_carries_state_across_batches(spark, sf0001):
         verdicts, tables = replay.process_room_requests(tables.replace(room_requests=part))
         want.update(_verdict_rows(verdicts))
     assert _verdict_rows(got) == want
+
+
+def test_saved_dates_are_read_alone_and_replaced_by_a_repeated_batch(spark, tmp_path):
+    sink, schema = str(tmp_path / "state"), "eid BIGINT, date DATE"
+    rows = lambda *found: spark.createDataFrame([(eid, dt.date(2024, 1, day)) for eid, day in found], schema)
+    read = lambda batch, batch_id: sorted(r.eid for r in read_dates(batch, sink, schema, batch_id).collect())
+    assert read(rows((0, 1)), 0) == []
+    save_by_date(rows((1, 1), (2, 2)), sink, 0)
+    save_by_date(rows((3, 1)), sink, 1)
+    save_by_date(rows((3, 1)), sink, 1)
+    assert read(rows((0, 1)), 2) == [1, 3] and read(rows((0, 1), (0, 2), (0, 3)), 1) == [1, 2]
+    assert all("date=2024-01-01" in f for f in read_dates(rows((0, 1)), sink, schema, 2).inputFiles())
+    assert read(rows((0, 3)), 2) == read(rows(), 2) == []
