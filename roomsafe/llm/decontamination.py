@@ -101,17 +101,17 @@ def plain_words(text: F.Column) -> F.Column:
     return F.when(text.rlike(r"[\x{E00}-\x{17FF}\x{2E00}-\x{10FFFF}]"), F.regexp_replace(plain, UNSPACED, " $0 ")).otherwise(plain)
 
 
-def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_words: int = 8) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_words: int = 1) -> DataFrame:
     """(doc_id, item_id, edits) for each item that occurs in a document with few edits.
 
     ``documents`` has doc_id and text, ``items`` item_id and text.  Case and punctuation don't count.  An item occurs
     where at most ``percent`` (under 100) of its number of words have to be inserted, deleted or replaced; edits is the
-    least number.  Every such item is found, whatever its length.  Items of under ``least_words`` words are found only
-    where they stand without edits.  Null item_ids and texts, and texts without a word, are left out.  Rows with the
+    least number.  Every such item is found, whatever its length; items of under ``least_words`` words are not looked for.
+    Null item_ids and texts, and texts without a word, are left out.  Rows with the
     same doc_id, null included, give one row per item; doc_id may be a struct.  Items go to all tasks in blocks of
     limited rows and characters, one after another, so neither the driver nor a task ever holds more than one block.
     """
-    usable = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim(plain_words(F.col("text"))).alias("text")).dropna().where("text != ''").distinct()
+    usable = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim(plain_words(F.col("text"))).alias("text")).dropna().where("text != ''").where(F.size(F.split("text", r"\s+")) >= least_words).distinct()
     size = usable.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters")).first()
     blocks = max(1, -(-size.items // ITEM_BLOCK), -(-size.characters // BLOCK_CHARACTERS))
     key, kind = document_key(documents)
@@ -119,7 +119,7 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_
 
     def searched(block: int) -> DataFrame:
         held = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        matcher = _matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent, least_words)
+        matcher = _matcher([r.item_id for r in held], [item_words(r.text) for r in held], percent)
         part = rows.mapInArrow(matcher, f"doc_id {kind}, item_id long, edits long")
         return cut_lineage(part) if blocks > 1 else part  # lets go of this block's items before the next are read
 
@@ -127,8 +127,8 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 20, least_
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def _matcher(ids: list[int], texts: list[np.ndarray], percent: int, least_words: int):
-    allowed = [len(text) * percent // 100 if len(text) >= least_words else 0 for text in texts]
+def _matcher(ids: list[int], texts: list[np.ndarray], percent: int):
+    allowed = [len(text) * percent // 100 for text in texts]
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PieceIndex(texts, allowed)

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_ROWS = 1_000
+LEAST_WEIGHT = 1e-6
+# Parts of a source's documents whose quality weights stand for all when its random order is cut into ranges.
+WEIGHT_SAMPLES = [n / 32 for n in range(1, 32, 2)]
 
 
 def word_count(text: Column) -> Column:
@@ -36,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("__cap").over(before), F.lit(0.0))) / F.sum("__weight").over(rest)
     found = weighted.withColumn("__level", level).withColumn(
         "__level", F.min(F.when(F.col("__level") <= F.col("__reach"), F.struct("__reach", "__level"))).over(everything)["__level"])
-    return found.select("source", "source_size", "n_rows",
+    return found.select(*sizes.columns,
                         F.least("__cap", F.coalesce(F.col("__level") * F.col("__weight"), F.col("__cap"))).alias("target"))
 
 
@@ -48,25 +51,28 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 def mix(sizes: DataFrame, quality: Column, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17) -> DataFrame:
     """How often the mix reads each document: doc_id, text_key, size, source_size, target, copies, taken.
 
-    ``sizes`` comes from ``document_sizes``; ``quality`` is a weight of 1 or more, null counting as 1.
+    ``sizes`` comes from ``document_sizes``; ``quality`` is any positive weight, null counting as 1 and less than
+    LEAST_WEIGHT as that.  Only the proportions of the weights matter.
     The draw depends on doc_id, text_key and ``seed`` alone, so reruns agree.  The document at which the budget
     ends is taken if that brings the source nearer to its target.  Empty and null texts have size 0, are
     read with the complete epochs and take no words.  Repeated rows are separate documents.
 
     Running sizes are summed in two steps, within ranges of the random order and over the ranges, so
-    that no task holds a whole source.
+    that no task holds a whole source.  The ranges follow the distribution that the source's weights
+    give the random order, so they hold about as many documents each.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_key"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rows = sizes.select(
-        "doc_id", "source", "size", "text_key",
-        (-F.log(draw) / F.greatest(F.coalesce(quality, F.lit(1.0)), F.lit(1.0))).alias("__order"))
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
+    weight = F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(LEAST_WEIGHT))
+    rows = sizes.select("doc_id", "source", "size", "text_key", weight.alias("__quality")).withColumn("__order", -F.log(draw) / F.col("__quality"))
+    sources = rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_rows"), F.percentile_approx("__quality", WEIGHT_SAMPLES).alias("__weights"))
     targets = source_targets(sources, weights, most).withColumns({
         "__epochs": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1)),
         "__ranges": F.ceil(F.col("n_rows") / GROUP_ROWS),
     }).withColumn("__rest", F.col("target") - F.col("__epochs") * F.col("source_size"))
+    held = lambda order: F.aggregate("__weights", F.lit(0.0), lambda total, weight: total + 1 - F.exp(-weight * order)) / F.size("__weights")
     placed = rows.join(targets.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source"))).withColumn(
-        "__range", F.floor((1 - F.exp(-F.col("__order"))) * F.col("__ranges")))
+        "__range", F.floor(held(F.col("__order")) * F.col("__ranges")))
     in_range = Window.partitionBy("source", "__range").orderBy("__order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     per_range = placed.groupBy("source", "__range").agg(F.sum("size").alias("__held"))
     earlier = Window.partitionBy("source").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)

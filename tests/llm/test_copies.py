@@ -106,7 +106,7 @@ def test_items_of_every_length_are_found_at_the_edit_limit(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefghijklmno") for _ in range(5))
     items, rows, want = [], [], {}
-    for length in [8, 9, 10, 14, 19, 27, 28, 55, 56, 59, 112, 250]:
+    for length in [5, 6, 7, 8, 9, 10, 14, 19, 27, 28, 55, 56, 59, 112, 250]:
         items.append([word() for _ in range(length)])
         for copy in range(20):
             edited, limit = [[w] for w in items[-1]], length // 5
@@ -133,11 +133,13 @@ def test_short_items_and_scripts_without_spaces(spark):
             (4, f"abc{thai}12"), (5, "seventy"), (6, "six seven, seven"), (7, letters(90)), (8, "")]
     found = find_items(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (3, 2, 3), (4, 3, 0), (6, 4, 0)}
+    longer = find_items(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"), least_words=5)
+    assert {(r.doc_id, r.item_id) for r in longer.collect()} == {(3, 2), (4, 3)}
 
 
 def test_blocks_of_items_are_let_go(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEM_BLOCK", 2)
-    items = [(n, f"item number {n} of the list") for n in range(6)]
+    items = [(n, f"item {n} and {n} of the list") for n in range(6)]
     found = find_items(frame(spark, items), spark.createDataFrame(items, "item_id long, text string"))
     assert "MapInArrow" not in found._jdf.queryExecution().toString()
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(6)}

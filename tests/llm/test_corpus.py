@@ -77,6 +77,18 @@ def test_targets_and_mix(spark, monkeypatch):
     assert repeat_rows(documents.dropDuplicates(["doc_id", "text"]), result).count() == sum(copies.values())
 
 
+def test_weights_below_one_select_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 20)
+    rows = [(n, "a b c", "small" if n < 3000 else "large") for n in range(9000)]
+    sizes = document_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    mixed = lambda low, high: mix(sizes, F.when(F.col("doc_id") % 2 == 0, low).otherwise(high), weights=(1, 4)).collect()
+    got = {r.doc_id: r.copies for r in mixed(0.02, 0.08)}
+    assert got == {r.doc_id: r.copies for r in mixed(1.0, 4.0)}
+    once = Counter(n % 2 for n, copies in got.items() if n >= 3000 and copies)
+    # A fifth of all words is three tenths of the larger source.
+    assert sum(once.values()) == pytest.approx(1800, abs=2) and 2.8 < once[1] / once[0] < 4.2
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 5)
