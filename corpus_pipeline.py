@@ -18,6 +18,8 @@ from roomsafe.llm.queries import SHARDS, quality_weights, table
 from roomsafe.llm.sharding import place
 from roomsafe.session import ensure_checkpoint_dir
 
+LEAST_ITEM_WORDS = 8
+
 
 def row_key() -> Column:
     """Tells rows apart that share a doc_id or have none; sorts by doc_id, rows without one last."""
@@ -42,8 +44,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return without(docs, find_items(docs.select(row_key(), "text"), table(spark, folder, "benchmark")))
+    """Documents that hold no benchmark item; items of under LEAST_ITEM_WORDS words are too common to reject a document."""
+    return without(docs, find_items(docs.select(row_key(), "text"), table(spark, folder, "benchmark"), least_words=LEAST_ITEM_WORDS))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
