@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsafe.operators import masterdata
+from roomsafe.operators import admin_replay, masterdata
 from roomsafe.plans.saving import run_and_save
 
 
@@ -66,7 +66,7 @@ SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END
 
 
 def add_employee(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return run_and_save(spark, folder, "add_employee", masterdata.add_employee, out)
+    return run_and_save(spark, folder, "add_employee", admin_replay.add_employee, out)
 
 
 def remove_employee(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -87,11 +87,10 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
 def write_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists") -> None:
     """Write named DataFrames as ``<folder>/<name>.parquet``.
 
-    The large facts are partitioned by ``date`` so that later date-bounded
-    reads prune whole directories.
+    In the large facts the rows of a date lie together, so that date-bounded
+    reads skip most files, and a crowded date gets several.
     """
     for name, df in tables.items():
-        writer = df.write.mode(mode)
         if name in ("attendance", "room_bookings") and "date" in df.columns:
-            writer = writer.partitionBy("date")
-        writer.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+            df = df.hint("rebalance", "date").sortWithinPartitions("date")
+        df.write.mode(mode).parquet(f"{folder.rstrip('/')}/{name}.parquet")

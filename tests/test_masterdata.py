@@ -3,7 +3,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from roomsafe.operators import masterdata
+from roomsafe.operators import admin_replay, masterdata
 from roomsafe.plans import masterdata as plans
 from roomsafe.sources import load_tables
 from tests.compare import assert_same, duck
@@ -61,7 +61,7 @@ def _pdf(df):
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_add_employee_equals_serial(spark, request, which):
     t = load_tables(spark, request.getfixturevalue(which))
-    got = {r.request_id: (r.status, r.reason, r.eid, r.email) for r in masterdata.add_employee(t)[0].collect()}
+    got = {r.request_id: (r.status, r.reason, r.eid, r.email) for r in admin_replay.add_employee(t)[0].collect()}
     req = _pdf(t.admin_requests.filter("action = 'add_employee'"))
     assert got == serial_add_employee(_pdf(t.employees), _pdf(t.departments), req)
 
@@ -88,29 +88,31 @@ def test_add_employee_renumbers_after_a_long_email(spark):
     )
     base = load_tables(spark, _folder())
     tables = base.replace(employees=emp, departments=deps, admin_requests=req)
-    got = {r.request_id: (r.status, r.reason, r.eid, r.email) for r in masterdata.add_employee(tables)[0].collect()}
+    got = {r.request_id: (r.status, r.reason, r.eid, r.email) for r in admin_replay.add_employee(tables)[0].collect()}
     assert got == serial_add_employee(_pdf(emp), _pdf(deps), _pdf(req))
     assert got[1] == ("accepted", None, 8, long_name + "8@gmail.com")
     assert got[7][2] == 10
 
 
-def test_many_long_emails_take_few_passes(spark, sf0001, monkeypatch):
-    """Made-up names around the longest e-mail that ids of two and of three digits allow."""
+@pytest.mark.parametrize("part_turns", [1 << 16, 50])
+def test_many_clashing_emails_take_few_passes(spark, sf0001, monkeypatch, part_turns):
+    """Made-up names around the longest e-mail that ids of two and of three digits allow, and names whose next address is taken."""
+    monkeypatch.setattr(admin_replay, "PART_TURNS", part_turns)
     t = load_tables(spark, sf0001)
-    emp = spark.createDataFrame([(95, 1, "A", "a@gmail.com", None, None, None, None, None)], t.employees.schema)
+    emp = spark.createDataFrame([(95 - n, 1, "A", f"Zed{n + 97}@gmail.com", None, None, None, None, None) for n in range(0, 60, 3)], t.employees.schema)
     deps = spark.createDataFrame([(1, "D")], t.departments.schema)
-    names = [c * n for c in "abcdefgh" for n in (39, 38, 37, 38, 39, 5)]
+    names = [c * n for c in "abcdefgh" for n in (39, 38, 37, 38, 39, 5)] + ["Z ed"] * 100 + ["b", *["Zed"] * 20] * 5
     requests = spark.createDataFrame(
         [(i, "add_employee", 1, name, "JUNIOR") for i, name in enumerate(names)], "request_id LONG, action STRING, did LONG, ename STRING, kind STRING"
     )
     requests = t.admin_requests.limit(0).unionByName(requests, allowMissingColumns=True)
     passes = []
-    numbered = masterdata.consecutive_positions
-    monkeypatch.setattr(masterdata, "consecutive_positions", lambda *args: passes.append(1) or numbered(*args))
-    verdicts, _ = masterdata.add_employee(t.replace(employees=emp, departments=deps, admin_requests=requests))
+    follow = admin_replay._consequences
+    monkeypatch.setattr(admin_replay, "_consequences", lambda *args: passes.append(1) or follow(*args))
+    verdicts, _ = admin_replay.add_employee(t.replace(employees=emp, departments=deps, admin_requests=requests))
     got = {r.request_id: (r.status, r.reason, r.eid, r.email) for r in verdicts.collect()}
     assert got == serial_add_employee(_pdf(emp), _pdf(deps), _pdf(requests))
-    assert sum(v[0] == "rejected" for v in got.values()) > 20 and len(passes) <= 4
+    assert sum(v[0] == "rejected" for v in got.values()) > 100 and len(passes) <= 2
 
 
 def _folder():
