@@ -24,9 +24,9 @@ LOOKBACK_DAYS = 3
 QUARANTINE_DAYS = 7
 
 
-def window_dates(trace_date: Column) -> Column:
-    """The look-back dates ``[D - 3, D)`` as an array."""
-    return F.sequence(F.date_sub(trace_date, LOOKBACK_DAYS), F.date_sub(trace_date, 1))
+def window_dates(trace_date: Column, include_trace_day: bool = False) -> Column:
+    """The look-back dates ``[D - 3, D)`` as an array, or ``[D - 3, D]`` with ``include_trace_day``."""
+    return F.sequence(F.date_sub(trace_date, LOOKBACK_DAYS), F.date_sub(trace_date, 0 if include_trace_day else 1))
 
 
 def index_cases(tables: Tables) -> DataFrame:
@@ -44,12 +44,12 @@ def approved_known_slots(tables: Tables) -> DataFrame:
     )
 
 
-def sites_of(cases: DataFrame, tables: Tables, case_cols: list[str]) -> DataFrame:
+def sites_of(cases: DataFrame, tables: Tables, case_cols: list[str], include_trace_day: bool = False) -> DataFrame:
     """Approved slots each case attended in its window.
 
     ``cases`` carries ``eid`` and ``trace_date`` plus ``case_cols``.
     """
-    days = cases.select(*case_cols, "eid", "trace_date", F.explode(window_dates(F.col("trace_date"))).alias("date"))
+    days = cases.select(*case_cols, "eid", "trace_date", F.explode(window_dates(F.col("trace_date"), include_trace_day)).alias("date"))
     return (
         days.join(tables.attendance.select("eid", *SLOT), ["eid", "date"])
         .join(approved_known_slots(tables), SLOT, "left_semi")
@@ -105,7 +105,7 @@ def exposure_by_room(tables: Tables) -> DataFrame:
     return cases.join(slots, ["floor", "room"]).select("floor", "room", "fever_cases", "exposed_slots")
 
 
-def _exposed_rooms(tables: Tables) -> DataFrame:
+def _exposed_rooms(tables: Tables, include_trace_day: bool = False) -> DataFrame:
     """(request_id, eid, trace_date, today, floor, room, date): the room-days through which each fever declaration reaches people.
 
     ``today`` is the UTC day on which the declaration was sent.
@@ -114,10 +114,10 @@ def _exposed_rooms(tables: Tables) -> DataFrame:
         "request_id", "eid", F.col("date").alias("trace_date"), utc_date(F.col("declared_at")).alias("today")
     )
     return (
-        sites_of(decl, tables, ["request_id", "today"])
+        sites_of(decl, tables, ["request_id", "today"], include_trace_day)
         .select("request_id", "eid", "trace_date", "today", "floor", "room")
         .distinct()
-        .select("*", F.explode(window_dates(F.col("trace_date"))).alias("date"))
+        .select("*", F.explode(window_dates(F.col("trace_date"), include_trace_day)).alias("date"))
     )
 
 
@@ -178,6 +178,31 @@ def quarantine_contacts(tables: Tables) -> DataFrame:
     ).select(F.col("cc_eid").alias("eid"), "cc_end_date", "request_id")
 
 
+def _longest_end(tables: Tables, name: str, include_trace_day: bool) -> DataFrame:
+    """Per contact the latest quarantine end of all declarations, whatever their order.
+
+    As above, two declarers per room-day are enough: here those with the latest dates.
+    """
+    latest = _exposed_rooms(tables, include_trace_day).groupBy("floor", "room", "date", "eid").agg(F.max("trace_date").alias("trace_date"))
+    last = Window.partitionBy("floor", "room", "date").orderBy(F.desc("trace_date"), "eid")
+    two = latest.withColumn("rank", F.row_number().over(last)).filter("rank <= 2")
+    hits = two.join(_attended_rooms(tables), ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
+    return hits.groupBy(F.col("cc_eid").alias("eid")).agg(F.date_add(F.max("trace_date"), QUARANTINE_DAYS).alias(name))
+
+
+def quarantine_gaps(tables: Tables) -> DataFrame:
+    """People whose stored quarantine ends before it should, or who have none.
+
+    ``stored_end`` is the end that the latest declaration sets, ``longest_end``
+    the latest end of all declarations, and ``full_end`` the same if tracing
+    also looked at the day of the fever itself.
+    """
+    stored = quarantine_contacts(tables).select("eid", F.col("cc_end_date").alias("stored_end"))
+    full = _longest_end(tables, "full_end", True)
+    ends = full.join(stored, "eid", "left").join(_longest_end(tables, "longest_end", False), "eid", "left")
+    return ends.filter(~F.col("full_end").eqNullSafe(F.col("stored_end"))).select("eid", "stored_end", "longest_end", "full_end")
+
+
 def apply_quarantine(tables: Tables, contacts: DataFrame) -> Tables:
     """Employees with the new ``cc_end_date`` of every reached contact."""
     emp = tables.employees

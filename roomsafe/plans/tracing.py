@@ -98,6 +98,28 @@ SELECT cc AS eid, arg_max(t + 7, request_id) AS cc_end_date, max(request_id) AS
 """
 
 
+def quarantine_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.quarantine_gaps(load_tables(spark, folder))
+
+
+def _latest_end_sql(name: str, before: str) -> str:
+    """Latest quarantine end per contact; ``before`` compares a date of the window with the fever's date."""
+    return f"""
+SELECT c.eid, max(d.date + 7) AS {name} FROM d
+JOIN attendance a ON a.eid = d.eid AND a.date >= d.date - 3 AND a.date {before} d.date
+JOIN ap ON ap.floor = a.floor AND ap.room = a.room AND ap.date = a.date AND ap.hour = a.hour
+JOIN attendance c ON c.floor = a.floor AND c.room = a.room AND c.date >= d.date - 3 AND c.date {before} d.date AND c.eid <> d.eid
+GROUP BY c.eid"""
+
+
+QUARANTINE_GAPS_SQL = f"""
+WITH stored AS ({QUARANTINE_CONTACTS_SQL}), d AS ({FEVER_DECLARATIONS_SQL}), ap AS ({APPROVED_SLOTS_SQL}),
+longest AS ({_latest_end_sql("longest_end", "<")}), whole AS ({_latest_end_sql("full_end", "<=")})
+SELECT eid, CAST(stored.cc_end_date AS DATE) AS stored_end, CAST(longest_end AS DATE) AS longest_end, CAST(full_end AS DATE) AS full_end
+FROM whole LEFT JOIN stored USING (eid) LEFT JOIN longest USING (eid) WHERE full_end IS DISTINCT FROM stored.cc_end_date
+"""
+
+
 def quarantine_periods(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.quarantine_periods(load_tables(spark, folder))
 

@@ -13,6 +13,7 @@ CASES = [
     (plans.quarantine_purge, plans.QUARANTINE_PURGE_SQL),
     (plans.fever_purge, plans.FEVER_PURGE_SQL),
     (plans.resignation_purge, plans.RESIGNATION_PURGE_SQL),
+    (plans.quarantine_gaps, plans.QUARANTINE_GAPS_SQL),
     (plans.contact_fever_rate, plans.CONTACT_FEVER_RATE_SQL),
     (plans.capacity_evictions, plans.CAPACITY_EVICTIONS_SQL),
 ]
