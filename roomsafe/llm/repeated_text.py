@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsafe.llm.text_arrays import U64, mixed, prefix_hashes, range_hashes, text_slices
@@ -124,9 +124,8 @@ def repeated_ranges(documents: DataFrame, length: int, group_pieces: int = GROUP
     place = ["text_a", "text_b", "first", "last"]
     kinds = near.groupBy("anchor", "piece").agg(F.count("*").alias("times"), F.min(F.struct(*place)).alias("at"))
     whole = near.join(kinds.where("times > 1").select("anchor", "piece"), ["anchor", "piece"], "left_semi").select(*place).distinct()
-    around = Window.partitionBy("anchor")
-    counted = kinds.withColumns({"kinds": F.count("*").over(around), "least": F.min("times").over(around)})
-    unsettled = counted.where("kinds > 1 AND least = 1").select("anchor", "kinds", "at.*")
+    counted = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 AND least = 1")
+    unsettled = kinds.join(counted, "anchor").select("anchor", "kinds", "at.*")
     per_text = unsettled.groupBy(*TEXT_KEYS).agg(F.collect_list(F.struct("anchor", "kinds", "first", "last")).alias("p"))
     held = texts.select(*TEXT_KEYS, "text").join(per_text, TEXT_KEYS).dropDuplicates(TEXT_KEYS).select(*TEXT_KEYS, "text", F.explode("p").alias("p"))
     cut = F.substring(F.col("text").cast("binary"), F.col("p.first") + 1, F.col("p.last") - F.col("p.first") + length)
