@@ -7,6 +7,7 @@ capacities.
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,16 +61,19 @@ def findings_by_day(tables: Tables, dates: DataFrame | None = None) -> DataFrame
 
 
 def refresh_findings(tables: Tables, folder: str, dates: DataFrame | None = None) -> None:
-    """Check ``dates`` (all dates with facts, if not given) and replace their stored findings in ``folder``.
+    """Check ``dates`` (all dates with facts, if not given) and add their findings to those stored in ``folder``.
 
-    A row without a rule marks each checked date, so a date whose findings are
-    gone is replaced as well.
+    Each call adds a run; a date's latest run counts.  A row without a rule
+    marks each checked date, so that findings that are gone are replaced, too.
     """
     checked = dates if dates is not None else reduce(DataFrame.unionByName, [getattr(tables, name).select("date") for name in FACTS])
     marks = checked.select("date").dropna().distinct().select("date", F.lit("checked").alias("audit"), F.lit(None).cast("string").alias("rule"), F.lit(0).cast("long").alias("findings"))
-    found = findings_by_day(tables, dates).unionByName(marks).hint("rebalance", "date")
-    found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(folder)
+    found = findings_by_day(tables, dates).unionByName(marks).hint("rebalance").sortWithinPartitions("date")
+    found.write.parquet(f"{folder}/run={time.time_ns()}")
 
 
 def stored_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{FINDINGS}, date DATE").parquet(folder).filter("rule IS NOT NULL").select("date", "audit", "rule", "findings")
+    """The findings of each date's latest run."""
+    rows = spark.read.schema(f"date DATE, {FINDINGS}, run BIGINT").parquet(folder)
+    latest = rows.filter("rule IS NULL").groupBy("date").agg(F.max("run").alias("run"))
+    return rows.filter("rule IS NOT NULL").join(latest, ["date", "run"], "left_semi").select("date", "audit", "rule", "findings")
