@@ -1,4 +1,4 @@
-"""Outbreak graphs over fever cases: clusters and reach by hops."""
+"""Outbreak graphs over fever cases: clusters, reach by hops and chains of infection."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomsafe.functions.components import connected_components
 from roomsafe.operators.slots import SLOT
-from roomsafe.operators.tracing import exposure_sites, index_cases, window_dates
+from roomsafe.operators.tracing import QUARANTINE_DAYS, exposure_sites, index_cases, sites_of, window_dates
 from roomsafe.session import cut_lineage
 from roomsafe.sources import Tables
 
@@ -63,3 +63,54 @@ def exposure_hops(tables: Tables) -> DataFrame:
         .join(n2, case, "left")
         .select(*case, F.coalesce(F.col("hop1"), zero).alias("hop1"), F.coalesce(F.col("hop2"), zero).alias("hop2"))
     )
+
+
+def _likely_sources(onsets: DataFrame, tables: Tables) -> DataFrame:
+    """(eid, source_eid) of every case that sat with an earlier one.
+
+    Cases with the same onset are alike as sources but for their ids, so each slot keeps one of them per onset,
+    at most one for each day of the look-back window.  No pairs of cases are formed.
+    """
+    infectious = (
+        sites_of(onsets.withColumnRenamed("onset", "trace_date"), tables, [])
+        .groupBy(*SLOT, F.col("trace_date").alias("source_onset"))
+        .agg(F.min("eid").alias("source_eid"))
+    )
+    return (
+        tables.attendance.select("eid", *SLOT)
+        .join(onsets, "eid")
+        .join(infectious, SLOT)
+        .filter(F.date_diff("onset", "source_onset").between(1, QUARANTINE_DAYS))
+        .groupBy("eid")
+        .agg(F.max(F.struct("source_onset", (-F.col("source_eid")).alias("id"))).alias("latest"))
+        .select("eid", (-F.col("latest.id")).alias("source_eid"))
+    )
+
+
+def infection_chains(tables: Tables) -> DataFrame:
+    """Every fever case with its likely source, the first case of its chain and the steps from there.
+
+    A case starts with a person's first fever.  Its source is a case that began 1 to 7 days earlier and sat in the
+    same approved slot in the three days before falling ill itself: the latest such case, then the one with the
+    lowest id.  A case without a source is the first of its chain, at generation 0.  ``infected`` counts the cases
+    that have this one as their source.
+
+    Each round doubles the steps looked back, so rounds grow with the logarithm of the longest chain; cases that have reached
+    their chain's first case take no further part.
+    """
+    onsets = cut_lineage(index_cases(tables).groupBy(F.col("index_eid").alias("eid")).agg(F.min("trace_date").alias("onset")))
+    sources = cut_lineage(onsets.join(_likely_sources(onsets, tables), "eid", "left"))
+    step = F.col("source_eid").isNotNull()
+    reached = sources.select("eid", F.coalesce("source_eid", "eid").alias("first_eid"), step.cast("int").alias("generation"), (~step).alias("done"))
+    while not reached.filter("NOT done").isEmpty():
+        ahead = reached.select(F.col("eid").alias("first_eid"), F.col("first_eid").alias("next"), F.col("generation").alias("more"), F.col("done").alias("ended"))
+        moved = reached.filter("NOT done").join(ahead, "first_eid").select(
+            "eid", F.col("next").alias("first_eid"), (F.col("generation") + F.col("more")).alias("generation"), F.col("ended").alias("done")
+        )
+        reached = cut_lineage(reached.filter("done").unionByName(moved))
+    infected = sources.filter(step).groupBy(F.col("source_eid").alias("eid")).agg(F.count("*").alias("infected"))
+    return (
+        sources.join(reached, "eid")
+        .join(infected, "eid", "left")
+        .select("eid", "onset", "source_eid", "first_eid", "generation", F.coalesce("infected", F.lit(0).cast("bigint")).alias("infected"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsafe.functions.health import HEALTH_ROWS_SQL
 from roomsafe.operators import graph
+from roomsafe.plans.tracing import CONTACT_TRACING_BY_SESSION_SQL
 from roomsafe.sources import load_tables
 
 
@@ -17,6 +18,10 @@ def exposure_hops(spark: SparkSession, folder: str) -> DataFrame:
     return graph.exposure_hops(load_tables(spark, folder))
 
 
+def infection_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.infection_chains(load_tables(spark, folder))
+
+
 EXPOSURE_HOPS_SQL = f"""
 WITH h AS ({HEALTH_ROWS_SQL}), c AS (SELECT eid AS i, date AS t FROM h WHERE fever),
 a AS (SELECT DISTINCT eid, floor, room, date, hour FROM attendance),
@@ -30,3 +35,17 @@ SELECT c.i AS index_eid, c.t AS trace_date,
        (SELECT count(*) FROM p2 WHERE p2.i = c.i AND p2.t = c.t) AS hop2
 FROM c
 """
+
+INFECTION_CHAINS_SQL = f"""
+WITH RECURSIVE h AS ({HEALTH_ROWS_SQL}), c AS (SELECT eid, min(date) AS onset FROM h WHERE fever GROUP BY eid),
+met AS ({CONTACT_TRACING_BY_SESSION_SQL}),
+ranked AS (SELECT b.eid, a.eid AS source_eid, row_number() OVER (PARTITION BY b.eid ORDER BY a.onset DESC, a.eid) AS place
+           FROM met JOIN c a ON a.eid = met.index_eid AND a.onset = met.trace_date JOIN c b ON b.eid = met.cc_eid
+           WHERE b.onset - a.onset BETWEEN 1 AND 7),
+s AS (SELECT c.eid, c.onset, r.source_eid FROM c LEFT JOIN ranked r ON r.eid = c.eid AND r.place = 1),
+chain AS (SELECT eid, eid AS first_eid, 0 AS generation FROM s WHERE source_eid IS NULL
+          UNION ALL SELECT s.eid, chain.first_eid, chain.generation + 1 FROM s JOIN chain ON s.source_eid = chain.eid)
+SELECT s.eid, s.onset, s.source_eid, chain.first_eid, chain.generation,
+       (SELECT count(*) FROM s other WHERE other.source_eid = s.eid) AS infected
+FROM s JOIN chain USING (eid)
+"""
