@@ -34,9 +34,10 @@ def first_hour(start_seconds: Column) -> Column:
     return F.floor(start_seconds / 3600).cast("int")
 
 
-def end_hour(end_seconds: Column) -> Column:
-    """Exclusive end hour: the end plus 59 minutes, wrapping at midnight."""
-    return F.floor(((end_seconds + END_ROUNDING_SECONDS) % SECONDS_PER_DAY) / 3600).cast("int")
+def end_hour(end_seconds: Column, wrap_midnight: bool = True) -> Column:
+    """Exclusive end hour: the end plus 59 minutes, which wraps at midnight or, without ``wrap_midnight``, stops there."""
+    rounded = end_seconds + END_ROUNDING_SECONDS
+    return F.floor((rounded % SECONDS_PER_DAY if wrap_midnight else rounded) / 3600).cast("int")
 
 
 def hour_range(lo: Column, hi: Column) -> Column:
@@ -50,14 +51,14 @@ def hour_range(lo: Column, hi: Column) -> Column:
     )
 
 
-def with_hour_bounds(df: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
+def with_hour_bounds(df: DataFrame, start: str = "start_time", end: str = "end_time", wrap_midnight: bool = True) -> DataFrame:
     """Add ``lo_hour`` (first covered hour) and ``hi_hour`` (exclusive end hour).
 
     Each clock text is parsed once into its own column; Catalyst keeps the
     parse in that projection instead of inlining it into every later use.
     """
     return df.withColumn("lo_hour", first_hour(clock_seconds(F.col(start)))).withColumn(
-        "hi_hour", end_hour(clock_seconds(F.col(end)))
+        "hi_hour", end_hour(clock_seconds(F.col(end)), wrap_midnight)
     )
 
 

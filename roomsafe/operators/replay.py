@@ -17,6 +17,7 @@ attends that slot at the moment.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roomsafe.functions.capacity import latest_capacity
+from roomsafe.functions.capacity import capacity_on_days, latest_capacity
 from roomsafe.functions.health import health_rows
 from roomsafe.functions.timecols import utc_date
 from roomsafe.operators.booking import PERSON_HOUR, fever_today, person_status, quarantined
@@ -46,13 +47,34 @@ RULES = {
 # ``world`` keeps replays apart that must not see each other's requests.
 EVENT_SCHEMA = (
     "world STRING, floor INT, room INT, date DATE, hour INT, step INT, request_id BIGINT, action STRING, eid BIGINT, "
-    "approved BOOLEAN, fixed INT, capacity INT, exempt BOOLEAN, late BOOLEAN, first BOOLEAN, blocked BOOLEAN"
+    "approved BOOLEAN, fixed INT, capacity INT, exempt BOOLEAN, late BOOLEAN, cancels BOOLEAN, blocked BOOLEAN"
 )
 OUTCOME_SCHEMA = f"{EVENT_SCHEMA}, rule INT, until BIGINT, approver_eid BIGINT"
 EVENT_COLUMNS = [c.split()[0] for c in EVENT_SCHEMA.split(", ")]
 REQUEST = ["world", "request_id"]
 
 
+@dataclass(frozen=True)
+class Policy:
+    """Points on which an office may want other rules than the standing ones, which are the defaults.
+
+    - ``wrap_midnight``: a range that ends at 23:01 or later covers nothing.  Otherwise it runs to midnight.
+    - ``capacity_in_force``: rooms hold what they hold on the day of the meeting.  Otherwise the newest capacity counts,
+      even if it is not yet in force.
+    - ``only_feverish_leave``: of those without a quarantine, only people whose latest declaration shows a fever may leave
+      an approved meeting.  Otherwise everybody may who has ever declared a temperature.
+    - ``cancel_all_hours``: a booker who leaves cancels each hour they booked in the range.  Otherwise only the first one.
+    """
+
+    wrap_midnight: bool = True
+    capacity_in_force: bool = False
+    only_feverish_leave: bool = False
+    cancel_all_hours: bool = False
+
+
+STANDING = Policy()
+
+
 class _Slot:
     """Who books and who attends one slot, while its events pass in order.
 
@@ -97,7 +119,7 @@ class _Slot:
             broken = broken if eid in self.bookings else []
         else:
             broken = broken + ([2] if self.approved() and not e["exempt"] else []) if eid in self.seats else []
-            broken += [3] if e["first"] and e["late"] and eid in self.bookings else []
+            broken += [3] if e["cancels"] and e["late"] and eid in self.bookings else []
         return min(broken, default=None)
 
     def apply(self, e: dict) -> None:
@@ -116,7 +138,7 @@ class _Slot:
         elif action == "leave":
             if eid in self.seats:
                 self.end_seat(eid, request)
-            if e["first"] and eid in self.bookings:
+            if e["cancels"] and eid in self.bookings:
                 self.clear(request)
 
 
@@ -161,18 +183,33 @@ def _first_broken(rules: dict[int, Column]) -> Column:
     return F.coalesce(*[F.when(cond, F.lit(n)) for n, cond in sorted(rules.items())])
 
 
-def _request_hours(tables: Tables, requests: DataFrame) -> DataFrame:
+def _feverish(health: DataFrame, requests: DataFrame) -> DataFrame:
+    """(eid, today) of the callers whose latest health row on the day of their request shows a fever.
+
+    A window holds one person's days, each at most twice.
+    """
+    asked = requests.filter("action = 'leave'").select("eid", F.col("today").alias("date"), F.lit(None).cast("boolean").alias("fever")).distinct()
+    so_far = Window.partitionBy("eid").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    days = health.select("eid", "date", "fever").unionByName(asked).withColumn("latest", F.last("fever", ignorenulls=True).over(so_far))
+    return days.filter("fever IS NULL AND latest").select("eid", F.col("date").alias("today"))
+
+
+def _request_hours(tables: Tables, requests: DataFrame, policy: Policy = STANDING) -> DataFrame:
     """Each covered hour of each request with what the slots' contents don't change."""
-    hours = expand_slots(requests).join(requests.select("request_id", "today"), "request_id")
+    hours = expand_slots(requests, policy.wrap_midnight).join(requests.select("request_id", "today"), "request_id")
     rooms = tables.meeting_rooms.groupBy("floor", "room").agg(F.min("did").alias("room_did"), F.lit(True).alias("room_known"))
     asked = tables.health_declarations.join(requests.select("eid").distinct(), "eid", "left_semi")
-    declared = health_rows(asked, tables.employees).select("eid").distinct().withColumn("declared", F.lit(True))
+    health = health_rows(asked, tables.employees)
+    declared = _feverish(health, requests) if policy.only_feverish_leave else health.select("eid").distinct()
+    capacity = latest_capacity(tables.capacity_updates)
+    if policy.capacity_in_force:
+        capacity = capacity_on_days(hours.select("floor", "room", "date").distinct(), tables.capacity_updates)
     h = (
         hours.join(person_status(tables), "eid", "left")
         .join(fever_today(tables, requests), ["eid", "today"], "left")
-        .join(declared, "eid", "left")
+        .join(declared.withColumn("declared", F.lit(True)), declared.columns, "left")
         .join(rooms, ["floor", "room"], "left")
-        .join(latest_capacity(tables.capacity_updates), ["floor", "room"], "left")
+        .join(capacity, [c for c in capacity.columns if c != "capacity"], "left")
     )
     past, late = F.col("date") < F.col("today"), F.col("date") <= F.col("today")
     fever, resigned, in_quarantine = F.col("fever"), F.col("resigned_date").isNotNull(), quarantined(F.col("today"))
@@ -198,7 +235,7 @@ def _request_hours(tables: Tables, requests: DataFrame) -> DataFrame:
         F.col("capacity").cast("int").alias("capacity"),
         (F.col("declared").isNotNull() | F.coalesce(F.col("cc_end_date") >= F.col("date"), F.lit(False))).alias("exempt"),
         F.coalesce(late, F.lit(False)).alias("late"),
-        (F.col("hour") == F.min("hour").over(Window.partitionBy("request_id"))).alias("first"),
+        (F.lit(policy.cancel_all_hours) | (F.col("hour") == F.min("hour").over(Window.partitionBy("request_id")))).alias("cancels"),
         F.lit(False).alias("blocked"),
     )
 
@@ -300,20 +337,20 @@ def _changed_tables(tables: Tables, lifetimes: DataFrame) -> Tables:
     return tables.replace(room_bookings=room_bookings, attendance=attendance.select(*tables.attendance.columns))
 
 
-def process_room_requests(tables: Tables) -> tuple[DataFrame, Tables]:
+def process_room_requests(tables: Tables, policy: Policy = STANDING) -> tuple[DataFrame, Tables]:
     """Decide all room requests by ascending request id, each on what the accepted ones before it left.
 
     Returns (request_id, action, status, reason) per request of a known kind,
     and the tables after all of them.
     """
     requests = _requests(tables)
-    hours = cut_lineage(_request_hours(tables, requests).withColumn("world", F.lit("all")))
+    hours = cut_lineage(_request_hours(tables, requests, policy).withColumn("world", F.lit("all")))
     ruled, lifetimes = _settle(hours, cut_lineage(_given_rows(tables, hours)))
     verdicts = _verdicts(requests.select(F.lit("all").alias("world"), "request_id", "action"), ruled)
     return cut_lineage(verdicts.drop("world")), _changed_tables(tables, lifetimes)
 
 
-def leave_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
+def leave_meeting(tables: Tables, policy: Policy = STANDING) -> tuple[DataFrame, Tables]:
     """Decide the leave requests alone, in order of receipt.
 
     An accepted request removes the caller's seats in its range; if the
@@ -323,7 +360,7 @@ def leave_meeting(tables: Tables) -> tuple[DataFrame, Tables]:
     """
     leaves = tables.replace(room_requests=tables.room_requests.filter("action = 'leave'"))
     requests = _requests(leaves)
-    hours = cut_lineage(_request_hours(leaves, requests).withColumn("world", F.lit("all")))
+    hours = cut_lineage(_request_hours(leaves, requests, policy).withColumn("world", F.lit("all")))
     ruled, lifetimes = _settle(hours, cut_lineage(_given_rows(leaves, hours)))
     verdicts = _verdicts(requests.select(F.lit("all").alias("world"), "request_id", "action"), ruled)
     effects = lifetimes.filter("until IS NOT NULL").groupBy(F.col("until").alias("request_id")).agg(

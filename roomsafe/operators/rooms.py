@@ -13,15 +13,17 @@ from roomsafe.functions.timecols import clock_seconds, end_hour, first_hour, wit
 from roomsafe.sources import Tables
 
 
-def search_room(tables: Tables, capacity: int, date: dt.date, start: str, end: str) -> DataFrame:
+def search_room(tables: Tables, capacity: int, date: dt.date, start: str, end: str, wrap_midnight: bool = True) -> DataFrame:
     """Rooms with at least ``capacity`` seats on ``date`` and no booking in the range.
 
+    An end of 23:01 or later wraps past midnight, so every large enough room is free; without ``wrap_midnight``, the
+    search runs to midnight.
     The hour bounds are literal expressions, so Catalyst folds them and the
     booking filter reaches the Parquet scan as plain comparisons.
     """
     day = F.lit(date).cast("date")
     lo = first_hour(clock_seconds(F.lit(start)))
-    hi = end_hour(clock_seconds(F.lit(end)))
+    hi = end_hour(clock_seconds(F.lit(end)), wrap_midnight)
     caps = _capacity_as_of(tables.capacity_updates, date).filter(F.col("capacity") >= F.lit(capacity))
     occupied = tables.room_bookings.filter((F.col("date") == day) & (F.col("hour") >= lo) & (F.col("hour") < hi)).select(
         "floor", "room"

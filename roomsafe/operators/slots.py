@@ -12,12 +12,13 @@ ROOM = ["floor", "room"]
 SLOT = ["floor", "room", "date", "hour"]
 
 
-def expand_slots(requests: DataFrame) -> DataFrame:
+def expand_slots(requests: DataFrame, wrap_midnight: bool = True) -> DataFrame:
     """One row per (request, covered hour); unreadable or empty ranges give none.
 
+    An end of 23:01 or later wraps past midnight and leaves an empty range; without ``wrap_midnight``, it covers hour 23.
     ``explode`` of a per-row array is a narrow, map-side step: no shuffle.
     """
-    return with_hour_bounds(requests).select(
+    return with_hour_bounds(requests, wrap_midnight=wrap_midnight).select(
         "request_id",
         "action",
         "eid",

@@ -156,38 +156,32 @@ def quarantine_periods(tables: Tables) -> DataFrame:
     )
 
 
-def quarantine_contacts(tables: Tables) -> DataFrame:
+def _latest(extend_only: bool) -> list[Column]:
+    """Date and id of the declaration that counts among several."""
+    if extend_only:
+        last = F.max(F.struct("trace_date", "request_id"))
+        return [last["trace_date"].alias("trace_date"), last["request_id"].alias("request_id")]
+    return [F.max_by("trace_date", "request_id").alias("trace_date"), F.max("request_id").alias("request_id")]
+
+
+def quarantine_contacts(tables: Tables, extend_only: bool = False, include_trace_day: bool = False) -> DataFrame:
     """New quarantine end dates from every fever declaration, matched on room.
 
     A declaration reaches everyone who attended a site's room on a window
     date, at any hour.  The latest declaration (highest request id) reaching
-    a person sets ``cc_end_date = D + 7``.  To avoid a declarations x
+    a person sets ``cc_end_date = D + 7``, even if that ends a quarantine
+    earlier; with ``extend_only``, the one with the latest D does.  With
+    ``include_trace_day``, D itself is a window date.  To avoid a declarations x
     attendees fan-out on busy room-days, each room-day keeps only its two
     latest declarations from different people: the latest one from somebody
     else than a given attendee is always among them.
     """
-    per_person = _exposed_rooms(tables).groupBy("floor", "room", "date", "eid").agg(
-        F.max_by("trace_date", "request_id").alias("trace_date"), F.max("request_id").alias("request_id")
-    )
-    w = Window.partitionBy("floor", "room", "date").orderBy(F.col("request_id").desc())
+    latest = _latest(extend_only)
+    per_person = _exposed_rooms(tables, include_trace_day).groupBy("floor", "room", "date", "eid").agg(*latest)
+    w = Window.partitionBy("floor", "room", "date").orderBy(*map(F.desc, ["trace_date"] if extend_only else []), F.desc("request_id"))
     top2 = per_person.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= 2).drop("rk")
     hits = top2.join(_attended_rooms(tables), ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
-    return hits.groupBy("cc_eid").agg(
-        F.max_by(F.date_add("trace_date", QUARANTINE_DAYS), "request_id").alias("cc_end_date"),
-        F.max("request_id").alias("request_id"),
-    ).select(F.col("cc_eid").alias("eid"), "cc_end_date", "request_id")
-
-
-def _longest_end(tables: Tables, name: str, include_trace_day: bool) -> DataFrame:
-    """Per contact the latest quarantine end of all declarations, whatever their order.
-
-    As above, two declarers per room-day are enough: here those with the latest dates.
-    """
-    latest = _exposed_rooms(tables, include_trace_day).groupBy("floor", "room", "date", "eid").agg(F.max("trace_date").alias("trace_date"))
-    last = Window.partitionBy("floor", "room", "date").orderBy(F.desc("trace_date"), "eid")
-    two = latest.withColumn("rank", F.row_number().over(last)).filter("rank <= 2")
-    hits = two.join(_attended_rooms(tables), ["floor", "room", "date"]).filter(F.col("cc_eid") != F.col("eid"))
-    return hits.groupBy(F.col("cc_eid").alias("eid")).agg(F.date_add(F.max("trace_date"), QUARANTINE_DAYS).alias(name))
+    return hits.groupBy(F.col("cc_eid").alias("eid")).agg(*latest).select("eid", F.date_add("trace_date", QUARANTINE_DAYS).alias("cc_end_date"), "request_id")
 
 
 def quarantine_gaps(tables: Tables) -> DataFrame:
@@ -197,19 +191,22 @@ def quarantine_gaps(tables: Tables) -> DataFrame:
     the latest end of all declarations, and ``full_end`` the same if tracing
     also looked at the day of the fever itself.
     """
-    stored = quarantine_contacts(tables).select("eid", F.col("cc_end_date").alias("stored_end"))
-    full = _longest_end(tables, "full_end", True)
-    ends = full.join(stored, "eid", "left").join(_longest_end(tables, "longest_end", False), "eid", "left")
+    def ends_as(name: str, **options: bool) -> DataFrame:
+        return quarantine_contacts(tables, **options).select("eid", F.col("cc_end_date").alias(name))
+
+    full = ends_as("full_end", extend_only=True, include_trace_day=True)
+    ends = full.join(ends_as("stored_end"), "eid", "left").join(ends_as("longest_end", extend_only=True), "eid", "left")
     return ends.filter(~F.col("full_end").eqNullSafe(F.col("stored_end"))).select("eid", "stored_end", "longest_end", "full_end")
 
 
-def apply_quarantine(tables: Tables, contacts: DataFrame) -> Tables:
-    """Employees with the new ``cc_end_date`` of every reached contact."""
+def apply_quarantine(tables: Tables, contacts: DataFrame, extend_only: bool = False) -> Tables:
+    """Employees with the new ``cc_end_date`` of every reached contact; with ``extend_only``, a later stored one stays."""
+    end = (F.greatest if extend_only else F.coalesce)("new_cc", "cc_end_date")
     emp = tables.employees
     joined = emp.join(contacts.select("eid", F.col("cc_end_date").alias("new_cc")), "eid", "left")
     return tables.replace(
         employees=joined.select(
-            *[F.coalesce(F.col("new_cc"), F.col("cc_end_date")).alias(c) if c == "cc_end_date" else F.col(c) for c in emp.columns]
+            *[end.alias(c) if c == "cc_end_date" else F.col(c) for c in emp.columns]
         )
     )
 

@@ -20,11 +20,11 @@ def seconds(text):
     return h * 3600 + mi * 60 + s
 
 
-def hours_of(start, end):
+def hours_of(start, end, wrap=True):
     s, e = seconds(start), seconds(end)
     if s is None or e is None:
         return []
-    lo, hi = s // 3600, ((e + 3540) % 86400) // 3600
+    lo, hi = s // 3600, ((e + 3540) % 86400 if wrap else e + 3540) // 3600
     return list(range(lo, hi))
 
 
@@ -45,6 +45,7 @@ class World:
                 d[r.date] = r.new_cap
             elif r.new_cap is not None and (d[r.date] is None or r.new_cap < d[r.date]):
                 d[r.date] = r.new_cap
+        self.caps = caps
         self.latest_cap = {k: v[max(v)] for k, v in caps.items()}
         self.bookings = [r for r in t.room_bookings.collect()]
         self.attendance = {(r.eid, r.floor, r.room, r.date, r.hour) for r in t.attendance.collect()}
@@ -58,6 +59,16 @@ class World:
         self.fever = {k: v[1] for k, v in best.items()}
         self.requests = sorted(t.room_requests.collect(), key=lambda r: r.request_id)
 
+    def capacity(self, room, day):
+        """Capacity in force on a day."""
+        dated = {d: n for d, n in self.caps.get(room, {}).items() if d <= day}
+        return dated[max(dated)] if dated else None
+
+    def feverish(self, eid, day):
+        """Whether the latest declaration up to a day shows a fever."""
+        dated = {d: hot for (who, d), hot in self.fever.items() if who == eid and d <= day}
+        return bool(dated) and dated[max(dated)]
+
     def quarantined(self, eid, day):
         e = self.emp.get(eid)
         if e is None or e.cc_end_date is None:
@@ -217,9 +228,10 @@ def serial_unbook(w: World) -> dict:
     return out
 
 
-def serial_replay(w: World, kinds=("book", "join", "leave", "approve", "unbook")):
+def serial_replay(w: World, kinds=("book", "join", "leave", "approve", "unbook"), intended=False):
     """All requests of ``kinds`` one by one, each on what the earlier ones left.
 
+    ``intended`` follows the policy in which every option differs from the standing rules.
     Returns the verdicts and the attendance and (distinct) booking rows left afterwards.
     """
     bookings = collections.defaultdict(dict)  # slot -> booker -> approvers
@@ -252,12 +264,12 @@ def serial_replay(w: World, kinds=("book", "join", "leave", "approve", "unbook")
     for q in w.requests:
         if q.action not in kinds:
             continue
-        hours = hours_of(q.start_time, q.end_time)
+        hours = hours_of(q.start_time, q.end_time, not intended)
         if not hours:
             out[q.request_id] = ("rejected", "INVALID_VALUE")
             continue
         today, e, roles = q.requested_at.date(), w.emp.get(q.eid), w.roles.get(q.eid, ())
-        cap = w.latest_cap.get((q.floor, q.room))
+        cap = w.capacity((q.floor, q.room), q.date) if intended else w.latest_cap.get((q.floor, q.room))
         slots = [(q.floor, q.room, q.date, h) for h in hours]
         me = lambda s: (q.eid, *s[2:])
         fever, quarantined = w.fever.get((q.eid, today), False), w.quarantined(q.eid, today)
@@ -286,12 +298,12 @@ def serial_replay(w: World, kinds=("book", "join", "leave", "approve", "unbook")
             slots = [s for s in slots if q.eid in bookings[s]]
             checks = [("NOT_FUTURE", lambda s: q.date <= today)]
         if q.action == "leave":
-            exempt = q.eid in declared or (e is not None and e.cc_end_date is not None and e.cc_end_date >= q.date)
-            booked_first = q.eid in bookings[slots[0]]
+            exempt = (w.feverish(q.eid, today) if intended else q.eid in declared) or (e is not None and e.cc_end_date is not None and e.cc_end_date >= q.date)
+            cancelled = [s for s in (slots if intended else slots[:1]) if q.eid in bookings[s]]
             reason = (
                 "PAST_DATE" if mine and q.date < today
                 else "ALREADY_APPROVED" if not exempt and any(map(approved, mine))
-                else "NOT_FUTURE" if booked_first and q.date <= today
+                else "NOT_FUTURE" if cancelled and q.date <= today
                 else None
             )
         else:
@@ -312,9 +324,9 @@ def serial_replay(w: World, kinds=("book", "join", "leave", "approve", "unbook")
                 unbook(s, q.eid)
             elif q.action == "leave":
                 unseat(s, q.eid)
-        if q.action == "leave" and booked_first:
-            for booker in list(bookings[slots[0]]):
-                unbook(slots[0], booker)
+        for s in cancelled if q.action == "leave" else ():
+            for booker in list(bookings[s]):
+                unbook(s, booker)
     attendance = {(eid, *s) for s, people in seats.items() for eid in people}
     left = {(*s, booker, approver) for s, rows in bookings.items() for booker, approvers in rows.items() for approver in approvers}
     return out, attendance, left

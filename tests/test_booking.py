@@ -66,6 +66,15 @@ def test_processing_equals_serial(world):
     assert left(new) == (attendance, bookings)
 
 
+def test_processing_under_another_policy_equals_serial(world):
+    t, w = world
+    policy = replay.Policy(wrap_midnight=False, capacity_in_force=True, only_feverish_leave=True, cancel_all_hours=True)
+    verdicts, new = replay.process_room_requests(t, policy)
+    want, attendance, bookings = serial_replay(w, intended=True)
+    assert {r.request_id: (r.status, r.reason) for r in verdicts.collect()} == want != serial_replay(w)[0]
+    assert left(new) == (attendance, bookings)
+
+
 def test_order_effects_equal_serial(world):
     t, w = world
     together = serial_replay(w)[0]
