@@ -94,16 +94,17 @@ def formatting_digests(formatted: DataFrame) -> DataFrame:
     """Digests of turns and loss texts read back from the output of ``marked_turns``.
 
     conv_id, n_turns, turns_sha256 (role, line feed, text, line feed of each turn), loss_chars, loss_sha256 (all texts
-    under the loss mask, unescaped and joined) and formatted_chars.
+    under the loss mask, unescaped and joined) and formatted_chars.  Where a template rewrote history there is no loss
+    mask, and loss_chars and loss_sha256 are null.
     """
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[] for _ in range(6)]
             for conversation, output, spans in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 turns = read_marked_turns(output)
-                loss = "".join(unescape(output[s["first"] : s["last"]]) for s in spans)
+                loss = None if spans is None else "".join(unescape(output[s["first"] : s["last"]]) for s in spans)
                 row = (conversation, len(turns), sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode("utf-8")).hexdigest(),
-                       len(loss), sha256(loss.encode("utf-8")).hexdigest(), len(output))
+                       *((None, None) if loss is None else (len(loss), sha256(loss.encode("utf-8")).hexdigest())), len(output))
                 for column, value in zip(columns, row):
                     column.append(value)
             names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]

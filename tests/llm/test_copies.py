@@ -102,6 +102,31 @@ def test_benchmark_items_are_found_with_edits(spark, monkeypatch):
     assert got == want | {(None, 0)}
 
 
+def edits_by_hand(item, text):
+    """Edit distance of the item to the nearest part of the text, by the textbook table."""
+    row = [0] * (len(text) + 1)
+    for k, word in enumerate(item, 1):
+        new = [k]
+        for at, other in enumerate(text, 1):
+            new.append(min(row[at - 1] + (word != other), row[at] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_items_equal_edit_distances_of_all_pairs(spark):
+    """Few different words, so that many documents come close to items without being copies."""
+    draw = random.Random(6)
+    words = lambda n: draw.choices(["ant", "bee", "cat", "dog", "elk", "fox"], k=n)
+    items = [words(draw.randrange(1, 26)) for _ in range(40)]
+    near = lambda item: [w for word in item for w in (words(draw.randrange(3)) if draw.random() < 0.2 else [word])]
+    texts = [words(draw.randrange(60)) for _ in range(40)] + [words(9) + near(draw.choice(items)) + words(9) for _ in range(60)]
+    want = {(n, k): edits_by_hand(item, text) for n, text in enumerate(texts) for k, item in enumerate(items) if text}
+    want = {(n, k): edits for (n, k), edits in want.items() if edits <= len(items[k]) // 5}
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = find_items(frame(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]), benchmark).collect()
+    assert len({*want.values()}) > 2 and {(r.doc_id, r.item_id): r.edits for r in found} == want
+
+
 def test_items_of_every_length_are_found_at_the_edit_limit(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefghijklmno") for _ in range(5))

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pytest
@@ -25,6 +26,17 @@ def test_a_removed_shard_moves_little_else():
     assert sum(a != b for a, b in zip(before, after) if a != 9) < 0.1 * 1009
 
 
+def test_shards_take_turns_in_order_of_preference():
+    names, slots, wishes, owner = [f"shard {n}" for n in range(7)], 101, [], {}
+    for name in names:
+        offset, skip = (int.from_bytes(blake2b(name.encode(), digest_size=8, salt=salt).digest()) for salt in (b"offset", b"skip"))
+        wishes.append([(offset + k * (skip % (slots - 1) + 1)) % slots for k in range(slots)])
+        assert sorted(wishes[-1]) == list(range(slots))
+    for turn in range(slots):
+        owner[next(s for s in wishes[turn % 7] if s not in owner)] = turn % 7
+    assert claimed_slots(names, slots) == [owner[s] for s in range(slots)]
+
+
 def test_every_row_gets_a_shard(spark):
     rows = [(n, f"text {n}", -1) for n in range(500)] + [(7, "again", -1)] + [(None, f"t{n}", -1) for n in range(50)] + [(None, None, -1)]
     got = place(spark.createDataFrame(rows, "doc_id long, text string, shard int"), ["a", "b", "c"], slots=101).collect()
@@ -153,8 +165,16 @@ def test_chat_round_trip(spark):
     assert [got[1].formatted[s.first : s.last] for s in got[1].spans] == [marked_turns([t]) for t in turns]
     digests = {r.conv_id: r for r in formatting_digests(format_conversations(table)).collect()}
     assert digests[1].n_turns == len(turns) and digests[1].loss_chars == len("".join(tricky)) and digests[None].loss_chars == 2
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    given = {1: turns, 2: [("", "")], None: [("assistant", "a")] * 2}
+    for conversation, said in given.items():
+        loss, r = "".join(text for role, text in said if role == "assistant"), digests[conversation]
+        assert (r.turns_sha256, r.loss_sha256) == (digest("".join(f"{role}\n{text}\n" for role, text in said)), digest(loss))
+        assert (r.n_turns, r.loss_chars, r.formatted_chars) == (len(said), len(loss), len(marked_turns(said)))
     counting = lambda t, prompt=False: f"{len(t)} turns:" + marked_turns(t, prompt)
-    assert all(r.rewrites_history and r.spans is None for r in format_conversations(table, counting).collect())
+    rewritten = format_conversations(table, counting)
+    assert all(r.rewrites_history and r.spans is None for r in rewritten.collect())
+    assert all(r.loss_chars is None and r.loss_sha256 is None and r.n_turns for r in formatting_digests(rewritten).collect())
 
 
 def test_token_counts_equal_the_library(spark):

@@ -44,5 +44,9 @@ def test_rows_that_share_a_doc_id_or_have_none_are_told_apart(spark, tmp_path):
     docs = spark.createDataFrame([*leaking, *copies, *keep], "doc_id long, text string")
     distinct = corpus_pipeline.distinct_documents(spark, docs, str(tmp_path)).collect()
     assert len(distinct) == len(leaking) + len(keep) + 1 and set(leaking) | set(keep) <= {tuple(r) for r in distinct}
+    tied = [(1, clean, source, "en") for source in ("b", "a", "c")]
+    for rows in (tied, tied[::-1]):
+        given = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+        assert [tuple(r) for r in corpus_pipeline.distinct_documents(spark, given, str(tmp_path)).collect()] == [tied[1]]
     unseen = corpus_pipeline.unseen_documents(spark, docs, str(tmp_path)).collect()
     assert {tuple(r) for r in unseen} == {*copies, *keep}
