@@ -38,9 +38,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates (runs of five words, similarity 0.8); repeated rows go too."""
+    """One document of each group of near-duplicates (runs of five words, similarity 0.8).
+
+    Of rows that share doc_id and text, the one whose other columns sort first stays.
+    """
     copies = near_duplicates(docs.select(row_key(), "text")).where("NOT kept")
-    return without(docs, copies).dropDuplicates(["doc_id", "text"])
+    same = ["doc_id", "text"]
+    first = without(docs, copies).groupBy(*same).agg(F.min(F.struct("doc_id", *(F.col(c) for c in docs.columns if c not in same))).alias("__rest"))
+    return first.select(*(F.col(c) if c in same else F.col("__rest")[c].alias(c) for c in docs.columns))
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
