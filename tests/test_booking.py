@@ -1,4 +1,7 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from roomsafe.operators import booking, replay
 from roomsafe.operators.slots import meeting_calendar
@@ -103,3 +106,27 @@ def test_meetings_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     t = load_tables(spark, folder)
     assert_same(meeting_calendar(t.room_bookings, t.attendance), duck(folder), WHOLE_MEETINGS_SQL)
+
+
+def test_replay_returns_only_what_requests_changed(spark, sf0001):
+    """Made-up seats: of three given ones, one is left; the caller of the join sits in another room at 10 until then."""
+    day, asked = dt.date(2024, 5, 2), dt.datetime(2024, 5, 1, 8)
+    t = load_tables(spark, sf0001)
+    people = [r.eid for r in t.employees.filter("resigned_date IS NULL AND cc_end_date IS NULL").orderBy("eid").limit(3).collect()]
+    tables = t.replace(
+        capacity_updates=t.capacity_updates.limit(0),
+        health_declarations=t.health_declarations.limit(0),
+        room_bookings=spark.createDataFrame([(1, r, day, 10, people[0], None) for r in (1, 2)], t.room_bookings.schema),
+        attendance=spark.createDataFrame([(e, 1, 1, day, 10) for e in people], t.attendance.schema),
+        room_requests=spark.createDataFrame(
+            [
+                (n, action, people[1], 1, room, day, "10:00", "11:00", asked, asked)
+                for n, (action, room) in enumerate([("join", 2), ("leave", 1), ("join", 2)])
+            ],
+            t.room_requests.schema,
+        ),
+    )
+    requests = replay._request_events(tables, replay._requests(tables)).withColumn("world", F.lit("all"))
+    ruled, changes = replay._settle(tables, requests)
+    assert {(r.request_id, r.rule) for r in ruled.collect()} == {(0, 7), (1, None), (2, None)}
+    assert {(r.room, r.eid, r.request_id, r.until) for r in changes.collect()} == {(1, people[1], None, 1), (2, people[1], 2, None)}
