@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from roomsafe.operators.rehoming import rehome_overfull_slots
+from roomsafe.operators.rehoming import _rooms_by_size, rehome_overfull_slots
 from roomsafe.operators.slots import session_occupancy
 from roomsafe.sources import load_tables
 
@@ -52,3 +52,11 @@ def test_slots_compete_for_few_rooms(spark, sf0001):
     got = {r.room: r.new_room for r in rehome_overfull_slots(tables).collect()}
     assert got == {1: 6, 2: 7, 3: None, 4: None}
     assert {tuple(r) for r in rehome_overfull_slots(tables).collect()} == choose_one_by_one(tables)
+
+
+def test_rooms_are_listed_once_a_day(spark, sf0001):
+    """However many hours are over-full, a day lists each room of known size once."""
+    t = load_tables(spark, sf0001)
+    hours = t.room_bookings.select("date", "hour").distinct()
+    rooms = _rooms_by_size(t, hours.select("date").distinct())
+    assert rooms.count() == rooms.select("date", "floor", "room").distinct().count() == rooms.select("date", "position").distinct().count() > 0
