@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from roomsafe.operators import booking, masterdata, replay
+from roomsafe.operators import admin_replay, booking, replay
 from roomsafe.plans import booking as booking_plans
 from roomsafe.plans import masterdata as masterdata_plans
 from roomsafe.plans import tracing as tracing_plans
@@ -40,7 +40,7 @@ def test_saved_bookings_and_attendance_are_those_of_the_job(spark, request, out,
 def test_saved_employees_and_roles(spark, sf0001, out):
     masterdata_plans.add_employee(spark, sf0001, out)
     before = load_tables(spark, sf0001)
-    saved, (_, after) = load_changes(before, out), masterdata.add_employee(before)
+    saved, (_, after) = load_changes(before, out), admin_replay.add_employee(before)
     assert_same_rows(saved.employees, after.employees)
     assert_same_rows(saved.role_members, after.role_members)
     assert saved.employees.count() > before.employees.count()
