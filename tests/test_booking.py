@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from roomsafe.sources import load_tables
 from tests.compare import assert_same, duck
 from tests.serial_rooms import World, serial_approve, serial_book, serial_join, serial_replay, serial_unbook
 
+KINDS = {"STRING": "string", "INT": "integer", "BIGINT": "long", "DATE": "date"}
+
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
 def world(spark, request):
@@ -130,3 +133,19 @@ def test_replay_returns_only_what_requests_changed(spark, sf0001):
     ruled, changes = replay._settle(tables, requests)
     assert {(r.request_id, r.rule) for r in ruled.collect()} == {(0, 7), (1, None), (2, None)}
     assert {(r.room, r.eid, r.request_id, r.until) for r in changes.collect()} == {(1, people[1], None, 1), (2, people[1], 2, None)}
+
+
+def test_hours_held_elsewhere_are_events_of_the_room_day():
+    """Made-up events: both callers ask to join a booked hour, and the first one sits in another room then."""
+    day, blank = dt.date(2024, 5, 2), (False, 0, 10, False, False)
+    events = [
+        ("all", day, 1, 1, 0, 0, "booking", 7, 10, 11, *blank),
+        ("all", day, 1, 1, 0, 1, "elsewhere", 0, 0, 1 << 10, *blank),
+        ("all", day, 1, 1, 1, 1, "join", 8, 10, 11, *blank),
+        ("all", day, 1, 1, 1, 2, "join", 9, 10, 11, *blank),
+    ]
+    schema = pa.schema([(c.split()[0], replay._ARROW[KINDS[c.split()[1]]]) for c in replay.OUTCOME_SCHEMA.split(", ")])
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*events)], [c.split()[0] for c in replay.EVENT_SCHEMA.split(", ")])
+    rows = [r for out in replay._replay_rooms(iter([batch]), schema, False) for r in out.to_pylist()]
+    assert {(r["request_id"], r["rule"]) for r in rows if r["hour"] is None} == {(1, 7), (2, None)}
+    assert [(r["date"], r["eid"], r["request_id"]) for r in rows if r["hour"] is not None] == [(day, 9, 2)]
