@@ -13,6 +13,7 @@ from roomsafe.functions.health import health_rows, is_fever, temp_in_range
 from roomsafe.functions.roles import kind_of, role_flags
 from roomsafe.functions.timecols import hour_range, month_start, utc_date, with_hour_bounds
 from roomsafe.operators.slots import SLOT, attendee_hours, booked_slots, slot_attendees
+from roomsafe.session import spread
 from roomsafe.sources import Tables
 
 
@@ -333,18 +334,21 @@ def late_room_requests(tables: Tables, min_delay_seconds: int = LATE_REQUEST_SEC
 
 
 def temperature_corrections(tables: Tables) -> DataFrame:
-    """Person-days declared more than once, with first and final temperature."""
-    valid = tables.health_declarations.filter(temp_in_range(F.col("temp"))).join(
-        tables.employees.select("eid"), "eid", "left_semi"
-    )
+    """Person-days declared more than once, with first and final temperature.
+
+    Few person-days are corrected, so only these are looked up among the employees.
+    """
+    valid = tables.health_declarations.filter(temp_in_range(F.col("temp")))
     return (
-        valid.groupBy("eid", "date")
+        spread(valid, "eid", "date")
+        .groupBy("eid", "date")
         .agg(
             F.countDistinct("request_id").alias("versions"),
             F.min_by("temp", "request_id").alias("first_temp"),
             F.max_by("temp", "request_id").alias("final_temp"),
         )
         .filter(F.col("versions") >= 2)
+        .join(tables.employees.select("eid"), "eid", "left_semi")
         .withColumn("fever_flipped", is_fever(F.col("first_temp")) != is_fever(F.col("final_temp")))
     )
 
