@@ -17,3 +17,15 @@ def test_corrections_use_all_partitions(spark, sf0001, partitions):
 
 def test_both_attendance_keys_use_all_partitions(spark, sf0001, partitions):
     assert quality.audit_keys(load_tables(spark, sf0001)).rdd.getNumPartitions() >= 2 * partitions
+
+
+def test_rows_are_counted_before_their_key_is_looked_up(spark, sf0001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = quality.audit_foreign_keys(load_tables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(limit, before)
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftAnti" in line]
+    assert len(below) == 13 and all("Aggregate" in line for line in below)
