@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roomsafe.functions.health import health_rows, valid_declarations
 from roomsafe.functions.timecols import month_start
+from roomsafe.session import spread
 from roomsafe.sources import Tables
 
 # Sketch size (log2 of the register count) for per-room monthly attendees: ~0.8 % standard error.
@@ -65,9 +66,13 @@ def approx_temperature_quantiles(tables: Tables, accuracy: int = 10000) -> DataF
 
     ``percentile_approx`` keeps a mergeable quantile summary per group and
     returns values present in the data, with rank error at most n / accuracy.
+    A department's month is summarised in one place, as merging many summaries
+    of it takes longer than reading its rows.
     """
-    h = health_rows(tables.health_declarations, tables.employees).join(tables.employees.select("eid", "did"), "eid")
-    return h.groupBy("did", month_start(F.col("date")).alias("month")).agg(
+    staff = spread(tables.employees.select("eid"), "eid")
+    h = health_rows(tables.health_declarations, staff).join(tables.employees.select("eid", "did"), "eid")
+    by_month = spread(h.select("did", month_start(F.col("date")).alias("month"), "temp"), "did", "month")
+    return by_month.groupBy("did", "month").agg(
         F.count("*").alias("n"),
         F.percentile_approx("temp", F.array(F.lit(0.5), F.lit(0.95)), accuracy).alias("q"),
     ).select(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from roomsafe.operators import analytics, quality
+from roomsafe.operators import analytics, approx, quality
 from roomsafe.sources import load_tables
 
 
@@ -15,6 +15,10 @@ def test_corrections_use_all_partitions(spark, sf0001, partitions):
     assert analytics.temperature_corrections(load_tables(spark, sf0001)).rdd.getNumPartitions() == partitions
 
 
+def test_quantiles_use_all_partitions(spark, sf0001, partitions):
+    assert approx.approx_temperature_quantiles(load_tables(spark, sf0001)).rdd.getNumPartitions() == partitions
+
+
 def test_both_attendance_keys_use_all_partitions(spark, sf0001, partitions):
     assert quality.audit_keys(load_tables(spark, sf0001)).rdd.getNumPartitions() >= 2 * partitions
 
