@@ -16,17 +16,14 @@ SECONDS_PER_DAY = 86400
 def clock_seconds(text: Column) -> Column:
     """Seconds of day of ``H:MM:SS`` / ``H:MM`` text, NULL when unreadable.
 
-    One pattern test validates the shape; the fields then come from a split
-    on ':'.  Parse a column once (``with_hour_bounds``) and reuse the result:
-    the text is not re-parsed for every use.
+    The shape is tested first; the clock is then read once, as an instant of
+    1970-01-01 in UTC.  A filter on the result repeats the expression, so it
+    has to be short: Java never compiles methods of over 8,000 bytecodes.
     """
     t = F.trim(text)
-    parts = F.split(t, ":")
-    h = F.get(parts, 0).try_cast("int")
-    m = F.get(parts, 1).try_cast("int")
-    s = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
-    valid = t.rlike(CLOCK_PATTERN) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(valid, h * 3600 + m * 60 + s)
+    clock = F.substring_index(F.concat(F.rtrim(t, F.lit("\r\n")), F.lit(":00")), ":", 3)
+    instant = F.when(t.rlike(CLOCK_PATTERN), F.concat(F.lit("1970-01-01 "), clock, F.lit("Z")))
+    return F.unix_seconds(instant.try_cast("timestamp")).cast("int")
 
 
 def first_hour(start_seconds: Column) -> Column:
