@@ -136,12 +136,15 @@ def test_room_request_stream_carries_state_across_batches(spark, sf0001):
 
 def test_saved_dates_are_read_alone_and_replaced_by_a_repeated_batch(spark, tmp_path):
     sink, schema = str(tmp_path / "state"), "eid BIGINT, date DATE"
-    rows = lambda *found: spark.createDataFrame([(eid, dt.date(2024, 1, day)) for eid, day in found], schema)
+    rows = lambda *found: spark.createDataFrame([(eid, dt.date(2024, 1, 1) + dt.timedelta(day - 1)) for eid, day in found], schema)
     read = lambda batch, batch_id: sorted(r.eid for r in read_dates(batch, sink, schema, batch_id).collect())
     assert read(rows((0, 1)), 0) == []
     save_by_date(rows((1, 1), (2, 2)), sink, 0)
     save_by_date(rows((3, 1)), sink, 1)
     save_by_date(rows((3, 1)), sink, 1)
     assert read(rows((0, 1)), 2) == [1, 3] and read(rows((0, 1), (0, 2), (0, 3)), 1) == [1, 2]
-    assert all("date=2024-01-01" in f for f in read_dates(rows((0, 1)), sink, schema, 2).inputFiles())
+    save_by_date(rows((4, 40)), sink, 0)
+    files = read_dates(rows((0, 1)), sink, schema, 2).inputFiles()
+    assert files and all("month=2024-01" in f for f in files)
+    assert {"month=2024-01", "month=2024-02"} <= set(os.listdir(sink)) and read(rows((0, 40)), 2) == [4]
     assert read(rows((0, 3)), 2) == read(rows(), 2) == []
