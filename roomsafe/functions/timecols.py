@@ -49,11 +49,7 @@ def hour_range(lo: Column, hi: Column) -> Column:
 
 
 def with_hour_bounds(df: DataFrame, start: str = "start_time", end: str = "end_time", wrap_midnight: bool = True) -> DataFrame:
-    """Add ``lo_hour`` (first covered hour) and ``hi_hour`` (exclusive end hour).
-
-    Each clock text is parsed once into its own column; Catalyst keeps the
-    parse in that projection instead of inlining it into every later use.
-    """
+    """Add ``lo_hour`` (first covered hour) and ``hi_hour`` (exclusive end hour)."""
     return df.withColumn("lo_hour", first_hour(clock_seconds(F.col(start)))).withColumn(
         "hi_hour", end_hour(clock_seconds(F.col(end)), wrap_midnight)
     )

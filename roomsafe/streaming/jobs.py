@@ -109,7 +109,7 @@ def stream_join_admission(spark: SparkSession, folder: str, root: str, max_files
 
     Each batch is decided first come first served against the given
     attendance plus the seats that earlier batches granted.  Those are saved
-    by date and read for the requested dates only, so a batch does not get
+    by month and read for the requested dates only, so a batch does not get
     slower with all that came before.  Only batches before the current one
     count, so a replay sees the same state.
     """
@@ -144,7 +144,7 @@ def stream_room_request_verdicts(spark: SparkSession, folder: str, root: str, ma
     """Decide all room requests per micro-batch and keep bookings and attendance current.
 
     A batch saves the slots that its accepted requests cover, with all their
-    bookings and attendance afterwards, by date.  A later batch reads the
+    bookings and attendance afterwards, by month.  A later batch reads the
     dates it asks for, takes each such slot from the latest batch before it,
     and all others from the given tables, so replays are idempotent.
     """
